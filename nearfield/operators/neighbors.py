@@ -323,6 +323,47 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
+def knn_approx(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
+               query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
+               probe: int = 1) -> DataFrame:
+    """Approximate kNN: search only the query's own grid neighbourhood.
+
+    Candidates are those sharing the query's discrete values whose bin of
+    the first measured feature lies within ``probe`` bins of the query's;
+    the true distance ranks them.  No bound pass and no enumeration of
+    other discrete combinations is done, which saves two shuffles; a true
+    neighbour outside the probe is missed.  Queries whose probe holds fewer
+    than ``k`` candidates are answered by the exact grid join, so every
+    query gets ``min(k, |candidates|)`` distinct neighbours.
+    """
+    feats = list(space.features)
+    discrete = [f for f in feats if f in space.discrete]
+    measured = [f for f in feats if f not in space.discrete]
+    if not discrete and not measured:
+        return knn_join(queries, candidates, space, k, query_id, candidate_id, payload)
+    disc_cols = [f"c_{f}" for f in discrete]
+    cands = candidates.select(F.col(candidate_id).alias("neighbor_id"), *payload,
+                              *[F.col(f).alias(f"c_{f}") for f in feats])
+    keys = list(disc_cols)
+    q = queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats],
+                       *[F.col(f).alias(f"c_{f}") for f in discrete])
+    if measured:
+        f0 = measured[0]
+        grid = _grid_layout(cands.select(F.col(f"c_{f0}").alias(f0)), [f0], space.bins)
+        cands = cands.withColumn("b_probe", grid.bin_of(f0, F.col(f"c_{f0}")))
+        b = grid.bin_of(f0, F.col(f"q_{f0}"))
+        q = q.withColumn("b_probe", F.explode(F.sequence(b - probe, b + probe)))
+        keys.append("b_probe")
+    n_cands = cands.count()
+    want = min(k, n_cands)
+    pairs = q.join(cands, keys).withColumn("d2", squared_distance(space))
+    found = materialize(_top_k(pairs, k, payload))
+    full = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= want)
+    short = queries.join(full.select(F.col("query_id").alias(query_id)), query_id, "left_anti")
+    exact = knn_join(short, candidates, space, k, query_id, candidate_id, payload)
+    return found.join(full.select("query_id"), "query_id", "left_semi").unionByName(exact)
+
+
 def default_k(training_rows: int) -> int:
     """``round(sqrt(n))`` with halves rounded up."""
     return int(math.floor(math.sqrt(training_rows) + 0.5))

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -22,12 +23,18 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
-    if isinstance(v, float):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (float, np.floating)):
+        v = float(v)
         if math.isnan(v):
             return None
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        v = float(f"{v:.{digits}g}")
+        return int(v) if v.is_integer() else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
