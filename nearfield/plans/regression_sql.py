@@ -83,29 +83,55 @@ HAVING count(*) >= 2
 """
 
 
-def distance_sql(weights: list[float] | None = None) -> str:
-    """Sum of (weighted) squared feature differences between ``q`` and ``c``."""
-    feats = ["year", "condition", "cylinders", "fuel", "odometer", "title", "transmission"]
+FEATURE_NAMES = ["year", "condition", "cylinders", "fuel", "odometer", "title", "transmission"]
+
+
+def distance_sql(weights: list[str] | None = None) -> str:
+    """Sum of (weighted) squared feature differences between ``q`` and ``c``.
+
+    ``weights`` are SQL expressions, one per feature, such as ``w.year``.
+    """
     terms = []
-    for i, f in enumerate(feats):
+    for i, f in enumerate(FEATURE_NAMES):
         sq = f"((q.{f} - c.{f}) * (q.{f} - c.{f}))"
-        terms.append(sq if weights is None else f"(CAST({weights[i]!r} AS DOUBLE) * {sq})")
+        terms.append(sq if weights is None else f"({weights[i]} * {sq})")
     return " + ".join(terms)
 
 
-def knn_regression_sql(seed: int, n_test: int, k: int, ranked: bool = True) -> str:
-    """Predictions of the regression job with ``k`` neighbours."""
-    weight = f"({k} + 1 - rank)" if ranked else "1"
-    return split_cte(seed, n_test) + f""",
+# Training correlation of each scaled feature with price, and its weight.
+CORRELATION_CTE = """,
+corr AS (
+  SELECT """ + ",\n         ".join(
+    f"CASE WHEN stddev_pop({f}) * stddev_pop(price) > 0 "
+    f"THEN covar_pop({f}, price) / (stddev_pop({f}) * stddev_pop(price)) END AS {f}" for f in FEATURE_NAMES) + """
+  FROM training),
+w AS (SELECT """ + ", ".join(f"coalesce(abs({f}), 0.0) AS {f}" for f in FEATURE_NAMES) + """ FROM corr),
+ws AS (SELECT """ + ", ".join(f"coalesce({f}, 0.0) AS {f}" for f in FEATURE_NAMES) + """ FROM corr)
+"""
+
+
+def knn_regression_sql(seed: int, n_test: int, k: int | None, ranked: bool = True, weights: str | None = None,
+                       extra: str = "") -> str:
+    """Predictions of the regression job with ``k`` neighbours (default k when None).
+
+    ``weights`` names a one-row CTE of per-feature weights: ``w`` (absolute
+    correlations) or ``ws`` (signed); a negative weighted sum is NaN.
+    """
+    kk = "(SELECT CAST(floor(sqrt(count(*)) + 0.5) AS BIGINT) FROM training)" if k is None else str(k)
+    weight = f"({kk} + 1 - rank)" if ranked else "1"
+    dist = distance_sql(None if weights is None else [f"{weights}.{f}" for f in FEATURE_NAMES])
+    src = "test q, training c" if weights is None else f"test q, training c, {weights}"
+    d2 = f"CASE WHEN ({dist}) < 0 THEN CAST('nan' AS DOUBLE) ELSE ({dist}) END" if weights == "ws" else dist
+    return split_cte(seed, n_test) + (CORRELATION_CTE if weights else "") + f""",
 pairs AS (
-  SELECT q.id AS query_id, c.id AS neighbor_id, c.price, {distance_sql()} AS d2
-  FROM test q, training c),
+  SELECT q.id AS query_id, c.id AS neighbor_id, c.price, {d2} AS d2
+  FROM {src}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY d2, neighbor_id) AS rank FROM pairs),
 pred AS (
   SELECT query_id, sum({weight} * price) / sum({weight}) AS predicted
-  FROM ranked WHERE rank <= {k} GROUP BY query_id)
-SELECT t.id, t.price AS actual, p.predicted FROM test t JOIN pred p ON p.query_id = t.id
+  FROM ranked WHERE rank <= {kk} GROUP BY query_id)
+SELECT t.id, t.price AS actual, p.predicted{extra} FROM test t JOIN pred p ON p.query_id = t.id
 """
 
 
@@ -138,3 +164,98 @@ pred AS (
   FROM ranked WHERE rank <= 105 GROUP BY query_id)
 SELECT s.id, s.price AS actual, p.predicted FROM scaled s JOIN pred p ON p.query_id = s.id
 """
+
+KNN_REGRESS_MEAN_SQL = knn_regression_sql(42, 1000, None, ranked=False)
+KNN_REGRESS_RANK_SQL = knn_regression_sql(42, 1000, None, ranked=True)
+KNN_REGRESS_CORR_SQL = knn_regression_sql(42, 1000, None, ranked=False, weights="w")
+KNN_REGRESS_CORR_RANK_SQL = knn_regression_sql(42, 1000, None, ranked=True, weights="w")
+KNN_REGRESS_CORR_SIGNED_SQL = knn_regression_sql(42, 1000, None, ranked=False, weights="ws")
+
+PAIR_DISTANCE_WEIGHTED_SQL = DEFAULT_SPLIT_CTE + CORRELATION_CTE + f"""
+SELECT q.id AS query_id, c.id AS neighbor_id, sqrt({distance_sql([f"w.{f}" for f in FEATURE_NAMES])}) AS distance
+FROM test q, training c, w
+"""
+
+FEATURE_CORRELATIONS_SQL = DEFAULT_SPLIT_CTE + CORRELATION_CTE + """
+SELECT feature, CAST(position AS INTEGER) AS position, correlation FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{f}' AS feature, {i + 1} AS position, {f} AS correlation FROM corr"
+    for i, f in enumerate(FEATURE_NAMES)) + """
+)
+"""
+
+CORRELATION_WEIGHTS_SQL = DEFAULT_SPLIT_CTE + CORRELATION_CTE + """
+SELECT feature, CAST(position AS INTEGER) AS position, weight FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{f}' AS feature, {i + 1} AS position, {f} AS weight FROM w"
+    for i, f in enumerate(FEATURE_NAMES)) + """
+)
+"""
+
+PRICE_REGRESSION_SCORES_SQL = f"""
+WITH r AS ({PRICE_REGRESSION_SQL}),
+tr AS ({DEFAULT_SPLIT_CTE} SELECT count(*) AS n FROM training)
+SELECT (SELECT n FROM tr) AS training_rows, count(*) AS test_rows, CAST(105 AS INTEGER) AS k,
+       avg(abs(actual - predicted)) AS mae,
+       100 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / actual END) AS mape
+FROM r
+"""
+
+_BY_FEED = knn_regression_sql(42, 1000, 105, extra=", t.feed")
+
+MEAN_ABS_ERROR_SQL = f"""
+WITH r AS ({_BY_FEED})
+SELECT feed, count(*) AS test_rows, avg(abs(actual - predicted)) AS mae FROM r GROUP BY feed
+"""
+
+MEAN_ABS_PCT_ERROR_SQL = f"""
+WITH r AS ({_BY_FEED})
+SELECT feed, count(*) AS test_rows,
+       100 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / actual END) AS mape
+FROM r GROUP BY feed
+"""
+
+WRITE_RESULTS_CSV_SQL = PRICE_REGRESSION_SQL
+
+
+def _scores_of(sql: str) -> str:
+    return f"""(SELECT count(*) AS test_rows, avg(abs(actual - predicted)) AS mae,
+       100 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / actual END) AS mape
+FROM ({sql}))"""
+
+
+HOLDOUT_TRIAL_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({t} AS INTEGER) AS trial, test_rows, mae, mape FROM {_scores_of(knn_regression_sql(42 + t, 1000, 105))}"
+    for t in range(3))
+
+K_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS k, CAST(0 AS INTEGER) AS trial, mae, mape "
+    f"FROM {_scores_of(knn_regression_sql(42, 1000, k))}"
+    for k in range(50, 601, 55))
+
+
+def _summary(sql: str, key: str) -> str:
+    return f"""
+WITH r AS ({sql})
+SELECT {key}, count(*) AS trials, avg(mae) AS mae_mean, median(mae) AS mae_median,
+       avg(mape) AS mape_mean, median(mape) AS mape_median
+FROM r GROUP BY {key}
+"""
+
+
+K_SWEEP_SUMMARY_SQL = _summary(K_SWEEP_SQL, "k")
+
+K_SELECTION_SQL = f"""
+WITH s AS ({K_SWEEP_SUMMARY_SQL})
+SELECT k, mae_mean, mape_mean FROM s WHERE mae_mean IS NOT NULL ORDER BY mae_mean, k LIMIT 1
+"""
+
+_VARIANTS = [("No Weights", False, None), ("Positional Weight", True, None),
+             ("Correlation Weight", False, "w"), ("Correlation & Positional Weight", True, "w")]
+
+WEIGHTING_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS variant, CAST({t} AS INTEGER) AS trial, mae, mape "
+    f"FROM {_scores_of(knn_regression_sql(42 + t, 1000, None, ranked=ranked, weights=wt))}"
+    for t in range(3) for name, ranked, wt in _VARIANTS)
+
+WEIGHTING_SUMMARY_SQL = _summary(WEIGHTING_COMPARISON_SQL, "variant")
