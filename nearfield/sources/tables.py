@@ -31,3 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, data_dir: str, name: str):
     """Schema of table ``name``, read from its Parquet footer."""
     return read_table(spark, data_dir, name).schema
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path pattern for streaming the files of table ``name``.
+
+    A file stream needs a folder or a glob; the one-character class makes a
+    glob that matches the table whether it is a single file or a folder.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"

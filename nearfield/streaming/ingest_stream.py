@@ -16,7 +16,7 @@ from nearfield.operators.cleaning import Vocabulary
 from nearfield.plans.common import vocabulary
 from nearfield.plans.ingest import listing_rows, quarantine_rows, triage_feed
 from nearfield.session import output_dir
-from nearfield.sources.tables import LISTING_LINES, table_path
+from nearfield.sources.tables import LISTING_LINES, stream_path, table_path
 from nearfield.streaming.common import batch_path, read_batches, run_to_end
 
 LISTING_SCHEMA = ("id bigint, feed string, received_at timestamp, price double, year double, condition int, "
@@ -60,7 +60,7 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def listing_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed ingested as a stream to its end; returns the listing table."""
     out = output_dir(spark, "listing_ingest_stream")
-    query = start_listing_ingest(spark, table_path(data_dir, LISTING_LINES), vocabulary(spark, data_dir),
+    query = start_listing_ingest(spark, stream_path(data_dir, LISTING_LINES), vocabulary(spark, data_dir),
                                  out, f"{out}/_checkpoint")
     run_to_end(query)
     return listing_table(spark, out)

@@ -17,7 +17,7 @@ from nearfield.operators.neighbors import knn_join
 from nearfield.plans.common import LISTING_SPACE, REGRESSION_K, PreparedListings, prepare_listings
 from nearfield.plans.requests import scale_like, typed_requests
 from nearfield.session import output_dir
-from nearfield.sources.tables import PRICE_REQUESTS, table_path
+from nearfield.sources.tables import PRICE_REQUESTS, stream_path, table_path
 from nearfield.streaming.common import batch_path, read_batches, run_to_end
 
 ESTIMATE_SCHEMA = "request_id bigint, predicted double"
@@ -55,6 +55,6 @@ def request_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as a stream to its end; returns the estimates table."""
     prepared = prepare_listings(spark, data_dir)
     out = output_dir(spark, "request_scoring_stream")
-    query = start_request_scoring(spark, table_path(data_dir, PRICE_REQUESTS), prepared, out, f"{out}/_checkpoint")
+    query = start_request_scoring(spark, stream_path(data_dir, PRICE_REQUESTS), prepared, out, f"{out}/_checkpoint")
     run_to_end(query)
     return estimates_table(spark, out)
