@@ -62,7 +62,7 @@ def training_twins(split: DataFrame, value_cols: list[str]) -> DataFrame:
                              value_cols, "left_semi").distinct()
 
 
-def test_rows(split: DataFrame, value_cols: list[str]) -> DataFrame:
+def without_training_twins(split: DataFrame, value_cols: list[str]) -> DataFrame:
     """Held-out rows whose full value equals no training row's value."""
     held = split.filter("held_out")
     twins = training_twins(split, value_cols)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nearfield.operators import metrics, predict
 from nearfield.operators.features import FEATURES, band_expr
 from nearfield.operators.neighbors import FeatureSpace, knn_join
-from nearfield.operators.split import check_split_size, held_out_expr, test_rows
+from nearfield.operators.split import check_split_size, held_out_expr, without_training_twins
 from nearfield.plans.common import (CLASSIFICATION_K, CLASSIFICATION_TEST_ROWS, DEFAULT_SEED, LISTING_SPACE,
                                     prepare_listings, split_listings)
 from nearfield.plans.listing_stats import observed_bounds
@@ -116,7 +116,7 @@ def classify_vectors(vectors: DataFrame, seed: int = DEFAULT_SEED, n_test: int =
     n = points.count()
     check_split_size(n, n_test)
     flagged = materialize(points.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, n)))
-    test = materialize(test_rows(flagged, ["label", *cols]))
+    test = materialize(without_training_twins(flagged, ["label", *cols]))
     training = flagged.filter(~F.col("held_out"))
     nb = knn_join(test, training, FeatureSpace(tuple(cols)), k, payload=("label",), strategy="broadcast")
     votes = predict.classify_vote(nb, "label").withColumnRenamed("query_id", "vec_id")

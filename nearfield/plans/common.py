@@ -18,7 +18,7 @@ from nearfield.operators.cleaning import Vocabulary, clean_listings, load_vocabu
 from nearfield.operators.features import (CATEGORY_FEATURES, FEATURES, Bounds, bounds_frame,
                                           minmax_scale)
 from nearfield.operators.neighbors import FeatureSpace
-from nearfield.operators.split import check_split_size, held_out_expr, test_rows
+from nearfield.operators.split import check_split_size, held_out_expr, without_training_twins
 from nearfield.session import materialize
 from nearfield.sources.tables import CATEGORY_CODES, LISTING_LINES, read_table
 
@@ -98,5 +98,5 @@ def split_listings(prepared: PreparedListings, seed: int = DEFAULT_SEED,
     check_split_size(prepared.rows, n_test)
     flagged = materialize(base.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, prepared.rows)))
     training = flagged.filter(~F.col("held_out")).drop("held_out")
-    test = materialize(test_rows(flagged, value_cols or VALUE_COLUMNS).drop("held_out"))
+    test = materialize(without_training_twins(flagged, value_cols or VALUE_COLUMNS).drop("held_out"))
     return Split(seed, n_test, flagged, training, test)
