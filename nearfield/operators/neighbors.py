@@ -158,30 +158,42 @@ class _Grid:
         return F.lit(self.origin[f]) + b.cast("double") * F.lit(self.width[f])
 
 
-def _grid_layout(cands: DataFrame, measured: list[str], bins: int) -> _Grid:
-    """Equal-width bins over the central 90% of each measured feature.
-
-    Using the 5th-95th percentile range keeps a few far outliers from
-    squeezing all ordinary values into one bin.  Only a few numbers per
-    feature reach the driver.
+def _grid_layout(cands: DataFrame, measured: list[str], bins: int, space: FeatureSpace) -> tuple[_Grid, int]:
+    """Bins of one common width, in distance units, for all measured features.
+
+    The width is the widest central-90% range over ``bins``; using
+    percentiles keeps a few far outliers from squeezing ordinary values
+    into one bin, and a common width keeps cells about as wide as they are
+    long, so a box of cells around a query approximates a ball.  One
+    aggregate returns these few numbers and the candidate count.
     """
     grid = _Grid()
-    if not measured:
-        return grid
-    qs = cands.approxQuantile(measured, [0.05, 0.95], 0.001)
-    ranges = cands.agg(*[F.min(f).alias(f"{f}_lo") for f in measured],
-                       *[F.max(f).alias(f"{f}_hi") for f in measured]).first()
-    for f, (p05, p95) in zip(measured, qs):
-        lo, hi = ranges[f"{f}_lo"], ranges[f"{f}_hi"]
-        width = (p95 - p05) / bins if p95 > p05 else 0.0
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for f in measured:
+        aggs += [F.min(f).alias(f"{f}_lo"), F.max(f).alias(f"{f}_hi"),
+                 F.percentile_approx(f, [0.05, 0.95], 1000).alias(f"{f}_q")]
+    row = cands.agg(*aggs).first()
+    if not measured or row["n"] == 0:
+        return grid, row["n"]
+    spans = {}
+    for f in measured:
+        lo, hi = row[f"{f}_lo"], row[f"{f}_hi"]
+        p05, p95 = row[f"{f}_q"]
+        span = p95 - p05 if p95 > p05 else hi - lo
+        spans[f] = span * math.sqrt(max(space.weight(f), 0.0))
+        grid.origin[f] = float(p05)
+    common = max(spans.values()) / bins
+    for f in measured:
+        lo, hi = row[f"{f}_lo"], row[f"{f}_hi"]
+        wf = space.weight(f)
+        width = common / math.sqrt(wf) if wf > 0 and common > 0 else 0.0
         if width <= 0:
             width = (hi - lo) / bins if hi > lo else 1.0
-        grid.origin[f] = float(p05)
         grid.width[f] = float(width)
         # One bin of slack on both sides absorbs any rounding difference.
         grid.lo_bin[f] = grid.bin_of_value(f, lo) - 1
         grid.hi_bin[f] = grid.bin_of_value(f, hi) + 1
-    return grid
+    return grid, row["n"]
 
 
 def _kth_bound(pairs: DataFrame, k: int, space: FeatureSpace, exclude_self: bool) -> DataFrame:
@@ -193,6 +205,39 @@ def _kth_bound(pairs: DataFrame, k: int, space: FeatureSpace, exclude_self: bool
     return agg.filter(F.size("ds") >= k).select("query_id", F.element_at("ds", k).alias("u2"))
 
 
+def _gap(space: FeatureSpace, discrete: list[str]) -> Column:
+    """Weighted squared gap between a query's discrete values and a combination's."""
+    gap = None
+    for f in discrete:
+        d = F.col(f"q_{f}") - F.col(f"m_c_{f}")
+        t = d * d if space.weights is None else F.lit(space.weight(f)) * (d * d)
+        gap = t if gap is None else gap + t
+    return gap
+
+
+def _probe_tiers(space: FeatureSpace, combo_rows: list, discrete: list[str]) -> list[tuple[float, int]]:
+    """(largest discrete gap, bin radius) of the probe boxes, narrowest first.
+
+    The first box stays in the query's own combination; later ones admit
+    combinations whose gap is up to 1, 4 and 16 times the smallest one-step
+    gap between discrete values, with wider bin radii.
+    """
+    steps = []
+    for i, f in enumerate(discrete):
+        vals = sorted({r[i] for r in combo_rows})
+        w = space.weight(f)
+        steps += [w * (b - a) ** 2 for a, b in zip(vals, vals[1:]) if w > 0 and b > a]
+    tiers = [(0.0, PROBE_RADII[0])]
+    if steps:
+        step = min(steps)
+        tiers += [(step * 4 ** i * (1 + _SLACK), PROBE_RADII[1] + i) for i in range(3)]
+    else:
+        tiers += [(0.0, PROBE_RADII[1])]
+    return tiers
+
+
+# Bin half-widths of the first probe box and of the first widened one.
+PROBE_RADII = (2, 3)
 # Largest table of occupied cells broadcast to the query side.
 MAX_BROADCAST_CELLS = 2_000_000
 
@@ -210,59 +255,67 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     disc_cols = [f"c_{f}" for f in discrete]
     bin_cols = [f"b_{f}" for f in measured]
     cell_cols = disc_cols + bin_cols
+    qfeats = [f"q_{f}" for f in feats]
 
     cands = candidates.select(F.col(candidate_id).alias("neighbor_id"), *payload,
                               *[F.col(f).alias(f"c_{f}") for f in feats])
-    grid = _grid_layout(cands.select(*[F.col(f"c_{f}").alias(f) for f in measured]), measured, space.bins)
+    grid, n_cands = _grid_layout(cands.select(*[F.col(f"c_{f}").alias(f) for f in measured]),
+                                 measured, space.bins, space)
+    if n_cands < k + extra or not cell_cols:
+        return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     # Candidates are hash-partitioned by cell once; the final pair join
     # reuses that partitioning and only moves the (query, cell) rows.
-    cands = cands.select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured])
-    cands = materialize(cands.repartition(*cell_cols) if cell_cols else cands)
-    if cands.count() < k + extra:
-        return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
-
-    q = queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats])
-    q = materialize(q.select("*", *[grid.bin_of(f, F.col(f"q_{f}")).alias(f"b_{f}") for f in measured],
-                             *[F.col(f"q_{f}").alias(f"c_{f}") for f in discrete]))
-    qfeats = [f"q_{f}" for f in feats]
-
-    # Upper bound of each query's k-th distance from representatives: the
-    # k lowest ids of its own cell, then of ever coarser cells.  Each cell
-    # contributes at most k rows, so this step is linear in the queries.
+    cands = materialize(cands.select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured])
+                        .repartition(*cell_cols))
+    q = materialize(queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats])
+                    .select("*", *[grid.bin_of(f, F.col(f"q_{f}")).alias(f"b_{f}") for f in measured],
+                            *[F.col(f"q_{f}").alias(f"c_{f}") for f in discrete]))
+
+    combos = None
+    combo_rows: list = []
+    if discrete:
+        # Distinct discrete combinations: bounded by the vocabularies and
+        # checked before they are collected and broadcast.
+        combo_rows = cands.select(*disc_cols).distinct().limit(MAX_DISCRETE_COMBINATIONS + 1).collect()
+        if len(combo_rows) > MAX_DISCRETE_COMBINATIONS:
+            raise ValueError(f"more than {MAX_DISCRETE_COMBINATIONS} discrete combinations")
+        schema = ", ".join(f"m_{c} double" for c in disc_cols)
+        combos = F.broadcast(q.sparkSession.createDataFrame([tuple(r) for r in combo_rows], schema))
+
+    # Upper bound of each query's k-th distance from representatives (the
+    # k lowest ids of each cell).  Probe boxes of cells around the query come
+    # first, widening in the measured features and then across nearby
+    # discrete combinations; queries no box can bound use the k lowest ids
+    # overall.  Each cell contributes at most k rows, so this step stays
+    # linear in the queries.
+    fine_w = Window.partitionBy(*cell_cols).orderBy("neighbor_id")
+    fine_reps = materialize(
+        cands.select("neighbor_id", *cell_cols, *[f"c_{f}" for f in measured])
+        .withColumn("rn", F.row_number().over(fine_w)).filter(F.col("rn") <= k + extra).drop("rn"))
     bounds = None
-    for i in range(len(bin_cols), -1, -1):
-        keys = disc_cols + bin_cols[:i]
-        if not keys:
-            break
-        w = Window.partitionBy(*keys).orderBy("neighbor_id")
-        reps = (cands.select("neighbor_id", *keys, *[f"c_{f}" for f in feats if f"c_{f}" not in keys])
-                .withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= k + extra).drop("rn"))
-        part = _kth_bound(q.select("query_id", *keys, *qfeats).join(reps, keys), k, space, exclude_self)
+    pending = q.select("query_id", *disc_cols, *bin_cols, *qfeats)
+    for gap_limit, radius in _probe_tiers(space, combo_rows, discrete) if measured else ():
+        box = pending
+        if gap_limit > 0:
+            box = (box.drop(*disc_cols).join(combos, _gap(space, discrete) <= F.lit(gap_limit))
+                   .select(*[F.col(f"m_{c}").alias(c) for c in disc_cols], "query_id", *bin_cols, *qfeats))
+        for f in measured:
+            b = F.col(f"b_{f}")
+            box = box.withColumn(f"b_{f}", F.explode(F.sequence(b - radius, b + radius)))
+        part = materialize(_kth_bound(box.join(fine_reps, cell_cols), k, space, exclude_self))
         bounds = part if bounds is None else bounds.unionByName(part)
-    # Queries that no cell could bound use the k lowest ids overall.
+        pending = materialize(pending.join(part.select("query_id"), "query_id", "left_anti"))
     glob_reps = cands.orderBy("neighbor_id").limit(k + extra).select("neighbor_id", *[f"c_{f}" for f in feats])
-    rest = q.select("query_id", *qfeats)
-    if bounds is not None:
-        rest = rest.join(bounds.select("query_id").distinct(), "query_id", "left_anti")
-    glob = _kth_bound(rest.join(F.broadcast(glob_reps), how="inner"), k, space, exclude_self)
+    glob = _kth_bound(pending.select("query_id", *qfeats).join(F.broadcast(glob_reps), how="inner"),
+                      k, space, exclude_self)
     bounds = glob if bounds is None else bounds.unionByName(glob)
     u = materialize(bounds.groupBy("query_id").agg(F.min("u2").alias("u2")))
 
     qb = q.join(u, "query_id").withColumn("u2s", F.col("u2") * F.lit(1 + _SLACK) + F.lit(_SLACK))
-    # Discrete combinations within the bound.  Their table is bounded by the
-    # vocabularies and is broadcast after a size check.
+    # Discrete combinations within the bound.
     if discrete:
-        combos = cands.select(*disc_cols).distinct()
-        ok, n_combos = small_enough(combos, MAX_DISCRETE_COMBINATIONS)
-        if not ok:
-            raise ValueError(f"{n_combos} discrete combinations exceed {MAX_DISCRETE_COMBINATIONS}")
-        combos = combos.select(*[F.col(c).alias(f"m_{c}") for c in disc_cols])
-        gap = None
-        for f in discrete:
-            d = F.col(f"q_{f}") - F.col(f"m_c_{f}")
-            t = d * d if space.weights is None else F.lit(space.weight(f)) * (d * d)
-            gap = t if gap is None else gap + t
-        qb = (qb.drop(*disc_cols).join(F.broadcast(combos), gap <= F.col("u2s"))
+        gap = _gap(space, discrete)
+        qb = (qb.drop(*disc_cols).join(combos, gap <= F.col("u2s"))
               .withColumn("r2", F.col("u2s") - gap))
         for c in disc_cols:
             qb = qb.withColumnRenamed(f"m_{c}", c)
@@ -288,7 +341,7 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
                 qb = qb.withColumn("r2", F.col("r2") - F.lit(wf) * (gap * gap)).filter(F.col("r2") >= 0)
         else:
             keys = disc_cols + bin_cols[:-1]
-            cells = cands.select(*cell_cols).distinct()
+            cells = fine_reps.select(*cell_cols).distinct()
             cells = F.broadcast(cells) if small_enough(cells, MAX_BROADCAST_CELLS)[0] else cells
             joined = qb.drop(f"b_{f}").join(cells, keys) if keys else qb.drop(f"b_{f}").join(cells, how="inner")
             qb = joined.filter(F.col(f"b_{f}").between(F.col("blo"), F.col("bhi"))).drop("blo", "bhi")
@@ -349,7 +402,7 @@ def knn_approx(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k
                        *[F.col(f).alias(f"c_{f}") for f in discrete])
     if measured:
         f0 = measured[0]
-        grid = _grid_layout(cands.select(F.col(f"c_{f0}").alias(f0)), [f0], space.bins)
+        grid, _ = _grid_layout(cands.select(F.col(f"c_{f0}").alias(f0)), [f0], space.bins, space)
         cands = cands.withColumn("b_probe", grid.bin_of(f0, F.col(f"c_{f0}")))
         b = grid.bin_of(f0, F.col(f"q_{f0}"))
         q = q.withColumn("b_probe", F.explode(F.sequence(b - probe, b + probe)))

@@ -33,6 +33,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint in the shared checkpoint folder when one is
     configured, otherwise ``persist(MEMORY_AND_DISK)`` followed by a count.
+    A checkpointed frame also hides its size from the planner, so Spark does
+    not choose on its own to broadcast a large intermediate result; every
+    broadcast in this package is an explicit, size-checked hint.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark) is not None:
