@@ -292,23 +292,32 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     fine_reps = materialize(
         cands.select("neighbor_id", *cell_cols, *[f"c_{f}" for f in measured])
         .withColumn("rn", F.row_number().over(fine_w)).filter(F.col("rn") <= k + extra).drop("rn"))
-    bounds = None
-    pending = q.select("query_id", *disc_cols, *bin_cols, *qfeats)
+    parts: list[DataFrame] = []
+    base = q.select("query_id", *disc_cols, *bin_cols, *qfeats)
+
+    def still_pending() -> DataFrame:
+        if not parts:
+            return base
+        done = parts[0].select("query_id")
+        for p in parts[1:]:
+            done = done.unionByName(p.select("query_id"))
+        return base.join(done, "query_id", "left_anti")
+
     for gap_limit, radius in _probe_tiers(space, combo_rows, discrete) if measured else ():
-        box = pending
+        box = still_pending()
         if gap_limit > 0:
             box = (box.drop(*disc_cols).join(combos, _gap(space, discrete) <= F.lit(gap_limit))
                    .select(*[F.col(f"m_{c}").alias(c) for c in disc_cols], "query_id", *bin_cols, *qfeats))
         for f in measured:
             b = F.col(f"b_{f}")
             box = box.withColumn(f"b_{f}", F.explode(F.sequence(b - radius, b + radius)))
-        part = materialize(_kth_bound(box.join(fine_reps, cell_cols), k, space, exclude_self))
-        bounds = part if bounds is None else bounds.unionByName(part)
-        pending = materialize(pending.join(part.select("query_id"), "query_id", "left_anti"))
+        parts.append(materialize(_kth_bound(box.join(fine_reps, cell_cols), k, space, exclude_self)))
     glob_reps = cands.orderBy("neighbor_id").limit(k + extra).select("neighbor_id", *[f"c_{f}" for f in feats])
-    glob = _kth_bound(pending.select("query_id", *qfeats).join(F.broadcast(glob_reps), how="inner"),
-                      k, space, exclude_self)
-    bounds = glob if bounds is None else bounds.unionByName(glob)
+    parts.append(_kth_bound(still_pending().select("query_id", *qfeats).join(F.broadcast(glob_reps), how="inner"),
+                            k, space, exclude_self))
+    bounds = parts[0]
+    for p in parts[1:]:
+        bounds = bounds.unionByName(p)
     u = materialize(bounds.groupBy("query_id").agg(F.min("u2").alias("u2")))
 
     qb = q.join(u, "query_id").withColumn("u2s", F.col("u2") * F.lit(1 + _SLACK) + F.lit(_SLACK))
@@ -341,8 +350,13 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
                 qb = qb.withColumn("r2", F.col("r2") - F.lit(wf) * (gap * gap)).filter(F.col("r2") >= 0)
         else:
             keys = disc_cols + bin_cols[:-1]
+            # Occupied cells number at most the combinations times the bins
+            # of each measured feature, a bound fixed by the grid itself.
             cells = fine_reps.select(*cell_cols).distinct()
-            cells = F.broadcast(cells) if small_enough(cells, MAX_BROADCAST_CELLS)[0] else cells
+            most = max(len(combo_rows), 1)
+            for g in measured:
+                most *= grid.hi_bin[g] - grid.lo_bin[g] + 1
+            cells = F.broadcast(cells) if most <= MAX_BROADCAST_CELLS else cells
             joined = qb.drop(f"b_{f}").join(cells, keys) if keys else qb.drop(f"b_{f}").join(cells, how="inner")
             qb = joined.filter(F.col(f"b_{f}").between(F.col("blo"), F.col("bhi"))).drop("blo", "bhi")
     cell_q = qb.select("query_id", "u2", *cell_cols, *qfeats)

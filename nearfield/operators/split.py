@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.session import broadcast_if_small
 
 TWO_POW_32 = 4294967296
 # Largest held-out side broadcast when looking for training twins.
@@ -49,24 +48,31 @@ def holdout_sample(df: DataFrame, seed: int, n_test: int, n_rows: int | None = N
     return df.withColumn("held_out", held_out_expr(F.col(id_col), seed, n_test, n))
 
 
-def training_twins(split: DataFrame, value_cols: list[str]) -> DataFrame:
+def training_twins(split: DataFrame, value_cols: list[str], held_rows: int | None = None) -> DataFrame:
     """Distinct held-out values that also occur among the training rows.
 
-    The held-out side is small (about ``n_test`` rows), so it is broadcast
-    after a size check and the training side is scanned once without a
-    shuffle.
+    The held-out side is small (about ``n_test`` rows); after a size check
+    it is broadcast, so the training side is scanned once without a
+    shuffle.  ``held_rows`` is the held-out row count when already known.
     """
     held_values = split.filter("held_out").select(*value_cols).distinct()
     train_values = split.filter(~F.col("held_out")).select(*value_cols)
-    return train_values.join(broadcast_if_small(held_values, MAX_BROADCAST_HELD_OUT),
-                             value_cols, "left_semi").distinct()
+    n = split.filter("held_out").count() if held_rows is None else held_rows
+    held_side = F.broadcast(held_values) if n <= MAX_BROADCAST_HELD_OUT else held_values
+    return train_values.join(held_side, value_cols, "left_semi").distinct()
 
 
 def without_training_twins(split: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Held-out rows whose full value equals no training row's value."""
+    """Held-out rows whose full value equals no training row's value.
+
+    Twins are at most as many as the held-out rows, so one count bounds
+    both broadcast sides.
+    """
     held = split.filter("held_out")
-    twins = training_twins(split, value_cols)
-    return held.join(broadcast_if_small(twins, MAX_BROADCAST_HELD_OUT), value_cols, "left_anti")
+    n = held.count()
+    twins = training_twins(split, value_cols, n)
+    twins = F.broadcast(twins) if n <= MAX_BROADCAST_HELD_OUT else twins
+    return held.join(twins, value_cols, "left_anti")
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -23,7 +23,11 @@ def scan_delimited(lines: DataFrame, line_col: str = "line", quoted: bool = True
     """
     splitter = split_quoted if quoted else split_plain
     fields = splitter(F.col(line_col))
+    # The split is produced by a one-row generator: Catalyst never copies a
+    # generated column's expression into later projections or into filters
+    # pushed below it, so the regular expression runs once per line however
+    # many checks read the fields.
+    once = F.inline(F.array(F.struct(fields.alias("fields"))))
     return (lines
-            .select(*keep, fields.alias("fields"))
-            .withColumn("n_fields", F.size("fields").cast("int"))
-            .select(*keep, "n_fields", "fields"))
+            .select(*keep, once)
+            .select(*keep, F.size("fields").cast("int").alias("n_fields"), "fields"))
