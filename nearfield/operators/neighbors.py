@@ -263,10 +263,16 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
                                  measured, space.bins, space)
     if n_cands < k + extra or not cell_cols:
         return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
-    # Candidates are hash-partitioned by cell once; the final pair join
-    # reuses that partitioning and only moves the (query, cell) rows.
-    cands = materialize(cands.select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured])
-                        .repartition(*cell_cols))
+    # Copies of one feature vector beyond its k lowest ids can never be
+    # among a query's k nearest (ties go to smaller ids), so they are
+    # dropped: a value repeated by a third of all rows then costs k rows,
+    # not a third of the table, in every later join.  Candidates are not
+    # pre-partitioned by cell, so adaptive execution can still split a hot
+    # cell across tasks in the pair join.
+    same_value = Window.partitionBy(*[f"c_{f}" for f in feats]).orderBy("neighbor_id")
+    cands = materialize(cands.withColumn("rn", F.row_number().over(same_value))
+                        .filter(F.col("rn") <= k + extra).drop("rn")
+                        .select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured]))
     q = materialize(queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats])
                     .select("*", *[grid.bin_of(f, F.col(f"q_{f}")).alias(f"b_{f}") for f in measured],
                             *[F.col(f"q_{f}").alias(f"c_{f}") for f in discrete]))
