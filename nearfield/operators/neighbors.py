@@ -2,8 +2,8 @@
 
 ``knn_join(queries, candidates, space, k)`` returns, for every query row,
 its ``k`` nearest candidate rows by (optionally weighted) squared Euclidean
-distance, ties broken by the smaller candidate id.  Two strategies give the
-same rows:
+distance, ties broken by the smaller candidate id.  Three strategies give
+the same rows:
 
 ``broadcast``
     Every candidate is paired with every query: the query side is broadcast
@@ -11,8 +11,15 @@ same rows:
     ``row_number`` window keeps the first ``k`` pairs per query.  Spark plans
     the window limit partially before the shuffle, so at most ``k`` rows per
     query leave each candidate partition.  Cost is ``|Q| * |C|`` distance
-    evaluations; used for high-dimensional vectors, signed weights, small
-    inputs, and as the baseline the grid strategy is tested against.
+    evaluations; used for tiny inputs and as the baseline the other
+    strategies are tested against.
+
+``blocks``
+    The same exact result without materialising pairs: the size-checked
+    query matrix is shipped to every task, which keeps a running top ``k``
+    per query over its candidate partition in NumPy; a window merges the
+    partitions.  The default for spaces without discrete features (such as
+    embedding vectors) and for signed weights.
 
 ``grid``
     For low-dimensional spaces where some features take few exact values
@@ -37,8 +44,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearfield.session import materialize, small_enough
 
@@ -373,6 +383,131 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     return _top_k(pairs, k, payload)
 
 
+# Largest query matrix (rows x features, 8 bytes each) shipped to every task
+# by the block kernel in one pass; larger query sides run in hash slices.
+MAX_BLOCK_QUERY_VALUES = 4_000_000
+# Largest distance block (queries x candidates) a task computes at once.
+_BLOCK_CELLS = 4_000_000
+# Sort key of a NaN distance: after every number, before excluded pairs.
+_NAN_KEY = np.finfo(np.float64).max
+
+
+def _smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
+    """Per row, column indices of the k smallest ``(key, nid)`` pairs.
+
+    ``argpartition`` finds each row's k-th key; entries tied with it are
+    settled by the smaller ``nid``, row by row, only where ties cross the
+    boundary.
+    """
+    rows, n = key.shape
+    if n <= k:
+        return np.broadcast_to(np.arange(n), (rows, n))
+    part = np.argpartition(key, k - 1, axis=1)[:, :k]
+    kth = np.take_along_axis(key, part, axis=1).max(axis=1)
+    take = key <= kth[:, None]
+    counts = take.sum(axis=1)
+    out = np.empty((rows, k), dtype=np.int64)
+    exact = counts == k
+    if exact.any():
+        out[exact] = np.nonzero(take[exact])[1].reshape(-1, k)
+    for r in np.nonzero(~exact)[0]:
+        cols = np.nonzero(take[r])[0]
+        out[r] = cols[np.lexsort((nid[r, cols], key[r, cols]))[:k]]
+    return out
+
+
+def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
+               query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
+               exclude_self: bool = False, max_query_values: int = MAX_BLOCK_QUERY_VALUES) -> DataFrame:
+    """Exact kNN by a vectorised top-k over each candidate partition.
+
+    The query side is size-checked and shipped to every task as one
+    matrix.  Each task streams its candidates in Arrow batches, computes
+    distances block by block in NumPy (squared differences summed in
+    feature order, as in SQL) and keeps a running top ``k`` per query; only
+    those rows leave the task, and a window merges the partitions.  No
+    (query, candidate) pair is ever materialised as a row, and candidates
+    are never shuffled.  Payload columns must be numeric.
+    """
+    feats = list(space.features)
+    n_q = queries.count()
+    slices = math.ceil(n_q * max(len(feats), 1) / max_query_values)
+    if slices > 1:
+        # Too many queries to ship at once: every query falls in exactly one
+        # hash slice, each slice runs within (twice) the limit, and the union
+        # of the slices is the whole result.
+        slot = F.pmod(F.xxhash64(F.col(query_id), F.lit(slices)), F.lit(slices))
+        parts = [knn_blocks(queries.filter(slot == i), candidates, space, k, query_id, candidate_id, payload,
+                            exclude_self, max_query_values * 2)
+                 for i in range(slices)]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+    qpdf = queries.select(F.col(query_id).cast("long").alias("query_id"),
+                          *[F.col(f).cast("double").alias(f) for f in feats]).toPandas()
+    spark = candidates.sparkSession
+    shipped = spark.sparkContext.broadcast((qpdf["query_id"].to_numpy(np.int64),
+                                            qpdf[feats].to_numpy(np.float64)))
+    weights = None if space.weights is None else np.asarray(space.weights, dtype=np.float64)
+    signed = space.signed
+    cands = candidates.select(F.col(candidate_id).cast("long").alias("neighbor_id"), *payload,
+                              *[F.col(f).cast("double").alias(f"c_{f}") for f in feats])
+    pay_fields = [cands.schema[c] for c in payload]
+    schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
+                           T.StructField("d2", T.DoubleType()), *pay_fields])
+
+    def kernel(batches):
+        qids, qmat = shipped.value
+        nq = len(qids)
+        best_key = np.empty((nq, 0))
+        best_d2 = np.empty((nq, 0))
+        best_nid = np.empty((nq, 0), dtype=np.int64)
+        best_pay = None
+        step = max(1, _BLOCK_CELLS // max(nq, 1))
+        for pdf in batches:
+            cmat = pdf[[f"c_{f}" for f in feats]].to_numpy(np.float64)
+            cnid = pdf["neighbor_id"].to_numpy(np.int64)
+            cpay = [pdf[c].to_numpy() for c in payload]
+            if best_pay is None:
+                best_pay = [np.empty((nq, 0), dtype=cp.dtype) for cp in cpay]
+            for lo in range(0, len(pdf), step):
+                hi = min(lo + step, len(pdf))
+                d2 = np.zeros((nq, hi - lo))
+                for j in range(len(feats)):
+                    diff = qmat[:, j:j + 1] - cmat[None, lo:hi, j]
+                    d2 = d2 + (diff * diff if weights is None else weights[j] * (diff * diff))
+                if signed:
+                    d2[d2 < 0] = np.nan
+                key = np.where(np.isnan(d2), _NAN_KEY, d2)
+                nid = np.broadcast_to(cnid[lo:hi], (nq, hi - lo))
+                if exclude_self:
+                    key = np.where(qids[:, None] == nid, np.inf, key)
+                all_key = np.concatenate([best_key, key], axis=1)
+                all_nid = np.concatenate([best_nid, nid], axis=1)
+                keep = _smallest(all_key, all_nid, k)
+                best_key = np.take_along_axis(all_key, keep, axis=1)
+                best_nid = np.take_along_axis(all_nid, keep, axis=1)
+                best_d2 = np.take_along_axis(np.concatenate([best_d2, d2], axis=1), keep, axis=1)
+                best_pay = [np.take_along_axis(np.concatenate([bp, np.broadcast_to(cp[lo:hi], (nq, hi - lo))],
+                                                              axis=1), keep, axis=1)
+                            for bp, cp in zip(best_pay, cpay)]
+        if best_pay is None or best_key.shape[1] == 0:
+            return
+        ok = best_key != np.inf
+        rows = np.nonzero(ok)
+        out = pd.DataFrame({"query_id": qids[rows[0]], "neighbor_id": best_nid[ok], "d2": best_d2[ok]})
+        for c, bp in zip(payload, best_pay):
+            out[c] = bp[ok]
+        yield out
+
+    # Arrow turns NaN distances into nulls on the way back; the kernel never
+    # yields a real null, so every null is a NaN distance that ranks last.
+    partial = cands.mapInPandas(kernel, schema).withColumn(
+        "d2", F.coalesce(F.col("d2"), F.lit(float("nan"))))
+    return _top_k(partial, k, payload)
+
+
 def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
              query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
              exclude_self: bool = False, strategy: str = "auto") -> DataFrame:
@@ -381,16 +516,18 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     Returns ``query_id, neighbor_id, rank, d2, distance`` and the candidate
     ``payload`` columns; ``rank`` runs 1..k by ascending distance, ties by
     the smaller ``neighbor_id``.  ``exclude_self`` drops pairs whose ids are
-    equal (leave-one-out).  ``strategy`` is ``broadcast``, ``grid`` or
-    ``auto`` (grid when the space has discrete features and non-negative
-    weights, otherwise broadcast).
+    equal (leave-one-out).  ``strategy`` is ``broadcast``, ``blocks``,
+    ``grid`` or ``auto`` (grid when the space has discrete features and
+    non-negative weights, otherwise blocks).
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if strategy == "auto":
-        strategy = "grid" if space.discrete and not space.signed else "broadcast"
+        strategy = "grid" if space.discrete and not space.signed else "blocks"
     if strategy == "grid":
         return knn_grid(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
+    if strategy == "blocks":
+        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     if strategy == "broadcast":
         return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     raise ValueError(f"unknown strategy {strategy!r}")

@@ -118,7 +118,7 @@ def classify_vectors(vectors: DataFrame, seed: int = DEFAULT_SEED, n_test: int =
     flagged = materialize(points.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, n)))
     test = materialize(without_training_twins(flagged, ["label", *cols]))
     training = flagged.filter(~F.col("held_out"))
-    nb = knn_join(test, training, FeatureSpace(tuple(cols)), k, payload=("label",), strategy="broadcast")
+    nb = knn_join(test, training, FeatureSpace(tuple(cols)), k, payload=("label",), strategy="blocks")
     votes = predict.classify_vote(nb, "label").withColumnRenamed("query_id", "vec_id")
     return (test.select(F.col("id").alias("vec_id"), F.col("label").alias("actual"))
             .join(votes, "vec_id").select("vec_id", F.col("actual").cast("int"), F.col("predicted").cast("int")))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearfield.operators import predict
-from nearfield.operators.neighbors import FeatureSpace, knn_approx, knn_join
+from nearfield.operators.neighbors import FeatureSpace, knn_approx, knn_blocks, knn_join
 
 SPACE2 = FeatureSpace(("x", "y"))
 
@@ -138,3 +138,54 @@ def test_broadcast_plan_limits_before_shuffle(spark):
     assert "BroadcastNestedLoopJoin" in plan
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("signed,exclude_self", [(False, False), (True, False), (False, True)])
+def test_blocks_match_broadcast(spark, signed, exclude_self):
+    rng = np.random.default_rng(5)
+    dims = [f"e{i}" for i in range(6)]
+    # Coarse values make many exact ties, and some rows repeat.
+    pts = np.round(rng.random((700, 6)) * 4) / 4
+    pts[100:140] = pts[0]
+    rows = [(i, *map(float, r), int(i % 10)) for i, r in enumerate(pts)]
+    schema = "id long, " + ", ".join(f"{d} double" for d in dims) + ", label int"
+    cands = spark.createDataFrame(rows, schema).repartition(3)
+    queries = cands.filter("id % 7 = 0") if exclude_self else spark.createDataFrame(rows[:60], schema)
+    weights = (1.0, -0.5, 0.3, 1.0, -1.0, 0.2) if signed else None
+    space = FeatureSpace(tuple(dims), weights=weights)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = knn_join(queries, cands, space, 15, payload=("label",), exclude_self=exclude_self,
+                       strategy="blocks").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = knn_join(queries, cands, space, 15, payload=("label",), exclude_self=exclude_self,
+                    strategy="broadcast").collect()
+
+    def norm(rs):
+        return sorted((r["query_id"], r["rank"], r["neighbor_id"], r["label"],
+                       None if np.isnan(r["d2"]) else round(r["d2"], 12)) for r in rs)
+    assert norm(got) == norm(want)
+
+
+def test_blocks_plan_has_no_pair_join(spark):
+    q = _points(spark, [(100, 0.0, 0.0, 0.0)])
+    c = _points(spark, TRAIN)
+    plan = knn_join(q, c, SPACE2, 2, payload=("price",), strategy="blocks")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "MapInPandas" in plan and "NestedLoopJoin" not in plan and "WindowGroupLimit" in plan
+
+
+def test_blocks_slice_large_query_sides(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, *map(float, np.round(rng.random(3) * 8) / 8)) for i in range(400)]
+    schema = "id long, x double, y double, z double"
+    cands = spark.createDataFrame(rows, schema).repartition(2)
+    space = FeatureSpace(("x", "y", "z"))
+    # 400 queries x 3 features against a limit of 300 values: several slices.
+    got = knn_blocks(cands, cands, space, 5, exclude_self=True, max_query_values=300).collect()
+    want = knn_join(cands, cands, space, 5, exclude_self=True, strategy="broadcast").collect()
+    assert len(got) == 400 * 5
+    key = lambda r: (r["query_id"], r["rank"], r["neighbor_id"], round(r["d2"], 12))
+    assert sorted(map(key, got)) == sorted(map(key, want))
