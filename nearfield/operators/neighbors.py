@@ -386,8 +386,19 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
 # Largest query matrix (rows x features, 8 bytes each) shipped to every task
 # by the block kernel in one pass; larger query sides run in hash slices.
 MAX_BLOCK_QUERY_VALUES = 4_000_000
+# Largest running top-k state (queries x k) a block task holds; it costs
+# about 32 bytes per entry.  Larger query sides run in hash slices.
+MAX_BLOCK_TOP_ENTRIES = 4_000_000
 # Largest distance block (queries x candidates) a task computes at once.
 _BLOCK_CELLS = 4_000_000
+# Distance evaluations per core of the cluster that ``auto`` lets the block
+# strategy spend; beyond that the grid strategy's pruning is worth its
+# extra passes over the data.  (Measured: 20k x 20k listings on 8 cores,
+# blocks 27 s against 43 s for the grid.)
+BLOCK_PAIRS_PER_CORE = 100_000_000
+# Distance evaluations one block task is given before the candidates are
+# spread over more tasks.
+BLOCK_PAIRS_PER_TASK = 20_000_000
 # Sort key of a NaN distance: after every number, before excluded pairs.
 _NAN_KEY = np.finfo(np.float64).max
 
@@ -418,7 +429,8 @@ def _smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
 
 def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
                query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
-               exclude_self: bool = False, max_query_values: int = MAX_BLOCK_QUERY_VALUES) -> DataFrame:
+               exclude_self: bool = False, max_query_values: int = MAX_BLOCK_QUERY_VALUES,
+               n_candidates: int | None = None) -> DataFrame:
     """Exact kNN by a vectorised top-k over each candidate partition.
 
     The query side is size-checked and shipped to every task as one
@@ -426,24 +438,39 @@ def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k
     distances block by block in NumPy (squared differences summed in
     feature order, as in SQL) and keeps a running top ``k`` per query; only
     those rows leave the task, and a window merges the partitions.  No
-    (query, candidate) pair is ever materialised as a row, and candidates
-    are never shuffled.  Payload columns must be numeric.
+    (query, candidate) pair is ever materialised as a row.
+
+    Every task emits up to ``k`` rows per query, so candidates run in at
+    most one task per core: more partitions are coalesced (no shuffle), and
+    fewer are spread round-robin when a task would otherwise carry more than
+    ``BLOCK_PAIRS_PER_TASK`` distance evaluations.  A query side over
+    ``max_query_values`` matrix entries or ``MAX_BLOCK_TOP_ENTRIES`` top-k
+    entries runs in hash slices, one pass over the candidates each.
+    Payload columns must be numeric.
     """
     feats = list(space.features)
     n_q = queries.count()
-    slices = math.ceil(n_q * max(len(feats), 1) / max_query_values)
-    if slices > 1:
-        # Too many queries to ship at once: every query falls in exactly one
-        # hash slice, each slice runs within (twice) the limit, and the union
-        # of the slices is the whole result.
-        slot = F.pmod(F.xxhash64(F.col(query_id), F.lit(slices)), F.lit(slices))
-        parts = [knn_blocks(queries.filter(slot == i), candidates, space, k, query_id, candidate_id, payload,
-                            exclude_self, max_query_values * 2)
-                 for i in range(slices)]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+    n_c = candidates.count() if n_candidates is None else n_candidates
+    slices = max(math.ceil(n_q * max(len(feats), 1) / max_query_values),
+                 math.ceil(n_q * k / MAX_BLOCK_TOP_ENTRIES), 1)
+    if slices == 1:
+        return _blocks_pass(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self,
+                            n_q * n_c)
+    # Every query falls in exactly one hash slice, and the union of the
+    # slices is the whole result.
+    slot = F.pmod(F.xxhash64(F.col(query_id)), F.lit(slices))
+    out = None
+    for i in range(slices):
+        part = _blocks_pass(queries.filter(slot == i), candidates, space, k, query_id, candidate_id, payload,
+                            exclude_self, math.ceil(n_q / slices) * n_c)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _blocks_pass(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int, query_id: str,
+                 candidate_id: str, payload: tuple[str, ...], exclude_self: bool, pairs: int) -> DataFrame:
+    """One pass of the block kernel with the whole of ``queries`` shipped."""
+    feats = list(space.features)
     qpdf = queries.select(F.col(query_id).cast("long").alias("query_id"),
                           *[F.col(f).cast("double").alias(f) for f in feats]).toPandas()
     spark = candidates.sparkSession
@@ -453,6 +480,13 @@ def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k
     signed = space.signed
     cands = candidates.select(F.col(candidate_id).cast("long").alias("neighbor_id"), *payload,
                               *[F.col(f).cast("double").alias(f"c_{f}") for f in feats])
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(math.ceil(pairs / BLOCK_PAIRS_PER_TASK), cores))
+    have = cands.rdd.getNumPartitions()
+    if have < tasks:
+        cands = cands.repartition(tasks)
+    elif have > cores:
+        cands = cands.coalesce(cores)
     pay_fields = [cands.schema[c] for c in payload]
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
                            T.StructField("d2", T.DoubleType()), *pay_fields])
@@ -483,15 +517,32 @@ def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k
                 nid = np.broadcast_to(cnid[lo:hi], (nq, hi - lo))
                 if exclude_self:
                     key = np.where(qids[:, None] == nid, np.inf, key)
-                all_key = np.concatenate([best_key, key], axis=1)
-                all_nid = np.concatenate([best_nid, nid], axis=1)
+                if best_key.shape[1] == k:
+                    # Only queries with a new pair at or below their current
+                    # k-th key can change; the rest keep their top k as is.
+                    rows = np.nonzero((key <= best_key.max(axis=1)[:, None]).any(axis=1))[0]
+                    if len(rows) == 0:
+                        continue
+                else:
+                    rows = slice(None)
+                all_key = np.concatenate([best_key[rows], key[rows]], axis=1)
+                all_nid = np.concatenate([best_nid[rows], nid[rows]], axis=1)
                 keep = _smallest(all_key, all_nid, k)
-                best_key = np.take_along_axis(all_key, keep, axis=1)
-                best_nid = np.take_along_axis(all_nid, keep, axis=1)
-                best_d2 = np.take_along_axis(np.concatenate([best_d2, d2], axis=1), keep, axis=1)
-                best_pay = [np.take_along_axis(np.concatenate([bp, np.broadcast_to(cp[lo:hi], (nq, hi - lo))],
-                                                              axis=1), keep, axis=1)
-                            for bp, cp in zip(best_pay, cpay)]
+                merged_d2 = np.take_along_axis(np.concatenate([best_d2[rows], d2[rows]], axis=1), keep, axis=1)
+                merged_pay = [np.take_along_axis(np.concatenate(
+                    [bp[rows], np.broadcast_to(cp[lo:hi], (nq, hi - lo))[rows]], axis=1), keep, axis=1)
+                    for bp, cp in zip(best_pay, cpay)]
+                if isinstance(rows, slice):
+                    best_key = np.take_along_axis(all_key, keep, axis=1)
+                    best_nid = np.take_along_axis(all_nid, keep, axis=1)
+                    best_d2 = merged_d2
+                    best_pay = merged_pay
+                else:
+                    best_key[rows] = np.take_along_axis(all_key, keep, axis=1)
+                    best_nid[rows] = np.take_along_axis(all_nid, keep, axis=1)
+                    best_d2[rows] = merged_d2
+                    for bp, mp in zip(best_pay, merged_pay):
+                        bp[rows] = mp
         if best_pay is None or best_key.shape[1] == 0:
             return
         ok = best_key != np.inf
@@ -517,17 +568,28 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     ``payload`` columns; ``rank`` runs 1..k by ascending distance, ties by
     the smaller ``neighbor_id``.  ``exclude_self`` drops pairs whose ids are
     equal (leave-one-out).  ``strategy`` is ``broadcast``, ``blocks``,
-    ``grid`` or ``auto`` (grid when the space has discrete features and
-    non-negative weights, otherwise blocks).
+    ``grid`` or ``auto``.  ``auto`` takes blocks for spaces without
+    discrete features or with signed weights, where the grid cannot prune.
+    Otherwise it weighs the work: blocks while ``|queries| * |candidates|``
+    stays within ``BLOCK_PAIRS_PER_CORE`` per core of the cluster (a few
+    seconds of arithmetic per core, cheaper than the grid's extra passes),
+    the grid beyond that, where pruning pays.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    n_c = None
     if strategy == "auto":
-        strategy = "grid" if space.discrete and not space.signed else "blocks"
+        strategy = "blocks"
+        if space.discrete and not space.signed:
+            n_c = candidates.count()
+            budget = BLOCK_PAIRS_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism
+            if queries.count() * n_c > budget:
+                strategy = "grid"
     if strategy == "grid":
         return knn_grid(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     if strategy == "blocks":
-        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
+        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self,
+                          n_candidates=n_c)
     if strategy == "broadcast":
         return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     raise ValueError(f"unknown strategy {strategy!r}")

@@ -189,3 +189,44 @@ def test_blocks_slice_large_query_sides(spark):
     assert len(got) == 400 * 5
     key = lambda r: (r["query_id"], r["rank"], r["neighbor_id"], round(r["d2"], 12))
     assert sorted(map(key, got)) == sorted(map(key, want))
+
+
+def test_blocks_match_brute_force_on_listing_like_rows(spark):
+    rng = np.random.default_rng(13)
+    pts = _listing_like(rng, 600)
+    df = _frame(spark, pts).repartition(4)
+    got = knn_join(df, df, LISTING_LIKE, 15, exclude_self=True, strategy="blocks").collect()
+    want = _brute(pts, pts, 15, exclude_self=True)
+    by_query = {}
+    for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
+        by_query.setdefault(r["query_id"], []).append(r["neighbor_id"])
+    assert by_query == want
+
+
+def test_auto_weighs_pairs_against_the_cluster(spark, monkeypatch):
+    import nearfield.operators.neighbors as neighbors
+
+    rng = np.random.default_rng(17)
+    c = _frame(spark, _listing_like(rng, 300))
+    q = _frame(spark, _listing_like(rng, 20, start_id=5_000, hot=False))
+
+    def plan():
+        nb = knn_join(q, c, LISTING_LIKE, 5, payload=("price",))
+        return nb, nb._jdf.queryExecution().executedPlan().toString()
+
+    small, small_plan = plan()
+    assert "MapInPandas" in small_plan
+    monkeypatch.setattr(neighbors, "BLOCK_PAIRS_PER_CORE", 0)
+    large, large_plan = plan()
+    assert "MapInPandas" not in large_plan
+    key = lambda r: (r["query_id"], r["rank"], r["neighbor_id"], r["price"])
+    assert sorted(map(key, small.collect())) == sorted(map(key, large.collect()))
+
+
+def test_blocks_coalesce_many_candidate_partitions(spark):
+    # Ids 1 and 4 tie at distance 0.25; the smaller id ranks first.
+    c = _points(spark, TRAIN).repartition(spark.sparkContext.defaultParallelism * 3)
+    q = _points(spark, [(100, 0.0, 0.0, 0.0)])
+    nb = knn_join(q, c, SPACE2, 2, payload=("price",), strategy="blocks")
+    assert nb._jdf.queryExecution().executedPlan().toString().count("Coalesce") >= 1
+    assert [r["neighbor_id"] for r in sorted(nb.collect(), key=lambda r: r["rank"])] == [2, 1]
