@@ -294,7 +294,11 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
         # checked before they are collected and broadcast.
         combo_rows = cands.select(*disc_cols).distinct().limit(MAX_DISCRETE_COMBINATIONS + 1).collect()
         if len(combo_rows) > MAX_DISCRETE_COMBINATIONS:
-            raise ValueError(f"more than {MAX_DISCRETE_COMBINATIONS} discrete combinations")
+            # Too many exact combinations to broadcast: key the grid on one
+            # discrete feature fewer; that feature is binned like a measured
+            # one, which keeps the search exact.
+            fewer = FeatureSpace(space.features, space.discrete[:-1], space.weights, space.bins)
+            return knn_grid(queries, candidates, fewer, k, query_id, candidate_id, payload, exclude_self)
         schema = ", ".join(f"m_{c} double" for c in disc_cols)
         combos = F.broadcast(q.sparkSession.createDataFrame([tuple(r) for r in combo_rows], schema))
 

@@ -230,3 +230,18 @@ def test_blocks_coalesce_many_candidate_partitions(spark):
     nb = knn_join(q, c, SPACE2, 2, payload=("price",), strategy="blocks")
     assert nb._jdf.queryExecution().executedPlan().toString().count("Coalesce") >= 1
     assert [r["neighbor_id"] for r in sorted(nb.collect(), key=lambda r: r["rank"])] == [2, 1]
+
+
+def test_grid_keys_on_fewer_features_past_the_combination_limit(spark, monkeypatch):
+    import nearfield.operators.neighbors as neighbors
+
+    rng = np.random.default_rng(19)
+    cands = _listing_like(rng, 500)
+    queries = _listing_like(rng, 40, start_id=9_000, hot=False)
+    # 6 conditions x 2 fuels make 12 combinations; allow only 3.
+    monkeypatch.setattr(neighbors, "MAX_DISCRETE_COMBINATIONS", 3)
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 10, strategy="grid").collect()
+    by_query = {}
+    for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
+        by_query.setdefault(r["query_id"], []).append(r["neighbor_id"])
+    assert by_query == _brute(queries, cands, 10)
