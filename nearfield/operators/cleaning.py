@@ -166,12 +166,14 @@ def reject_reason(n_fields: Column, price: Column, year: Column, odometer: Colum
 
 
 def triage_lines(lines: DataFrame, vocab: Vocabulary, quoted: bool = True,
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), with_ref: bool = False) -> DataFrame:
     """Every line with its typed values and ``reason`` (null when clean).
 
     Lines too short to hold the record get null values and reason
     ``short``.  This single projection feeds both the clean table and the
-    quarantine, so every line lands in exactly one of them.
+    quarantine, so every line lands in exactly one of them.  ``with_ref``
+    adds ``listing_ref``: field 0 when it is all ASCII digits, else null;
+    reposts of one listing share it.
     """
     carried = ("line_id", *keep)
     split = scan_delimited(lines, quoted=quoted, keep=carried)
@@ -186,4 +188,11 @@ def triage_lines(lines: DataFrame, vocab: Vocabulary, quoted: bool = True,
         *[coded[c].alias(c) for c in ("condition", "cylinders", "fuel")],
         parsed["odometer"].alias("odometer"),
         *[coded[c].alias(c) for c in ("title_status", "transmission")],
-        reason.alias("reason"))
+        reason.alias("reason"),
+        *([listing_ref(F.col("fields"), long_enough).alias("listing_ref")] if with_ref else []))
+
+
+def listing_ref(fields: Column, long_enough: Column) -> Column:
+    """Field 0 of a long-enough line when it is a non-empty run of ASCII digits."""
+    first = F.get(fields, 0)
+    return F.when(long_enough & (F.length(first) > 0) & (F.translate(first, "0123456789", "") == ""), first)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -41,6 +42,9 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        # pandas reads SQL dates as midnight timestamps.
+        return pd.Timestamp(v)
     return v
 
 

@@ -3,8 +3,8 @@
 import pytest
 
 from compare import assert_same
-from nearfield.plans import (classification, classification_sql, ingest, ingest_sql, listing_stats,
-                             listing_stats_sql, regression, regression_sql, requests, requests_sql)
+from nearfield.plans import (classification, classification_sql, feed_health, feed_health_sql, ingest, ingest_sql,
+                             listing_stats, listing_stats_sql, regression, regression_sql, requests, requests_sql)
 
 CLEANING = [
     (ingest.scan_delimited_job, ingest_sql.SCAN_DELIMITED_SQL),
@@ -16,6 +16,8 @@ CLEANING = [
     (ingest.clean_listings_plain_job, ingest_sql.CLEAN_LISTINGS_PLAIN_SQL),
     (ingest.reject_reasons_job, ingest_sql.REJECT_REASONS_SQL),
     (ingest.column_mean_job, ingest_sql.COLUMN_MEAN_SQL),
+    (feed_health.feed_quality_daily_job, feed_health_sql.FEED_QUALITY_DAILY_SQL),
+    (feed_health.repost_price_drops_job, feed_health_sql.REPOST_PRICE_DROPS_SQL),
     (requests.filter_outliers_job, requests_sql.FILTER_OUTLIERS_SQL),
     (requests.export_ingest_job, requests_sql.EXPORT_INGEST_SQL),
     (requests.combined_listings_job, requests_sql.COMBINED_LISTINGS_SQL),
