@@ -34,14 +34,13 @@ def feed_quality_daily(triaged: DataFrame) -> DataFrame:
             .withColumn("rejected_share", F.col("rejected") / F.col("lines")))
 
 
-def repost_price_drops(triaged: DataFrame) -> DataFrame:
-    """Listings posted more than once, with their first and last asking price.
+def listing_ref_prices(triaged: DataFrame) -> DataFrame:
+    """One row per listing ref with its clean copies and how their asking price moved.
 
     ``triaged`` needs ``line_id``, ``received_at``, ``price``, ``reason``
     and ``listing_ref``.  Only clean lines count as copies, so every price
     is a valid asking price.  Copies are ordered by arrival, ties by
-    ``line_id``.  ``price_drop`` is first minus last price (negative when
-    the price went up) and ``drop_share`` is that drop over the first price.
+    ``line_id``.
     """
     copies = triaged.filter(F.col("reason").isNull() & F.col("listing_ref").isNotNull())
     arrival = F.struct("received_at", "line_id")
@@ -51,7 +50,38 @@ def repost_price_drops(triaged: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received_at"),
                  F.min_by("price", arrival).alias("first_price"),
                  F.max_by("price", arrival).alias("last_price"),
-                 F.min("price").alias("lowest_price"))
-            .filter(F.col("copies") >= 2)
+                 F.min("price").alias("lowest_price")))
+
+
+def repost_price_drops(triaged: DataFrame) -> DataFrame:
+    """Listings posted more than once, with their first and last asking price.
+
+    ``price_drop`` is first minus last price (negative when the price went
+    up) and ``drop_share`` is that drop over the first price.
+    """
+    return (listing_ref_prices(triaged).filter(F.col("copies") >= 2)
             .withColumn("price_drop", F.col("first_price") - F.col("last_price"))
             .withColumn("drop_share", F.col("price_drop") / F.col("first_price")))
+
+
+def match_exports(exports: DataFrame, ref_prices: DataFrame) -> DataFrame:
+    """Every export record beside the feed's copies of its listing ref.
+
+    ``exports`` needs ``export_id``, ``dealer_code``, ``listing_ref`` and a
+    valid ``export_price`` (null when unusable); ``ref_prices`` comes from
+    ``listing_ref_prices``.  Each export meets at most one summary row, so
+    a ref with many lines or many exports never multiplies into pairs;
+    exports whose ref matches no clean line keep ``feed_copies = 0``.
+    ``price_gap`` is the export price minus the feed's latest price.
+    """
+    feed = ref_prices.select("listing_ref", F.col("copies").alias("feed_copies"),
+                             F.col("last_received_at").alias("feed_last_received_at"),
+                             F.col("first_price").alias("feed_first_price"),
+                             F.col("last_price").alias("feed_last_price"),
+                             F.col("lowest_price").alias("feed_lowest_price"))
+    return (exports.select("export_id", "dealer_code", "listing_ref", "export_price")
+            .join(feed, "listing_ref", "left")
+            .select("export_id", "dealer_code", "listing_ref", "export_price",
+                    F.coalesce(F.col("feed_copies"), F.lit(0)).alias("feed_copies"),
+                    "feed_last_received_at", "feed_first_price", "feed_last_price", "feed_lowest_price",
+                    (F.col("export_price") - F.col("feed_last_price")).alias("price_gap")))

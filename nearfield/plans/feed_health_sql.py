@@ -11,7 +11,7 @@ FROM triage GROUP BY feed, CAST(received_at AS DATE)
 """
 
 # Clean copies per all-digit listing ref (field 0), first and last by arrival.
-REPOST_PRICE_DROPS_SQL = FEED_TRIAGE_CTE + """
+REF_PRICES_CTE = FEED_TRIAGE_CTE + """
 , refs AS (
   SELECT t.line_id, t.received_at, t.price, s.fields[1] AS listing_ref
   FROM triage t JOIN split s USING (line_id)
@@ -23,7 +23,24 @@ per_ref AS (
          first(price ORDER BY received_at, line_id) AS first_price,
          last(price ORDER BY received_at, line_id) AS last_price,
          min(price) AS lowest_price
-  FROM refs GROUP BY listing_ref HAVING count(*) >= 2)
+  FROM refs GROUP BY listing_ref)
+"""
+
+REPOST_PRICE_DROPS_SQL = REF_PRICES_CTE + """
 SELECT *, first_price - last_price AS price_drop, (first_price - last_price) / first_price AS drop_share
-FROM per_ref
+FROM per_ref WHERE copies >= 2
+"""
+
+# Each export beside the summary of its ref's clean feed copies.
+EXPORT_LISTING_MATCHES_SQL = REF_PRICES_CTE + """
+, ex AS (
+  SELECT export_id, dealer_code, listing_ref,
+         CASE WHEN CAST(price AS DOUBLE) > 1000 AND CAST(price AS DOUBLE) < 200000
+              THEN CAST(price AS DOUBLE) END AS export_price
+  FROM listing_exports)
+SELECT e.export_id, e.dealer_code, e.listing_ref, e.export_price,
+       coalesce(p.copies, 0) AS feed_copies, p.last_received_at AS feed_last_received_at,
+       p.first_price AS feed_first_price, p.last_price AS feed_last_price, p.lowest_price AS feed_lowest_price,
+       e.export_price - p.last_price AS price_gap
+FROM ex e LEFT JOIN per_ref p ON e.listing_ref = p.listing_ref
 """
