@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.operators import predict
+from nearfield.operators import predict, stats
 from nearfield.operators.cleaning import (CATEGORY_FIELDS, FIELD_POSITIONS, MIN_FIELDS, Vocabulary,
                                           price_in_range)
-from nearfield.operators.features import band_expr, scaled_feature_columns
+from nearfield.operators.features import FEATURES, band_expr, scaled_feature_columns
 from nearfield.operators.neighbors import knn_join
 from nearfield.functions.text import parse_finite_double
 from nearfield.plans.common import (CLASSIFICATION_K, LISTING_SPACE, REGRESSION_K, PreparedListings,
@@ -114,6 +114,28 @@ def request_price_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     F.col("predicted").alias("band"))
 
 
+def request_price_estimates_weighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request priced with plain and with correlation-weighted distances.
+
+    Both estimates are rank-weighted means over the 105 nearest clean
+    listings.  The weighted one multiplies each feature's squared
+    difference by ``|r|``, its correlation with price over all clean
+    listings (0 when undefined), so features that track price count more.
+    Returns ``request_id, predicted, predicted_weighted``.
+    """
+    prepared = prepare_listings(spark, data_dir)
+    queries, _ = request_queries(spark, data_dir, prepared)
+    queries = materialize(queries.drop("price"))
+    weights = stats.collect_weights(stats.feature_correlations(prepared.scaled, FEATURES), FEATURES)
+    plain = knn_join(queries, prepared.scaled, LISTING_SPACE, REGRESSION_K, payload=("price",))
+    weighted = knn_join(queries, prepared.scaled, LISTING_SPACE.with_weights(weights), REGRESSION_K,
+                        payload=("price",))
+    return (predict.regress_rank(plain, REGRESSION_K).select(F.col("query_id").alias("request_id"), "predicted")
+            .join(predict.regress_rank(weighted, REGRESSION_K)
+                  .select(F.col("query_id").alias("request_id"), F.col("predicted").alias("predicted_weighted")),
+                  "request_id"))
+
+
 def request_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 105 comparable clean listings behind each request's estimate, nearest first."""
     nb, _ = request_neighbors(spark, data_dir)

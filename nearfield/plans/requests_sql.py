@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for request and export pricing."""
 
-from nearfield.plans.regression_sql import SCALED_CTE, distance_sql
+from nearfield.plans.regression_sql import FEATURE_NAMES, SCALED_CTE, distance_sql
 
 _NUM = r"""CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+(\.[0-9]+)?')
           AND isfinite(TRY_CAST(trim({x}) AS DOUBLE)) THEN TRY_CAST(trim({x}) AS DOUBLE) END"""
@@ -123,3 +123,30 @@ SELECT 'export', id, price, year, condition, cylinders, fuel, odometer, title, t
 EXPORT_PRICE_ESTIMATES_SQL = EXPORTS_CTE + _ranked("escaled", 105) + """
 SELECT e.id AS export_id, e.ask AS actual, p.predicted FROM escaled e JOIN pred p ON p.query_id = e.id
 """
+
+# Plain and |correlation|-weighted rank means over 105 neighbours; the
+# correlations are taken over all clean listings.
+REQUEST_PRICE_ESTIMATES_WEIGHTED_SQL = REQUESTS_CTE + """,
+corr AS (
+  SELECT """ + ",\n         ".join(
+    f"CASE WHEN stddev_pop({f}) * stddev_pop(price) > 0 "
+    f"THEN covar_pop({f}, price) / (stddev_pop({f}) * stddev_pop(price)) END AS {f}" for f in FEATURE_NAMES) + """
+  FROM scaled),
+w AS (SELECT """ + ", ".join(f"coalesce(abs({f}), 0.0) AS {f}" for f in FEATURE_NAMES) + """ FROM corr),
+pairs AS (
+  SELECT q.id AS query_id, c.id AS neighbor_id, c.price, """ + distance_sql() + """ AS d2,
+         """ + distance_sql([f"w.{f}" for f in FEATURE_NAMES]) + """ AS wd2
+  FROM rscaled q, scaled c, w),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY d2, neighbor_id) AS rank,
+            row_number() OVER (PARTITION BY query_id ORDER BY wd2, neighbor_id) AS wrank
+  FROM pairs),
+plain AS (
+  SELECT query_id, sum((106 - rank) * price) / sum(106 - rank) AS predicted
+  FROM ranked WHERE rank <= 105 GROUP BY query_id),
+weighted AS (
+  SELECT query_id, sum((106 - wrank) * price) / sum(106 - wrank) AS predicted_weighted
+  FROM ranked WHERE wrank <= 105 GROUP BY query_id)
+SELECT p.query_id AS request_id, p.predicted, w.predicted_weighted
+FROM plain p JOIN weighted w USING (query_id)
+"""

@@ -54,6 +54,7 @@ NEIGHBOURS = [
     (classification.price_classification_scores_job, classification_sql.PRICE_CLASSIFICATION_SCORES_SQL),
     (classification.knn_classify_job, classification_sql.KNN_CLASSIFY_SQL),
     (requests.request_price_estimates_job, requests_sql.REQUEST_PRICE_ESTIMATES_SQL),
+    (requests.request_price_estimates_weighted_job, requests_sql.REQUEST_PRICE_ESTIMATES_WEIGHTED_SQL),
     (requests.request_price_bands_job, requests_sql.REQUEST_PRICE_BANDS_SQL),
     (requests.export_price_estimates_job, requests_sql.EXPORT_PRICE_ESTIMATES_SQL),
 ]
