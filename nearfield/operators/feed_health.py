@@ -85,3 +85,32 @@ def match_exports(exports: DataFrame, ref_prices: DataFrame) -> DataFrame:
                     F.coalesce(F.col("feed_copies"), F.lit(0)).alias("feed_copies"),
                     "feed_last_received_at", "feed_first_price", "feed_last_price", "feed_lowest_price",
                     (F.col("export_price") - F.col("feed_last_price")).alias("price_gap")))
+
+
+# Posted time as the feed writes it (field 4), such as 2026-01-10T02:09:35-0500.
+POSTED_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
+POSTED_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}"
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def posted_time(field: Column) -> Column:
+    """Timestamp of a posted-time field of exactly the feed's shape, else null."""
+    shaped = (F.length(field) == 24) & field.rlike(POSTED_SHAPE)
+    return F.when(shaped, F.try_to_timestamp(field, F.lit(POSTED_FORMAT)))
+
+
+def arrival_lag_daily(split: DataFrame) -> DataFrame:
+    """How late lines arrive after they were posted, per feed and UTC arrival day.
+
+    ``split`` is the delimited scan with ``feed``, ``received_at``,
+    ``fields`` and ``n_fields``.  Lines long enough to hold a record whose
+    posted time parses count; ``late`` lines arrive more than a day after
+    posting.  Late lines shift every job that follows arrival order.
+    """
+    posted = posted_time(F.when(F.col("n_fields") >= 15, F.get(F.col("fields"), 4)))
+    lag = (F.unix_micros("received_at") - F.unix_micros("posted")) / F.lit(MICROS_PER_HOUR)
+    timed = split.select("feed", "received_at", posted.alias("posted")).filter(F.col("posted").isNotNull())
+    return (timed.groupBy("feed", utc_day(F.col("received_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg(lag).alias("mean_lag_hours"),
+                 F.max(lag).alias("max_lag_hours"), F.sum((lag > 24).cast("long")).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("lines")))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.operators.cleaning import price_in_range, triage_lines
-from nearfield.operators.feed_health import feed_quality_daily, listing_ref_prices, match_exports, repost_price_drops
+from nearfield.operators.feed_health import (arrival_lag_daily, feed_quality_daily, listing_ref_prices, match_exports,
+                                             repost_price_drops)
 from nearfield.plans.common import feed_lines, vocabulary
+from nearfield.sources.feed import scan_delimited
 from nearfield.sources.tables import read_table
 
 
@@ -39,3 +41,8 @@ def export_listing_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     price = F.col("price").cast("double")
     exports = exports.withColumn("export_price", F.when(price_in_range(price), price))
     return match_exports(exports, listing_ref_prices(_ref_lines(spark, data_dir)))
+
+
+def feed_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feed, day, lines, mean_lag_hours, max_lag_hours, late, late_share`` over the whole feed."""
+    return arrival_lag_daily(scan_delimited(feed_lines(spark, data_dir), keep=("line_id", "feed", "received_at")))

@@ -44,3 +44,20 @@ SELECT e.export_id, e.dealer_code, e.listing_ref, e.export_price,
        e.export_price - p.last_price AS price_gap
 FROM ex e LEFT JOIN per_ref p ON e.listing_ref = p.listing_ref
 """
+
+# Hours from posted time (field 4, strict shape) to arrival, per feed and UTC day.
+FEED_ARRIVAL_LAG_SQL = FEED_TRIAGE_CTE + """
+, timed AS (
+  SELECT feed, received_at, try_strptime(fields[5], '%Y-%m-%dT%H:%M:%S%z') AS posted
+  FROM split
+  WHERE len(fields) >= 15 AND length(fields[5]) = 24
+    AND regexp_full_match(fields[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}')),
+lagged AS (
+  SELECT feed, CAST(received_at AS DATE) AS day,
+         (epoch_us(received_at) - epoch_us(posted)) / 3600000000.0 AS lag
+  FROM timed WHERE posted IS NOT NULL)
+SELECT feed, day, count(*) AS lines, avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours,
+       sum(CASE WHEN lag > 24 THEN 1 ELSE 0 END) AS late,
+       sum(CASE WHEN lag > 24 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM lagged GROUP BY feed, day
+"""

@@ -19,6 +19,7 @@ CLEANING = [
     (feed_health.feed_quality_daily_job, feed_health_sql.FEED_QUALITY_DAILY_SQL),
     (feed_health.repost_price_drops_job, feed_health_sql.REPOST_PRICE_DROPS_SQL),
     (feed_health.export_listing_matches_job, feed_health_sql.EXPORT_LISTING_MATCHES_SQL),
+    (feed_health.feed_arrival_lag_job, feed_health_sql.FEED_ARRIVAL_LAG_SQL),
     (requests.filter_outliers_job, requests_sql.FILTER_OUTLIERS_SQL),
     (requests.export_ingest_job, requests_sql.EXPORT_INGEST_SQL),
     (requests.combined_listings_job, requests_sql.COMBINED_LISTINGS_SQL),
