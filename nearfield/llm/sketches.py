@@ -12,6 +12,7 @@ that follow, and results stay the same.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,10 @@ KEYS_AT_ONCE = 1 << 21
 ROWS = 2  # cells that each key has in a slice
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
-KEYS_SCHEMA = "slice int, once binary, again binary"
+KEYS_SCHEMA = "slice int, once binary, again binary, heavy binary"
+# A key with more than this share of all keys is heavy.
+HEAVY_SHARE = 1 / 1024
+HEAVY = np.dtype([("key", np.uint64), ("count", np.int64)])
 
 
 def sketch_bits(docs: DataFrame, bytes_per_key: int, bits_per_key: int = 16) -> int:
@@ -43,15 +47,23 @@ def cells(keys: np.ndarray, slice_size: int, row: int) -> np.ndarray:
 
 
 def key_rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keys of a task as one row per slice: those it met once and those it met again."""
+    """Keys of a task as one row per slice: those met once, those met again, and counts of those that may be heavy.
+
+    A key that is heavy over all tasks has half that share in tasks that count it.
+    """
     distinct, counts = np.unique(keys, return_counts=True)
     edges = np.searchsorted(distinct, np.arange(1 << SLICE_BITS, dtype=np.uint64) << np.uint64(64 - SLICE_BITS))
-    once, again = [], []
+    least = max(2, HEAVY_SHARE * len(keys) / 2)
+    once, again, heavy = [], [], []
     for part, n in zip(np.split(distinct, edges[1:]), np.split(counts, edges[1:])):
         once.append(part[n == 1].tobytes())
         again.append(part[n > 1].tobytes())
-    yield pa.record_batch([pa.array(range(1 << SLICE_BITS), pa.int32()), pa.array(once, pa.binary()),
-                           pa.array(again, pa.binary())], names=["slice", "once", "again"])
+        top = np.zeros(int((n >= least).sum()), HEAVY)
+        top["key"], top["count"] = part[n >= least], n[n >= least]
+        heavy.append(top.tobytes())
+    yield pa.record_batch([pa.array(range(1 << SLICE_BITS), pa.int32()),
+                           *[pa.array(x, pa.binary()) for x in (once, again, heavy)]],
+                          names=["slice", "once", "again", "heavy"])
 
 
 def gather_keys(chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +121,12 @@ class CountMin:
 
 
 class Repeated:
-    """The merged sketch in a task: which keys may occur twice or more."""
+    """The merged sketch in a task: which keys may occur twice or more, and which are heavy."""
 
-    def __init__(self, bits: np.ndarray, size: int, split_rows: bool):
+    def __init__(self, bits: np.ndarray, size: int, split_rows: bool, heavy: np.ndarray):
         self.bits, self.size, self.step = bits, size, size if split_rows else 0
         self.whole = size * (ROWS if split_rows else 1)
-
-    def __contains__(self, keys: np.ndarray) -> bool:
-        return bool(self.test(keys).any())
+        self.heavy = heavy
 
     def test(self, keys: np.ndarray) -> np.ndarray:
         first = (keys >> np.uint64(64 - SLICE_BITS)).astype(np.int64) * self.whole
@@ -135,24 +145,34 @@ def repeated_keys(keys: DataFrame, kind: type[TwoBlooms] | type[CountMin], bits:
     """
     split_rows = kind is CountMin
     size = (bits >> SLICE_BITS) // (ROWS if split_rows else 1)
-    merged = keys.repartition("slice").mapInArrow(_merger(kind, size), "slice int, bits binary").collect()
+    merged = keys.repartition("slice").mapInArrow(_merger(kind, size), "slice int, bits binary, total long, heavy binary").collect()
     width = (bits >> SLICE_BITS) // 8
     out = np.zeros(width << SLICE_BITS, np.uint8)
     for row in merged:
         out[row.slice * width:(row.slice + 1) * width] = np.frombuffer(row.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(Repeated(out, size, split_rows))
+    top = np.concatenate([np.zeros(0, HEAVY), *[np.frombuffer(row.heavy, HEAVY) for row in merged]])
+    heavy = top["key"][top["count"] >= HEAVY_SHARE * sum(row.total for row in merged) / 2]
+    return keys.sparkSession.sparkContext.broadcast(Repeated(out, size, split_rows, np.sort(heavy)))
 
 
 def _merger(kind: type, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, TwoBlooms | CountMin] = {}
+        totals: Counter[int] = Counter()
+        heavy: dict[int, Counter[int]] = {}
         for batch in batches:
-            for k, once, again in zip(*[c.to_pylist() for c in batch.columns]):
+            for k, once, again, top in zip(*[c.to_pylist() for c in batch.columns]):
                 if k not in slices:
-                    slices[k] = kind(size)
+                    slices[k], heavy[k] = kind(size), Counter()
                 slices[k].add(np.frombuffer(once, np.uint64), np.frombuffer(again, np.uint64))
+                top = np.frombuffer(top, HEAVY)
+                heavy[k].update(dict(zip(top["key"].tolist(), top["count"].tolist())))
+                totals[k] += len(once) // 8 + len(again) // 4
         for k, sketch in slices.items():
-            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([sketch.repeated().tobytes()], pa.binary())],
-                                  names=["slice", "bits"])
+            # No more than this many can have the share.
+            top = np.array(heavy[k].most_common(int(2 / HEAVY_SHARE)), HEAVY)
+            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([sketch.repeated().tobytes()], pa.binary()),
+                                   pa.array([totals[k]]), pa.array([top.tobytes()], pa.binary())],
+                                  names=["slice", "bits", "total", "heavy"])
 
     return merge
