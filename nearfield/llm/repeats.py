@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.llm.sketches import KEYS_SCHEMA, CountMin, Repeated, TwoBlooms, gather_keys, repeated_keys, sketch_bits
+from nearfield.llm.sketches import KEYS_SCHEMA, CountMin, TwoBlooms, gather_keys, repeated_keys, sketch_bits
 from nearfield.llm.texts import mix, order_id, text_runs, whole_text
 
 PLACE_BITS = 22
@@ -36,7 +36,7 @@ class Sequence:
 
     offsets: np.ndarray
     grams: np.ndarray
-    windows: np.ndarray
+    windows: np.ndarray | None = None
 
 
 @dataclass
@@ -82,18 +82,22 @@ def texts_by_row(docs: DataFrame) -> DataFrame:
                        whole_text().alias("text"))
 
 
-def suspected(runs: Runs, windows: np.ndarray, repeated: Repeated) -> Runs:
-    """Runs whose anchor may repeat; those of a heavy anchor are cut into single windows."""
-    runs = runs[repeated.test(runs.key)]
-    heavy = np.isin(runs.key, repeated.heavy)
-    if not heavy.any():
+def single_windows(runs: Runs, windows: np.ndarray, heavy: np.ndarray) -> Runs:
+    """Runs with those of a heavy anchor cut into windows, each with its own hash as the key."""
+    hot = np.isin(runs.key, heavy)
+    if not hot.any():
         return runs
-    cut, runs = runs[heavy], runs[~heavy]
-    one = np.repeat(cut.first - np.cumsum(cut.count) + cut.count, cut.count) + np.arange(cut.count.sum())
+    cut, runs = runs[hot], runs[~hot]
+    one = each(cut.first, cut.count)
     return Runs(np.append(runs.first, one), np.append(runs.count, np.ones(len(one), np.int64)),
                 np.append(runs.key, mix(windows[one])))
 
 
+def each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``first``, ``first + 1`` and so on, ``count`` numbers for each."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def shard_count(texts: DataFrame) -> int:
     """Shards for texts of this many bytes: a power of two."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

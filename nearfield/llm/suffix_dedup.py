@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.llm.repeats import (SPANS_SCHEMA, Sequence, anchor_runs, covered, repeated_anchors, shard_count,
-                                   span_batch, suspected, texts_by_row, with_spans)
+from nearfield.llm.repeats import (SPANS_SCHEMA, Sequence, anchor_runs, covered, each, repeated_anchors, shard_count,
+                                   span_batch, texts_by_row, with_spans)
 from nearfield.llm.sketches import TwoBlooms
 from nearfield.llm.suffix_arrays import common_prefixes, suffix_array
-from nearfield.llm.texts import Spans, text_runs, with_result_columns
+from nearfield.llm.texts import Spans, mix, text_runs, with_result_columns
 from nearfield.sources.tables import read_table
 
 STRING_BYTES = 100
@@ -51,6 +51,18 @@ def earliest_pieces(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[~same], order[same & ~twin]
 
 
+def single_strings(own: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, list[bytes]]:
+    """Pieces cut into strings of ``length``, each with its own hash as the key."""
+    whole = b"".join(pieces)
+    at = each(np.cumsum(own["count"] - 1 + length) - own["count"] + 1 - length, own["count"])
+    cut = np.repeat(own, own["count"])
+    cut["start"] = each(own["start"], own["count"])
+    cut["count"] = 1
+    cut["hash"] = Spans(np.frombuffer(whole, np.uint8)).hashes(at, at + length)
+    cut["key"] = mix(cut["hash"])
+    return cut, [whole[i:i + length] for i in at.tolist()]
+
+
 def late_starts(texts: list[np.ndarray], length: int) -> list[np.ndarray]:
     """For each text, the starts of strings of ``length`` that also start earlier, here or in a text before."""
     sizes = np.array([len(t) for t in texts])
@@ -82,7 +94,7 @@ def dedup_strings(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_
     texts = texts_by_row(docs)
 
     def read(data: np.ndarray, offsets: np.ndarray) -> Sequence:
-        return Sequence(offsets, Spans(data).rolling(gram), np.zeros(0, np.uint64))
+        return Sequence(offsets, Spans(data).rolling(gram))
 
     repeated = repeated_anchors(texts, read, length, gram, TwoBlooms, BYTES_PER_ANCHOR)
     shards = np.uint64(65 - shard_count(texts).bit_length())
@@ -93,8 +105,8 @@ def dedup_strings(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_
             doc, rid = (batch.column(i).to_numpy() for i in (0, 1))
             for at, data, offsets in text_runs(batch):
                 spans = Spans(data)
-                units = Sequence(offsets, spans.rolling(gram), spans.rolling(length))
-                runs = suspected(anchor_runs(units, length, gram), units.windows, repeated.value)
+                runs = anchor_runs(Sequence(offsets, spans.rolling(gram)), length, gram)
+                runs = runs[repeated.value.test(runs.key)]
                 if not len(runs.first):
                     continue
                 row = np.searchsorted(offsets, runs.first, side="right") - 1
@@ -115,6 +127,12 @@ def dedup_strings(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_
     def deal(own: np.ndarray, pieces: list[bytes]) -> pa.RecordBatch:
         """One row a shard: its pieces with their bytes, and pieces that are known to be covered."""
         first, late = earliest_pieces(own)
+        heavy = np.isin(own["key"][first], repeated.value.heavy)
+        if heavy.any():
+            cut, strings = single_strings(own[first[heavy]], [pieces[i] for i in first[heavy].tolist()], length)
+            one, again = (x + len(own) for x in earliest_pieces(cut))
+            own, pieces = np.concatenate([own, cut]), pieces + strings
+            first, late = np.concatenate([first[~heavy], one]), np.concatenate([late, again])
         rows: dict[int, list[bytes]] = {}
         for k, part in enumerate((first, late)):
             shard = own["key"][part] >> shards

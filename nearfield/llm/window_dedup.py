@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.llm.repeats import (SPANS_SCHEMA, Sequence, anchor_runs, covered, repeated_anchors, shard_count,
-                                   span_batch, suspected, texts_by_row, with_spans)
+from nearfield.llm.repeats import (SPANS_SCHEMA, Sequence, anchor_runs, covered, each, repeated_anchors, shard_count,
+                                   single_windows, span_batch, texts_by_row, with_spans)
 from nearfield.llm.sketches import CountMin
 from nearfield.llm.texts import SECOND_BASE, Spans, find_words, text_runs, whole_text, with_result_columns
 from nearfield.sources.tables import read_table
@@ -76,11 +76,11 @@ def dedup_windows(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_
                 words = find_words(data, offsets)
                 spans = Spans(words.hash)
                 units = Sequence(words.offsets(len(offsets) - 1), spans.rolling(gram), spans.rolling(window))
-                runs = suspected(anchor_runs(units, window, gram), units.windows, repeated.value)
+                runs = anchor_runs(units, window, gram)
+                runs = single_windows(runs[repeated.value.test(runs.key)], units.windows, repeated.value.heavy)
                 if not len(runs.first):
                     continue
-                one = (np.repeat(runs.first - np.cumsum(runs.count) + runs.count, runs.count)
-                       + np.arange(runs.count.sum()))
+                one = each(runs.first, runs.count)
                 row = words.row[one]
                 own = np.zeros(len(one), WINDOW)
                 own["doc"], own["rid"], own["start"] = doc[at + row], rid[at + row], one - units.offsets[row]
