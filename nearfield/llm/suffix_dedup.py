@@ -34,7 +34,9 @@ from nearfield.sources.tables import read_table
 STRING_BYTES = 100
 GRAM_BYTES = 32
 BYTES_PER_ANCHOR = 32
-PIECES_AT_ONCE = 1 << 17
+PIECES_AT_ONCE = 1 << 16
+# Text that one suffix array covers, unless a single anchor has more.
+ARRAY_BYTES = 1 << 20
 PIECE = np.dtype([("doc", np.int64), ("rid", np.int64), ("start", np.int64), ("count", np.int64),
                   ("hash", np.uint64), ("key", np.uint64)])
 BREAK = 0
@@ -51,6 +53,18 @@ def earliest_pieces(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[~same], order[same & ~twin]
 
 
+def by_anchor(own: np.ndarray, first: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Parts of the pieces ``first``, each in order of place; pieces with one anchor stay together."""
+    first = first[np.lexsort([own["start"][first], own["rid"][first], own["doc"][first], own["key"][first]])]
+    key = own["key"][first]
+    part = np.cumsum(own["count"][first] - 1 + length) // ARRAY_BYTES
+    anchor = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    part = np.repeat(part[anchor], np.diff(np.append(anchor, len(first))))
+    for own_part in np.split(first, np.flatnonzero(np.diff(part)) + 1):
+        if len(own_part):
+            yield own_part[np.lexsort([own["start"][own_part], own["rid"][own_part], own["doc"][own_part]])]
+
+
 def single_strings(own: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, list[bytes]]:
     """Pieces cut into strings of ``length``, each with its own hash as the key."""
     whole = b"".join(pieces)
@@ -153,15 +167,14 @@ def dedup_strings(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_
         data = np.frombuffer(b"".join(shard.column("bytes").to_pylist()), np.uint8)
         ends = np.cumsum(own["count"] - 1 + length)
         first, more = earliest_pieces(own)
-        first = first[np.lexsort([own["start"][first], own["rid"][first], own["doc"][first]])]
-        found = late_starts([data[e - c + 1 - length:e] for e, c in zip(ends[first], own["count"][first])], length)
         late = np.concatenate([late, own[more]])
-        sizes = [len(f) for f in found]
-        single = own[np.repeat(first, sizes)]
-        rows = np.concatenate([
-            np.stack([late[c] for c in ("doc", "rid", "start", "count")], axis=1),
-            np.stack([single["doc"], single["rid"], single["start"] + np.concatenate(found), np.ones(len(single), np.int64)],
-                     axis=1)])
+        rows = [np.stack([late[c] for c in ("doc", "rid", "start", "count")], axis=1)]
+        for part in by_anchor(own, first, length):
+            found = late_starts([data[e - c + 1 - length:e] for e, c in zip(ends[part], own["count"][part])], length)
+            single = own[np.repeat(part, [len(f) for f in found])]
+            rows.append(np.stack([single["doc"], single["rid"], single["start"] + np.concatenate(found),
+                                  np.ones(len(single), np.int64)], axis=1))
+        rows = np.concatenate(rows)
         rows = rows[np.lexsort([rows[:, 2], rows[:, 1], rows[:, 0]])]
         return pa.Table.from_batches([span_batch(*rows.T)])
 
