@@ -9,7 +9,8 @@ spanning forest of its pairs, so a dense group never becomes all of its pairs.
 
 Nulls and odd rows: a null text has no words.  A text without words has the
 fingerprint zero, and is linked like any other.  Rows with the same ``doc_id``
-are each judged by their own text.  A null ``doc_id`` counts as the smallest.
+are each judged by their own text, and stay or go together.  A null ``doc_id``
+counts as the smallest.
 """
 
 from __future__ import annotations
@@ -190,6 +191,13 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             .select("doc_id", "fingerprint", F.nullif("component_id", F.lit(LOWEST_ID)).alias("component_id")))
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS_APART) -> DataFrame:
+    """``docs`` with only the document of the smallest ``doc_id`` of each group of near copies."""
+    found = simhash_components(docs, shingle_words, max_bits)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(order_id().alias("__doc")).distinct()
+    return docs.withColumn("__doc", order_id()).join(kept.hint("shuffle_hash"), "__doc", "left_semi").drop("__doc")
+
+
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     found = simhash_components(read_table(spark, data_dir, "documents"))
