@@ -124,12 +124,21 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
     return best[1]
 
 
-def natural_targets(cells: pd.DataFrame) -> dict[str, pd.Series]:
-    """Shares between the natural ones and equal ones."""
-    out = {}
-    for m in MARGINS:
-        share = cells.groupby(m)["tokens"].sum().astype(float) ** FLATTEN
-        out[m] = share / max(1e-12, share.sum())
+def fill_targets(cells: pd.DataFrame, given: dict[str, dict]) -> dict[str, pd.Series]:
+    """Target shares of all margins; those not given lie between the natural shares and equal ones.
+
+    Topics follow words, and so languages: their shares are flattened within
+    each language, which keeps them in step with the languages' own targets.
+    """
+    out = {m: pd.Series(t, dtype=float) / sum(t.values()) for m, t in given.items()}
+    for m in ("source", "lang"):
+        if m not in out:
+            share = cells.groupby(m)["tokens"].sum().astype(float) ** FLATTEN
+            out[m] = share / max(1e-12, share.sum())
+    if "topic" not in out:
+        share = cells.groupby(["lang", "topic"])["tokens"].sum().astype(float) ** FLATTEN
+        share = share / share.groupby("lang").transform("sum").clip(lower=1e-12)
+        out["topic"] = (share * out["lang"].reindex(share.index.get_level_values("lang")).fillna(0).to_numpy()).groupby("topic").sum()
     return out
 
 
@@ -169,8 +178,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict] | None = None, topics:
     keys = [named(m, names[m]).alias(m) for m in ("source", "lang")]
     cells = counts.groupBy(*keys, "topic").agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(MARGINS)
     counts.unpersist()
-    goals = natural_targets(cells) | {m: pd.Series(t, dtype=float) / sum(t.values()) for m, t in (targets or {}).items()}
-    cells["probability"] = np.minimum(1, rake(cells, goals) / np.maximum(1, cells["tokens"].to_numpy(float)))
+    cells["probability"] = np.minimum(1, rake(cells, fill_targets(cells, targets or {})) / np.maximum(1, cells["tokens"].to_numpy(float)))
     # One row for each combination of the named sources, languages and topics.
     chances = spark.createDataFrame(cells[[*MARGINS, "probability"]].values.tolist(),
                                     "__source string, __lang string, __topic long, probability double")
