@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 QUOTED_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 
 # The quoted-field body and the text after its closing quote.
-_QUOTED_BODY = r'^"((?:[^"]++|"")*+)"?+(.*)$'
+_QUOTED_BODY = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -45,7 +45,7 @@ def split_plain(line: Column) -> Column:
 
 
 # A finite decimal number: optional sign, digits, optional fractional part.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_finite_double(text: Column) -> Column:

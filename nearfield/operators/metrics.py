@@ -70,7 +70,7 @@ def class_f1(tallies: DataFrame, label: str = "band") -> DataFrame:
                           _f1(F.coalesce(p, F.lit(0.0)), F.coalesce(r, F.lit(0.0))).alias("f1"))
 
 
-def classification_scores(predictions: DataFrame) -> DataFrame:
+def classification_scores(predictions: DataFrame, by_position: bool = False) -> DataFrame:
     """One row of pooled precision, macro recall, F1 and their legacy forms.
 
     ``precision`` is correct over all rows and ``recall`` the mean of the
@@ -79,7 +79,8 @@ def classification_scores(predictions: DataFrame) -> DataFrame:
     rows by the rows predicted into the classes valued ``0 .. m-1``, ``m``
     being the number of classes with a correct row (null when nothing is
     correct); ``recall_legacy`` is the share of actual classes predicted at
-    least as often as they occur.
+    least as often as they occur.  ``by_position`` takes the first ``m``
+    classes in order of their labels instead, for labels that needn't start at 0.
     """
     t = class_tallies(predictions, "cls")
     w = t.agg(
@@ -92,9 +93,10 @@ def classification_scores(predictions: DataFrame) -> DataFrame:
                      (F.col("predicted_rows") >= F.col("actual_rows")).cast("double"))).alias("recall_legacy"),
     )
     precision = F.when(F.col("n") > 0, F.col("correct") / F.col("n"))
-    # Predictions into the classes valued 0 .. m-1; at most one entry per class.
-    first_m = F.aggregate(F.filter("by_cls", lambda s: (s["cls"] >= 0) & (s["cls"] < F.col("m"))),
-                          F.lit(0).cast("long"), lambda acc, s: acc + s["predicted_rows"])
+    # Predictions into the first m classes; at most one entry per class.
+    first = (F.slice(F.array_sort("by_cls"), F.lit(1), F.col("m").cast("int")) if by_position
+             else F.filter("by_cls", lambda s: (s["cls"] >= 0) & (s["cls"] < F.col("m"))))
+    first_m = F.aggregate(first, F.lit(0).cast("long"), lambda acc, s: acc + s["predicted_rows"])
     precision_legacy = F.when((F.col("m") > 0) & (first_m > 0), F.col("correct") / first_m)
     recall = F.col("recall")
     recall_legacy = F.col("recall_legacy")

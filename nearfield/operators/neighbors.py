@@ -59,6 +59,10 @@ MAX_DISCRETE_COMBINATIONS = 100_000
 # Bins per measured feature over its central 90% range.
 DEFAULT_BINS = 32
 _SLACK = 1e-9
+# Spark limits ranked rows before the shuffle up to this rank by default.
+WINDOW_LIMIT = 1000
+# Parts that a key's rows are ranked in beyond that.
+KEY_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -129,9 +133,22 @@ def pair_distance(queries: DataFrame, candidates: DataFrame, space: FeatureSpace
     return pairs.select("query_id", "neighbor_id", F.sqrt("d2").alias("distance"))
 
 
+def _first_rows(rows: DataFrame, keys: list[str], order: list[str], k: int, rank: str = "rn") -> DataFrame:
+    """The first ``k`` rows of each key, with their ``rank``.
+
+    Up to ``WINDOW_LIMIT`` Spark itself keeps only ``k`` rows of a key in each
+    task before the shuffle.  Beyond it, rows are first ranked within salted
+    parts of their key, so that no task sorts all rows of a hot key.
+    """
+    if k > WINDOW_LIMIT:
+        salted = Window.partitionBy(*keys, "salt").orderBy(*order)
+        rows = (rows.withColumn("salt", F.pmod(F.xxhash64("neighbor_id"), F.lit(KEY_PARTS)))
+                .withColumn(rank, F.row_number().over(salted)).filter(F.col(rank) <= k).drop("salt", rank))
+    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col(rank) <= k)
+
+
 def _top_k(pairs: DataFrame, k: int, payload: tuple[str, ...]) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("d2").asc(), F.col("neighbor_id").asc())
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = _first_rows(pairs, ["query_id"], ["d2", "neighbor_id"], k, "rank")
     return ranked.select("query_id", "neighbor_id", F.col("rank").cast("int").alias("rank"),
                          "d2", F.sqrt("d2").alias("distance"), *payload)
 
@@ -272,16 +289,14 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     grid, n_cands = _grid_layout(cands.select(*[F.col(f"c_{f}").alias(f) for f in measured]),
                                  measured, space.bins, space)
     if n_cands < k + extra or not cell_cols:
-        return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
+        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     # Copies of one feature vector beyond its k lowest ids can never be
     # among a query's k nearest (ties go to smaller ids), so they are
     # dropped: a value repeated by a third of all rows then costs k rows,
     # not a third of the table, in every later join.  Candidates are not
     # pre-partitioned by cell, so adaptive execution can still split a hot
     # cell across tasks in the pair join.
-    same_value = Window.partitionBy(*[f"c_{f}" for f in feats]).orderBy("neighbor_id")
-    cands = materialize(cands.withColumn("rn", F.row_number().over(same_value))
-                        .filter(F.col("rn") <= k + extra).drop("rn")
+    cands = materialize(_first_rows(cands, [f"c_{f}" for f in feats], ["neighbor_id"], k + extra).drop("rn")
                         .select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured]))
     q = materialize(queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats])
                     .select("*", *[grid.bin_of(f, F.col(f"q_{f}")).alias(f"b_{f}") for f in measured],
@@ -308,10 +323,8 @@ def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     # discrete combinations; queries no box can bound use the k lowest ids
     # overall.  Each cell contributes at most k rows, so this step stays
     # linear in the queries.
-    fine_w = Window.partitionBy(*cell_cols).orderBy("neighbor_id")
-    fine_reps = materialize(
-        cands.select("neighbor_id", *cell_cols, *[f"c_{f}" for f in measured])
-        .withColumn("rn", F.row_number().over(fine_w)).filter(F.col("rn") <= k + extra).drop("rn"))
+    fine_reps = materialize(_first_rows(cands.select("neighbor_id", *cell_cols, *[f"c_{f}" for f in measured]),
+                                        cell_cols, ["neighbor_id"], k + extra).drop("rn"))
     parts: list[DataFrame] = []
     base = q.select("query_id", *disc_cols, *bin_cols, *qfeats)
 

@@ -131,4 +131,4 @@ def knn_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_class_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled precision, macro recall, F1 and legacy forms of the vector classifier."""
-    return metrics.classification_scores(materialize(knn_classify_job(spark, data_dir)))
+    return metrics.classification_scores(materialize(knn_classify_job(spark, data_dir)), by_position=True)

@@ -19,7 +19,7 @@ from nearfield.operators.features import FEATURES, band_expr, scaled_feature_col
 from nearfield.operators.neighbors import knn_join
 from nearfield.functions.text import parse_finite_double
 from nearfield.plans.common import (CLASSIFICATION_K, LISTING_SPACE, REGRESSION_K, PreparedListings,
-                                    prepare_listings)
+                                    prepare_listings, vocabulary)
 from nearfield.session import materialize, output_dir
 from nearfield.sources.feed import scan_delimited
 from nearfield.sources.tables import LISTING_EXPORTS, PRICE_REQUESTS, read_table
@@ -100,8 +100,7 @@ def request_price_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def align_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests' stated asking prices beside their estimates."""
-    prepared = prepare_listings(spark, data_dir)
-    typed = typed_requests(read_table(spark, data_dir, PRICE_REQUESTS), prepared.vocab)
+    typed = typed_requests(read_table(spark, data_dir, PRICE_REQUESTS), vocabulary(spark, data_dir))
     asks = typed.filter(price_in_range(F.col("price"))).select("request_id", F.col("price").alias("actual"))
     est = estimate_requests(spark, data_dir)
     return asks.join(est, "request_id").select("request_id", "actual", "predicted")

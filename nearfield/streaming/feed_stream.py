@@ -20,7 +20,7 @@ from nearfield.operators.features import Bounds, bounds_frame, minmax_scale
 from nearfield.operators.neighbors import knn_join
 from nearfield.plans.common import LISTING_SPACE, REGRESSION_K
 from nearfield.session import materialize
-from nearfield.streaming.common import batch_path, read_batches
+from nearfield.streaming.common import batch_path, read_batches, written_table
 
 ESTIMATE_SCHEMA = ("id bigint, feed string, received_at timestamp, actual double, predicted double, "
                    "earlier_listings bigint")
@@ -41,12 +41,9 @@ def start_feed_estimates(spark: SparkSession, source: str, vocab: Vocabulary, ou
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(clean_listings(batch, vocab, keep=("feed", "received_at")))
-        try:
-            earlier = spark.read.parquet(store_root).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        except Exception:
-            earlier = None
+        earlier = written_table(spark, store_root)
         if earlier is not None:
-            earlier = materialize(earlier)
+            earlier = materialize(earlier.filter(F.col("batch_id") < batch_id).drop("batch_id"))
             bounds = Bounds(**bounds_frame(earlier).first().asDict())
         if earlier is not None and bounds.rows > 0:
             keep = ("id", "price")

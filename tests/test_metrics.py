@@ -2,7 +2,7 @@
 
 import pytest
 
-from nearfield.operators import metrics, predict
+from nearfield.operators import metrics, predict, stats
 
 
 def test_vote_ties_to_smaller_label(spark):
@@ -55,3 +55,17 @@ def test_class_tallies_and_f1(spark):
     assert got == {0: (3, 1, 1), 1: (1, 1, 0), 2: (2, 4, 2)}
     f1 = {r["band"]: r["f1"] for r in metrics.class_f1(t).collect()}
     assert f1[1] == 0.0 and f1[2] == pytest.approx(2 * 0.5 * 1.0 / 1.5)
+
+
+def test_legacy_precision_by_position(spark):
+    labels = lambda xs: [10 * x + 5 for x in xs]
+    rows = _cls(spark, labels([0, 0, 0, 1, 2, 2]), labels([0, 1, 2, 2, 2, 2]))
+    assert metrics.classification_scores(rows, by_position=True).first()["precision_legacy"] == pytest.approx(1.5)
+
+
+def test_pearson_with_given_means(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 1.0), (3.0, 6.0), (None, 9.0)], "x double, y double")
+    own = stats.pearson_corr(df.dropna(), "x", "y").first()["correlation"]
+    assert stats.pearson_corr(df, "x", "y", (2.0, 3.0)).first()["correlation"] == pytest.approx(own)
+    # Around zero it is the cosine of the two columns.
+    assert stats.pearson_corr(df, "x", "y", (0, 0)).first()["correlation"] == pytest.approx(22 / (14 * 41) ** 0.5)

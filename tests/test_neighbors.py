@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearfield.operators import predict
+from nearfield.operators import neighbors, predict
 from nearfield.operators.neighbors import FeatureSpace, knn_approx, knn_blocks, knn_join
 
 SPACE2 = FeatureSpace(("x", "y"))
@@ -245,3 +245,25 @@ def test_grid_keys_on_fewer_features_past_the_combination_limit(spark, monkeypat
     for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
         by_query.setdefault(r["query_id"], []).append(r["neighbor_id"])
     assert by_query == _brute(queries, cands, 10)
+
+
+def test_hot_value_beyond_the_window_limit(spark):
+    """A third of the rows share one value, and k is past what Spark limits before a shuffle."""
+    rng = np.random.default_rng(13)
+    cands = _listing_like(rng, 3600)
+    cands[:1200, 1:] = cands[0, 1:]
+    queries = _listing_like(rng, 6, start_id=10_000, hot=False)
+    queries[0, 1:] = cands[0, 1:]
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 1001, strategy="grid")
+    by_q = {}
+    for r in got.orderBy("query_id", "rank").collect():
+        by_q.setdefault(r["query_id"], []).append(r["neighbor_id"])
+    assert by_q == _brute(queries, cands, 1001)
+
+
+def test_many_queries_against_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_QUERIES", 10)
+    rng = np.random.default_rng(17)
+    queries, cands = _listing_like(rng, 50, start_id=100), _listing_like(rng, 5, hot=False)
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 9, strategy="grid")
+    assert got.count() == 250

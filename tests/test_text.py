@@ -20,6 +20,8 @@ CASES = {
     '"abc,': ["abc,"],
     " spaced , kept ": [" spaced ", " kept "],
     "naïve,東京,🚗": ["naïve", "東京", "🚗"],
+    'a,"x"tail\nmore,c': ["a", "xtail\nmore", "c"],
+    'a,"b"\r': ["a", "b\r"],
 }
 
 
@@ -47,8 +49,8 @@ def test_split_plain_keeps_quotes(spark):
 
 def test_parse_finite_double(spark):
     texts = ["12500", "12500.00", " 12500 ", "-3", "+4.5", "2012.0", "", "NaN", "Infinity", "call",
-             "1e5", "12.", ".5", "1_000", "0x10", "1" * 400, "price"]
-    want = [12500.0, 12500.0, 12500.0, -3.0, 4.5, 2012.0] + [None] * 11
+             "1e5", "12.", ".5", "1_000", "0x10", "1" * 400, "price", "12500\n"]
+    want = [12500.0, 12500.0, 12500.0, -3.0, 4.5, 2012.0] + [None] * 12
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r["v"] for r in df.orderBy("i").select(parse_finite_double(F.col("t")).alias("v")).collect()]
     assert got == want
