@@ -21,18 +21,14 @@ the same rows:
     partitions.  The default for spaces without discrete features (such as
     embedding vectors) and for signed weights.
 
-``grid``
-    For low-dimensional spaces where some features take few exact values
-    (vocabulary codes) and the rest are measured.  Candidates are placed in
-    grid cells (exact discrete values plus equal-width bins of the measured
-    features).  First each query gets an upper bound ``U`` on its k-th
-    distance from a bounded set of representatives (the ``k`` lowest ids of
-    the query's own cell, then of coarser cells).  Then only cells that can
-    hold a point within ``U`` are joined to the query by cell key, and the
-    window keeps the first ``k``.  The bound is exact, so no neighbour is
-    lost; work grows with the candidates near each query instead of with all
-    candidates.  All steps are equi-joins or joins against tables whose size
-    is bounded by the grid's parameters, never by the data.
+``cells``
+    For spaces with discrete features (vocabulary codes), such as listings.
+    The space is cut into cells of a small multiple of ``k`` candidates, laid
+    out on a bounded sample.  Each query first searches its own cell; its
+    k-th distance there bounds the search, and only cells whose box lies
+    within that bound are searched as well.  Queries and candidates meet by
+    cell in the executors, candidates of cells that no query visits are not
+    shuffled, and the work per query stays about level as the table grows.
 
 Distances sum squared differences in feature order, ``w * (d * d)`` when
 weighted, so every engine that follows that order gets identical doubles
@@ -42,7 +38,7 @@ and therefore identical tie order.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -50,15 +46,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearfield.operators.cells import box_gaps, nearest_rows, smallest, split_space
 from nearfield.session import materialize, small_enough
 
 # Largest query side that is broadcast by the brute-force strategy.
 MAX_BROADCAST_QUERIES = 200_000
-# Largest table of distinct discrete-feature combinations that is broadcast.
-MAX_DISCRETE_COMBINATIONS = 100_000
-# Bins per measured feature over its central 90% range.
-DEFAULT_BINS = 32
-_SLACK = 1e-9
+# A cell holds about this many times k candidates, and at least MIN_CELL_ROWS.
+CELL_NEIGHBORS = 4
+MIN_CELL_ROWS = 512
+# Cells that a space is cut into at most; in larger tables each cell is cut further by the task that searches it.
+MAX_CELLS = 4096
+# Sampled candidates per cell when the cells are laid out.
+SAMPLE_PER_CELL = 32
+# By how much approximate neighbours may be further than exact ones.
+APPROX_STRETCH = 0.5
+# Queries compared with all cells at once.
+VISIT_ROWS = 1024
+# Neighbour rows that a task returns for one part of a cell at most, and candidates that it holds.
+MAX_TASK_NEIGHBORS = 2_000_000
+MAX_TASK_CANDIDATES = 500_000
 # Spark limits ranked rows before the shuffle up to this rank by default.
 WINDOW_LIMIT = 1000
 # Parts that a key's rows are ranked in beyond that.
@@ -70,27 +76,24 @@ class FeatureSpace:
     """Feature columns of a metric space, in distance order.
 
     ``discrete`` names the features that take few exact values (vocabulary
-    codes); they become exact grid keys.  Other features are measured and
-    are binned.  ``weights`` (one per feature, default 1) multiply the
-    squared differences.
+    codes); a space that has some is searched by cells.  ``weights`` (one per
+    feature, default 1) multiply the squared differences.
     """
 
     features: tuple[str, ...]
     discrete: tuple[str, ...] = ()
     weights: tuple[float, ...] | None = None
-    bins: int = DEFAULT_BINS
 
     def weight(self, f: str) -> float:
         if self.weights is None:
             return 1.0
         return float(self.weights[self.features.index(f)])
 
-    @property
-    def measured(self) -> tuple[str, ...]:
-        return tuple(f for f in self.features if f not in self.discrete)
+    def weight_array(self) -> np.ndarray:
+        return np.array([self.weight(f) for f in self.features])
 
     def with_weights(self, weights) -> "FeatureSpace":
-        return FeatureSpace(self.features, self.discrete, tuple(float(w) for w in weights), self.bins)
+        return FeatureSpace(self.features, self.discrete, tuple(float(w) for w in weights))
 
     @property
     def signed(self) -> bool:
@@ -163,241 +166,119 @@ def knn_broadcast(queries: DataFrame, candidates: DataFrame, space: FeatureSpace
     return _top_k(pairs, k, payload)
 
 
-@dataclass
-class _Grid:
-    """Bin layout of the measured features."""
-
-    origin: dict[str, float] = field(default_factory=dict)
-    width: dict[str, float] = field(default_factory=dict)
-    lo_bin: dict[str, int] = field(default_factory=dict)
-    hi_bin: dict[str, int] = field(default_factory=dict)
-
-    def bin_of(self, f: str, x: Column) -> Column:
-        # Clamp far outliers so that the bin index always fits a long.
-        y = (x - F.lit(self.origin[f])) / F.lit(self.width[f])
-        return F.floor(F.least(F.greatest(y, F.lit(-1e15)), F.lit(1e15))).cast("long")
+def _bounded(n: int, most: int) -> int:
+    """How many parts hold ``n`` rows at about ``most`` each."""
+    return max(math.ceil(n / most), 1)
 
-    def bin_of_value(self, f: str, x: float) -> int:
-        y = (x - self.origin[f]) / self.width[f]
-        return int(math.floor(min(max(y, -1e15), 1e15)))
 
-    def edge(self, f: str, b: Column) -> Column:
-        return F.lit(self.origin[f]) + b.cast("double") * F.lit(self.width[f])
+def _meet(visits: DataFrame, cands: DataFrame, sizes: dict[int, int], space: FeatureSpace, k: int,
+          payload: tuple[str, ...], exclude_self: bool) -> DataFrame:
+    """Each visiting query's ``k`` nearest candidates of the cell, within its ``reach``.
 
-
-def _grid_layout(cands: DataFrame, measured: list[str], bins: int, space: FeatureSpace) -> tuple[_Grid, int]:
-    """Bins of one common width, in distance units, for all measured features.
-
-    The width is the widest central-90% range over ``bins``; using
-    percentiles keeps a few far outliers from squeezing ordinary values
-    into one bin, and a common width keeps cells about as wide as they are
-    long, so a box of cells around a query approximates a ball.  One
-    aggregate returns these few numbers and the candidate count.
+    A cell with many visits or candidates is searched in several parts, so
+    that no task holds more than a bounded number of either.
     """
-    grid = _Grid()
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for f in measured:
-        aggs += [F.min(f).alias(f"{f}_lo"), F.max(f).alias(f"{f}_hi"),
-                 F.percentile_approx(f, [0.05, 0.95], 1000).alias(f"{f}_q")]
-    row = cands.agg(*aggs).first()
-    if not measured or row["n"] == 0:
-        return grid, row["n"]
-    spans = {}
-    for f in measured:
-        lo, hi = row[f"{f}_lo"], row[f"{f}_hi"]
-        p05, p95 = row[f"{f}_q"]
-        span = p95 - p05 if p95 > p05 else hi - lo
-        spans[f] = span * math.sqrt(max(space.weight(f), 0.0))
-        grid.origin[f] = float(p05)
-    common = max(spans.values()) / bins
-    for f in measured:
-        lo, hi = row[f"{f}_lo"], row[f"{f}_hi"]
-        wf = space.weight(f)
-        width = common / math.sqrt(wf) if wf > 0 and common > 0 else 0.0
-        if width <= 0:
-            width = (hi - lo) / bins if hi > lo else 1.0
-        grid.width[f] = float(width)
-        # One bin of slack on both sides absorbs any rounding difference.
-        grid.lo_bin[f] = grid.bin_of_value(f, lo) - 1
-        grid.hi_bin[f] = grid.bin_of_value(f, hi) + 1
-    return grid, row["n"]
-
-
-def _kth_bound(pairs: DataFrame, k: int, space: FeatureSpace, exclude_self: bool) -> DataFrame:
-    """Per query, the k-th smallest ``d2`` over the given pairs, when there are k."""
-    pairs = pairs.withColumn("d2", squared_distance(space))
-    if exclude_self:
-        pairs = pairs.filter(F.col("neighbor_id") != F.col("query_id"))
-    agg = pairs.groupBy("query_id").agg(F.sort_array(F.collect_list("d2")).alias("ds"))
-    return agg.filter(F.size("ds") >= k).select("query_id", F.element_at("ds", k).alias("u2"))
-
+    spark = cands.sparkSession
+    visits = materialize(visits)
+    plan = [(r["cell"], _bounded(r["count"] * k, MAX_TASK_NEIGHBORS), _bounded(sizes[r["cell"]], MAX_TASK_CANDIDATES))
+            for r in visits.groupBy("cell").count().collect()]
+    parts = F.broadcast(spark.createDataFrame(plan, "cell long, q_parts long, c_parts long"))
+    keys = ["cell", "q_part", "c_part"]
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    left = (visits.join(parts, "cell").withColumn("q_part", F.pmod(F.xxhash64("query_id"), "q_parts"))
+            .withColumn("c_part", every("c_parts")).drop("q_parts", "c_parts"))
+    # Copies of one point beyond its lowest ids are nobody's neighbours; without
+    # them a point that a third of the rows share costs no more than any other.
+    feats = [f"c_{f}" for f in space.features]
+    right = (_first_rows(cands.join(parts, "cell"), ["cell", *feats], ["neighbor_id"], k + exclude_self).drop("rn")
+             .withColumn("c_part", F.pmod(F.xxhash64("neighbor_id"), "c_parts"))
+             .withColumn("q_part", every("q_parts")).drop("q_parts", "c_parts"))
+    weights = space.weight_array()
+    names = [f"q_{f}" for f in space.features]
+
+    def search(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if len(q) == 0 or len(c) == 0:
+            return pd.DataFrame({name: [] for name in schema.names})
+        q_row, c_row, d2 = nearest_rows(
+            q["query_id"].to_numpy(), q[names].to_numpy(np.float64), q["reach"].to_numpy(np.float64),
+            c["neighbor_id"].to_numpy(), c[feats].to_numpy(np.float64), k, weights, exclude_self)
+        out = c[["neighbor_id", *payload]].iloc[c_row].reset_index(drop=True)
+        return out.assign(query_id=q["query_id"].to_numpy()[q_row], d2=d2)[schema.names]
 
-def _gap(space: FeatureSpace, discrete: list[str]) -> Column:
-    """Weighted squared gap between a query's discrete values and a combination's."""
-    gap = None
-    for f in discrete:
-        d = F.col(f"q_{f}") - F.col(f"m_c_{f}")
-        t = d * d if space.weights is None else F.lit(space.weight(f)) * (d * d)
-        gap = t if gap is None else gap + t
-    return gap
+    schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
+                           T.StructField("d2", T.DoubleType()), *[cands.schema[c] for c in payload]])
+    return (left.repartition(tasks, *keys).groupBy(*keys)
+            .cogroup(right.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(search, schema))
 
 
-def _probe_tiers(space: FeatureSpace, combo_rows: list, discrete: list[str]) -> list[tuple[float, int]]:
-    """(largest discrete gap, bin radius) of the probe boxes, narrowest first.
+def knn_cells(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
+              query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
+              exclude_self: bool = False, stretch: float = 0.0) -> DataFrame:
+    """kNN over cells of the feature space (see module notes).
 
-    The first box stays in the query's own combination; later ones admit
-    combinations whose gap is up to 1, 4 and 16 times the smallest one-step
-    gap between discrete values, with wider bin radii.
+    Exact with ``stretch`` 0.  Otherwise cells further than the bound over
+    ``1 + stretch`` are left out, and a query's k-th distance is at most
+    ``1 + stretch`` times the exact one.  Every row needs a value in every
+    feature; ids are integers.
     """
-    steps = []
-    for i, f in enumerate(discrete):
-        vals = sorted({r[i] for r in combo_rows})
-        w = space.weight(f)
-        steps += [w * (b - a) ** 2 for a, b in zip(vals, vals[1:]) if w > 0 and b > a]
-    tiers = [(0.0, PROBE_RADII[0])]
-    if steps:
-        step = min(steps)
-        tiers += [(step * 4 ** i * (1 + _SLACK), PROBE_RADII[1] + i) for i in range(3)]
-    else:
-        tiers += [(0.0, PROBE_RADII[1])]
-    return tiers
-
-
-# Bin half-widths of the first probe box and of the first widened one.
-PROBE_RADII = (2, 3)
-# Largest table of occupied cells broadcast to the query side.
-MAX_BROADCAST_CELLS = 2_000_000
-
-
-def knn_grid(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
-             query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
-             exclude_self: bool = False) -> DataFrame:
-    """Exact kNN pruned by a grid over the feature space (see module notes)."""
     if space.signed:
-        raise ValueError("the grid strategy needs non-negative weights")
-    feats = list(space.features)
-    discrete = [f for f in feats if f in space.discrete]
-    measured = [f for f in feats if f not in space.discrete]
-    extra = 1 if exclude_self else 0
-    disc_cols = [f"c_{f}" for f in discrete]
-    bin_cols = [f"b_{f}" for f in measured]
-    cell_cols = disc_cols + bin_cols
-    qfeats = [f"q_{f}" for f in feats]
-
-    cands = candidates.select(F.col(candidate_id).alias("neighbor_id"), *payload,
-                              *[F.col(f).alias(f"c_{f}") for f in feats])
-    grid, n_cands = _grid_layout(cands.select(*[F.col(f"c_{f}").alias(f) for f in measured]),
-                                 measured, space.bins, space)
-    if n_cands < k + extra or not cell_cols:
-        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
-    # Copies of one feature vector beyond its k lowest ids can never be
-    # among a query's k nearest (ties go to smaller ids), so they are
-    # dropped: a value repeated by a third of all rows then costs k rows,
-    # not a third of the table, in every later join.  Candidates are not
-    # pre-partitioned by cell, so adaptive execution can still split a hot
-    # cell across tasks in the pair join.
-    cands = materialize(_first_rows(cands, [f"c_{f}" for f in feats], ["neighbor_id"], k + extra).drop("rn")
-                        .select("*", *[grid.bin_of(f, F.col(f"c_{f}")).alias(f"b_{f}") for f in measured]))
-    q = materialize(queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats])
-                    .select("*", *[grid.bin_of(f, F.col(f"q_{f}")).alias(f"b_{f}") for f in measured],
-                            *[F.col(f"q_{f}").alias(f"c_{f}") for f in discrete]))
-
-    combos = None
-    combo_rows: list = []
-    if discrete:
-        # Distinct discrete combinations: bounded by the vocabularies and
-        # checked before they are collected and broadcast.
-        combo_rows = cands.select(*disc_cols).distinct().limit(MAX_DISCRETE_COMBINATIONS + 1).collect()
-        if len(combo_rows) > MAX_DISCRETE_COMBINATIONS:
-            # Too many exact combinations to broadcast: key the grid on one
-            # discrete feature fewer; that feature is binned like a measured
-            # one, which keeps the search exact.
-            fewer = FeatureSpace(space.features, space.discrete[:-1], space.weights, space.bins)
-            return knn_grid(queries, candidates, fewer, k, query_id, candidate_id, payload, exclude_self)
-        schema = ", ".join(f"m_{c} double" for c in disc_cols)
-        combos = F.broadcast(q.sparkSession.createDataFrame([tuple(r) for r in combo_rows], schema))
-
-    # Upper bound of each query's k-th distance from representatives (the
-    # k lowest ids of each cell).  Probe boxes of cells around the query come
-    # first, widening in the measured features and then across nearby
-    # discrete combinations; queries no box can bound use the k lowest ids
-    # overall.  Each cell contributes at most k rows, so this step stays
-    # linear in the queries.
-    fine_reps = materialize(_first_rows(cands.select("neighbor_id", *cell_cols, *[f"c_{f}" for f in measured]),
-                                        cell_cols, ["neighbor_id"], k + extra).drop("rn"))
-    parts: list[DataFrame] = []
-    base = q.select("query_id", *disc_cols, *bin_cols, *qfeats)
-
-    def still_pending() -> DataFrame:
-        if not parts:
-            return base
-        done = parts[0].select("query_id")
-        for p in parts[1:]:
-            done = done.unionByName(p.select("query_id"))
-        return base.join(done, "query_id", "left_anti")
-
-    for gap_limit, radius in _probe_tiers(space, combo_rows, discrete) if measured else ():
-        box = still_pending()
-        if gap_limit > 0:
-            box = (box.drop(*disc_cols).join(combos, _gap(space, discrete) <= F.lit(gap_limit))
-                   .select(*[F.col(f"m_{c}").alias(c) for c in disc_cols], "query_id", *bin_cols, *qfeats))
-        for f in measured:
-            b = F.col(f"b_{f}")
-            box = box.withColumn(f"b_{f}", F.explode(F.sequence(b - radius, b + radius)))
-        parts.append(materialize(_kth_bound(box.join(fine_reps, cell_cols), k, space, exclude_self)))
-    glob_reps = cands.orderBy("neighbor_id").limit(k + extra).select("neighbor_id", *[f"c_{f}" for f in feats])
-    parts.append(_kth_bound(still_pending().select("query_id", *qfeats).join(F.broadcast(glob_reps), how="inner"),
-                            k, space, exclude_self))
-    bounds = parts[0]
-    for p in parts[1:]:
-        bounds = bounds.unionByName(p)
-    u = materialize(bounds.groupBy("query_id").agg(F.min("u2").alias("u2")))
-
-    qb = q.join(u, "query_id").withColumn("u2s", F.col("u2") * F.lit(1 + _SLACK) + F.lit(_SLACK))
-    # Discrete combinations within the bound.
-    if discrete:
-        gap = _gap(space, discrete)
-        qb = (qb.drop(*disc_cols).join(combos, gap <= F.col("u2s"))
-              .withColumn("r2", F.col("u2s") - gap))
-        for c in disc_cols:
-            qb = qb.withColumnRenamed(f"m_{c}", c)
-    else:
-        qb = qb.withColumn("r2", F.col("u2s"))
-    # Measured features: all but the last are enumerated bin by bin; the
-    # last is matched as a bin range against the occupied cells.
-    for i, f in enumerate(measured):
-        wf = space.weight(f)
-        qf = F.col(f"q_{f}")
-        if wf > 0:
-            h = F.sqrt(F.greatest(F.col("r2"), F.lit(0.0)) / F.lit(wf))
-            lo = F.greatest(grid.bin_of(f, qf - h) - 1, F.lit(grid.lo_bin[f]))
-            hi = F.least(grid.bin_of(f, qf + h) + 1, F.lit(grid.hi_bin[f]))
-        else:
-            lo, hi = F.lit(grid.lo_bin[f]), F.lit(grid.hi_bin[f])
-        qb = qb.withColumn("blo", lo).withColumn("bhi", hi).filter(F.col("blo") <= F.col("bhi"))
-        if i < len(measured) - 1:
-            qb = qb.withColumn(f"b_{f}", F.explode(F.sequence("blo", "bhi"))).drop("blo", "bhi")
-            if wf > 0:
-                b = F.col(f"b_{f}")
-                gap = F.greatest(F.lit(0.0), grid.edge(f, b - 1) - qf, qf - grid.edge(f, b + 2))
-                qb = qb.withColumn("r2", F.col("r2") - F.lit(wf) * (gap * gap)).filter(F.col("r2") >= 0)
-        else:
-            keys = disc_cols + bin_cols[:-1]
-            # Occupied cells number at most the combinations times the bins
-            # of each measured feature, a bound fixed by the grid itself.
-            cells = fine_reps.select(*cell_cols).distinct()
-            most = max(len(combo_rows), 1)
-            for g in measured:
-                most *= grid.hi_bin[g] - grid.lo_bin[g] + 1
-            cells = F.broadcast(cells) if most <= MAX_BROADCAST_CELLS else cells
-            joined = qb.drop(f"b_{f}").join(cells, keys) if keys else qb.drop(f"b_{f}").join(cells, how="inner")
-            qb = joined.filter(F.col(f"b_{f}").between(F.col("blo"), F.col("bhi"))).drop("blo", "bhi")
-    cell_q = qb.select("query_id", "u2", *cell_cols, *qfeats)
-    pairs = cell_q.join(cands, cell_cols).withColumn("d2", squared_distance(space))
-    if exclude_self:
-        pairs = pairs.filter(F.col("neighbor_id") != F.col("query_id"))
-    pairs = pairs.filter(F.col("d2") <= F.col("u2"))
-    return _top_k(pairs, k, payload)
+        raise ValueError("cells need non-negative weights")
+    weights = space.weight_array()
+    want = k + exclude_self
+    points = [F.col(f"c_{f}") for f in space.features]
+    cands = candidates.select(F.col(candidate_id).cast("long").alias("neighbor_id"), *payload,
+                              *[F.col(f).cast("double").alias(f"c_{f}") for f in space.features])
+    n = cands.count()
+    cells = min(_bounded(n, max(CELL_NEIGHBORS * want, MIN_CELL_ROWS)), MAX_CELLS)
+    share = min(1.0, SAMPLE_PER_CELL * cells / max(n, 1))
+    sample = cands.select(*points).sample(share, seed=0).toPandas().to_numpy(np.float64)
+    tree = split_space(sample, weights, len(sample) / cells)
+
+    @F.pandas_udf("long")
+    def cell_of(*values: pd.Series) -> pd.Series:
+        return pd.Series(tree.cells_of(np.column_stack([v.to_numpy(np.float64) for v in values])))
+
+    cands = materialize(cands.withColumn("cell", cell_of(*points)))
+    boxes = cands.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(p) for p in points],
+                                      *[F.max(p) for p in points]).orderBy("cell").toPandas()
+    number, size = boxes["cell"].to_numpy(), boxes["n"].to_numpy()
+    low, high = np.split(boxes.iloc[:, 2:].to_numpy(np.float64), 2, axis=1)
+    names = [f"q_{f}" for f in space.features]
+
+    def visit(near: bool):
+        """Rows of queries for their nearest cells with enough candidates, or for the others within reach."""
+        def rows(batches):
+            for batch in batches:
+                for start in range(0, len(batch) if len(number) else 0, VISIT_ROWS):
+                    pdf = batch.iloc[start:start + VISIT_ROWS]
+                    gaps = box_gaps(pdf[names].to_numpy(np.float64), low, high, weights)
+                    first = np.zeros(gaps.shape, dtype=bool)
+                    own = gaps.argmin(axis=1)
+                    first[np.arange(len(pdf)), own] = True
+                    for r in np.flatnonzero(size[own] < want):
+                        order = np.argsort(gaps[r], kind="stable")
+                        first[r, order[:np.searchsorted(np.cumsum(size[order]), want) + 1]] = True
+                    reach = pdf["reach"].to_numpy(np.float64)[:, None] / (1 + stretch) ** 2
+                    row, cell = np.nonzero(first if near else ~first & (gaps <= reach))
+                    yield pdf.iloc[row].assign(cell=number[cell])
+        return rows
+
+    q = queries.select(F.col(query_id).cast("long").alias("query_id"),
+                       *[F.col(f).cast("double").alias(f"q_{f}") for f in space.features])
+    fields = ", ".join(["query_id long", *[f"`{name}` double" for name in names], "reach double", "cell long"])
+    sizes = dict(zip(number.tolist(), size.tolist()))
+    own = _meet(q.withColumn("reach", F.lit(float("inf"))).mapInPandas(visit(True), fields), cands, sizes, space, k,
+                payload, exclude_self)
+    own = materialize(_top_k(own, k, payload))
+    # Queries with fewer than k neighbours so far have met every candidate.
+    reach = own.filter(F.col("rank") == k).select("query_id", F.col("d2").alias("reach"))
+    others = _meet(q.join(reach, "query_id").mapInPandas(visit(False), fields), cands, sizes, space, k, payload,
+                   exclude_self)
+    return _top_k(own.select("query_id", "neighbor_id", "d2", *payload).unionByName(others), k, payload)
 
 
 # Largest query matrix (rows x features, 8 bytes each) shipped to every task
@@ -408,11 +289,6 @@ MAX_BLOCK_QUERY_VALUES = 4_000_000
 MAX_BLOCK_TOP_ENTRIES = 4_000_000
 # Largest distance block (queries x candidates) a task computes at once.
 _BLOCK_CELLS = 4_000_000
-# Distance evaluations per core of the cluster that ``auto`` lets the block
-# strategy spend; beyond that the grid strategy's pruning is worth its
-# extra passes over the data.  (Measured: 20k x 20k listings on 8 cores,
-# blocks 27 s against 43 s for the grid.)
-BLOCK_PAIRS_PER_CORE = 100_000_000
 # Distance evaluations one block task is given before the candidates are
 # spread over more tasks.
 BLOCK_PAIRS_PER_TASK = 20_000_000
@@ -420,34 +296,9 @@ BLOCK_PAIRS_PER_TASK = 20_000_000
 _NAN_KEY = np.finfo(np.float64).max
 
 
-def _smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
-    """Per row, column indices of the k smallest ``(key, nid)`` pairs.
-
-    ``argpartition`` finds each row's k-th key; entries tied with it are
-    settled by the smaller ``nid``, row by row, only where ties cross the
-    boundary.
-    """
-    rows, n = key.shape
-    if n <= k:
-        return np.broadcast_to(np.arange(n), (rows, n))
-    part = np.argpartition(key, k - 1, axis=1)[:, :k]
-    kth = np.take_along_axis(key, part, axis=1).max(axis=1)
-    take = key <= kth[:, None]
-    counts = take.sum(axis=1)
-    out = np.empty((rows, k), dtype=np.int64)
-    exact = counts == k
-    if exact.any():
-        out[exact] = np.nonzero(take[exact])[1].reshape(-1, k)
-    for r in np.nonzero(~exact)[0]:
-        cols = np.nonzero(take[r])[0]
-        out[r] = cols[np.lexsort((nid[r, cols], key[r, cols]))[:k]]
-    return out
-
-
 def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
                query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
-               exclude_self: bool = False, max_query_values: int = MAX_BLOCK_QUERY_VALUES,
-               n_candidates: int | None = None) -> DataFrame:
+               exclude_self: bool = False, max_query_values: int = MAX_BLOCK_QUERY_VALUES) -> DataFrame:
     """Exact kNN by a vectorised top-k over each candidate partition.
 
     The query side is size-checked and shipped to every task as one
@@ -467,7 +318,7 @@ def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k
     """
     feats = list(space.features)
     n_q = queries.count()
-    n_c = candidates.count() if n_candidates is None else n_candidates
+    n_c = candidates.count()
     slices = max(math.ceil(n_q * max(len(feats), 1) / max_query_values),
                  math.ceil(n_q * k / MAX_BLOCK_TOP_ENTRIES), 1)
     if slices == 1:
@@ -544,7 +395,7 @@ def _blocks_pass(queries: DataFrame, candidates: DataFrame, space: FeatureSpace,
                     rows = slice(None)
                 all_key = np.concatenate([best_key[rows], key[rows]], axis=1)
                 all_nid = np.concatenate([best_nid[rows], nid[rows]], axis=1)
-                keep = _smallest(all_key, all_nid, k)
+                keep = smallest(all_key, all_nid, k)
                 merged_d2 = np.take_along_axis(np.concatenate([best_d2[rows], d2[rows]], axis=1), keep, axis=1)
                 merged_pay = [np.take_along_axis(np.concatenate(
                     [bp[rows], np.broadcast_to(cp[lo:hi], (nq, hi - lo))[rows]], axis=1), keep, axis=1)
@@ -585,28 +436,17 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     ``payload`` columns; ``rank`` runs 1..k by ascending distance, ties by
     the smaller ``neighbor_id``.  ``exclude_self`` drops pairs whose ids are
     equal (leave-one-out).  ``strategy`` is ``broadcast``, ``blocks``,
-    ``grid`` or ``auto``.  ``auto`` takes blocks for spaces without
-    discrete features or with signed weights, where the grid cannot prune.
-    Otherwise it weighs the work: blocks while ``|queries| * |candidates|``
-    stays within ``BLOCK_PAIRS_PER_CORE`` per core of the cluster (a few
-    seconds of arithmetic per core, cheaper than the grid's extra passes),
-    the grid beyond that, where pruning pays.
+    ``cells`` or ``auto``, which goes by the kind of space alone: cells where
+    some features are discrete and no weight is negative, blocks otherwise.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    n_c = None
     if strategy == "auto":
-        strategy = "blocks"
-        if space.discrete and not space.signed:
-            n_c = candidates.count()
-            budget = BLOCK_PAIRS_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism
-            if queries.count() * n_c > budget:
-                strategy = "grid"
-    if strategy == "grid":
-        return knn_grid(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
+        strategy = "cells" if space.discrete and not space.signed else "blocks"
+    if strategy == "cells":
+        return knn_cells(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     if strategy == "blocks":
-        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self,
-                          n_candidates=n_c)
+        return knn_blocks(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     if strategy == "broadcast":
         return knn_broadcast(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     raise ValueError(f"unknown strategy {strategy!r}")
@@ -614,43 +454,13 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
 
 def knn_approx(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
                query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
-               probe: int = 1) -> DataFrame:
-    """Approximate kNN: search only the query's own grid neighbourhood.
-
-    Candidates are those sharing the query's discrete values whose bin of
-    the first measured feature lies within ``probe`` bins of the query's;
-    the true distance ranks them.  No bound pass and no enumeration of
-    other discrete combinations is done, which saves two shuffles; a true
-    neighbour outside the probe is missed.  Queries whose probe holds fewer
-    than ``k`` candidates are answered by the exact grid join, so every
-    query gets ``min(k, |candidates|)`` distinct neighbours.
+               stretch: float = APPROX_STRETCH) -> DataFrame:
+    """Approximate kNN: as the exact search by cells, but without cells near the edge of a query's reach.
+
+    Every query gets ``min(k, |candidates|)`` distinct neighbours, the last
+    of them at most ``1 + stretch`` times as far as the exact k-th.
     """
-    feats = list(space.features)
-    discrete = [f for f in feats if f in space.discrete]
-    measured = [f for f in feats if f not in space.discrete]
-    if not discrete and not measured:
-        return knn_join(queries, candidates, space, k, query_id, candidate_id, payload)
-    disc_cols = [f"c_{f}" for f in discrete]
-    cands = candidates.select(F.col(candidate_id).alias("neighbor_id"), *payload,
-                              *[F.col(f).alias(f"c_{f}") for f in feats])
-    keys = list(disc_cols)
-    q = queries.select(F.col(query_id).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in feats],
-                       *[F.col(f).alias(f"c_{f}") for f in discrete])
-    if measured:
-        f0 = measured[0]
-        grid, _ = _grid_layout(cands.select(F.col(f"c_{f0}").alias(f0)), [f0], space.bins, space)
-        cands = cands.withColumn("b_probe", grid.bin_of(f0, F.col(f"c_{f0}")))
-        b = grid.bin_of(f0, F.col(f"q_{f0}"))
-        q = q.withColumn("b_probe", F.explode(F.sequence(b - probe, b + probe)))
-        keys.append("b_probe")
-    n_cands = cands.count()
-    want = min(k, n_cands)
-    pairs = q.join(cands, keys).withColumn("d2", squared_distance(space))
-    found = materialize(_top_k(pairs, k, payload))
-    full = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= want)
-    short = queries.join(full.select(F.col("query_id").alias(query_id)), query_id, "left_anti")
-    exact = knn_join(short, candidates, space, k, query_id, candidate_id, payload)
-    return found.join(full.select("query_id"), "query_id", "left_semi").unionByName(exact)
+    return knn_cells(queries, candidates, space, k, query_id, candidate_id, payload, stretch=stretch)
 
 
 def default_k(training_rows: int) -> int:

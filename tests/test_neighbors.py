@@ -54,7 +54,7 @@ def _brute(qs, cs, k, w=None, exclude_self=False):
     return out
 
 
-LISTING_LIKE = FeatureSpace(("year", "cond", "fuel", "odo"), discrete=("cond", "fuel"), bins=8)
+LISTING_LIKE = FeatureSpace(("year", "cond", "fuel", "odo"), discrete=("cond", "fuel"))
 
 
 def _listing_like(rng, n, start_id=0, hot=True):
@@ -80,25 +80,25 @@ def _frame(spark, arr):
 
 
 @pytest.mark.parametrize("weights", [None, (0.9, 0.1, 0.0, 0.4)])
-def test_grid_matches_brute_force(spark, weights):
+def test_cells_match_brute_force(spark, weights):
     rng = np.random.default_rng(7)
     cands = _listing_like(rng, 1500)
     queries = _listing_like(rng, 120, start_id=10_000, hot=False)
     queries[:5, 4] = [2.0, -0.5, 0.01, 0.0105, 0.3]  # out-of-range and hot-spot queries
     space = LISTING_LIKE if weights is None else LISTING_LIKE.with_weights(weights)
     k = 25
-    got = knn_join(_frame(spark, queries), _frame(spark, cands), space, k, strategy="grid")
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), space, k, strategy="cells")
     by_q = {}
     for r in got.orderBy("query_id", "rank").collect():
         by_q.setdefault(r["query_id"], []).append(r["neighbor_id"])
     assert by_q == _brute(queries, cands, k, weights)
 
 
-def test_grid_leave_one_out_matches_brute_force(spark):
+def test_cells_leave_one_out_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     pts = _listing_like(rng, 600)
     df = _frame(spark, pts)
-    got = knn_join(df, df, LISTING_LIKE, 15, exclude_self=True, strategy="grid")
+    got = knn_join(df, df, LISTING_LIKE, 15, exclude_self=True, strategy="cells")
     by_q = {}
     for r in got.orderBy("query_id", "rank").collect():
         by_q.setdefault(r["query_id"], []).append(r["neighbor_id"])
@@ -108,8 +108,8 @@ def test_grid_leave_one_out_matches_brute_force(spark):
 def test_fewer_candidates_than_k(spark):
     q = _points(spark, [(100, 0.0, 0.0, 0.0)])
     c = _points(spark, TRAIN)
-    for strategy in ("broadcast", "grid"):
-        space = FeatureSpace(("x", "y"), discrete=("x",)) if strategy == "grid" else SPACE2
+    for strategy in ("broadcast", "cells"):
+        space = FeatureSpace(("x", "y"), discrete=("x",)) if strategy == "cells" else SPACE2
         assert knn_join(q, c, space, 10, strategy=strategy).count() == 4
 
 
@@ -203,24 +203,17 @@ def test_blocks_match_brute_force_on_listing_like_rows(spark):
     assert by_query == want
 
 
-def test_auto_weighs_pairs_against_the_cluster(spark, monkeypatch):
-    import nearfield.operators.neighbors as neighbors
-
+def test_auto_goes_by_the_kind_of_space(spark):
     rng = np.random.default_rng(17)
     c = _frame(spark, _listing_like(rng, 300))
     q = _frame(spark, _listing_like(rng, 20, start_id=5_000, hot=False))
 
-    def plan():
-        nb = knn_join(q, c, LISTING_LIKE, 5, payload=("price",))
-        return nb, nb._jdf.queryExecution().executedPlan().toString()
+    def plan(space):
+        return knn_join(q, c, space, 5)._jdf.queryExecution().executedPlan().toString()
 
-    small, small_plan = plan()
-    assert "MapInPandas" in small_plan
-    monkeypatch.setattr(neighbors, "BLOCK_PAIRS_PER_CORE", 0)
-    large, large_plan = plan()
-    assert "MapInPandas" not in large_plan
-    key = lambda r: (r["query_id"], r["rank"], r["neighbor_id"], r["price"])
-    assert sorted(map(key, small.collect())) == sorted(map(key, large.collect()))
+    assert "FlatMapCoGroupsInPandas" in plan(LISTING_LIKE)
+    assert "FlatMapCoGroupsInPandas" not in plan(FeatureSpace(LISTING_LIKE.features))
+    assert "FlatMapCoGroupsInPandas" not in plan(LISTING_LIKE.with_weights((1.0, -1.0, 1.0, 1.0)))
 
 
 def test_blocks_coalesce_many_candidate_partitions(spark):
@@ -232,21 +225,28 @@ def test_blocks_coalesce_many_candidate_partitions(spark):
     assert [r["neighbor_id"] for r in sorted(nb.collect(), key=lambda r: r["rank"])] == [2, 1]
 
 
-def test_grid_keys_on_fewer_features_past_the_combination_limit(spark, monkeypatch):
-    import nearfield.operators.neighbors as neighbors
-
+def test_cells_searched_in_parts(spark, monkeypatch):
+    """Many cells, each searched in several parts, with outliers far from all else."""
+    for name, value in (("MIN_CELL_ROWS", 40), ("MAX_TASK_NEIGHBORS", 50), ("MAX_TASK_CANDIDATES", 20)):
+        monkeypatch.setattr(neighbors, name, value)
     rng = np.random.default_rng(19)
     cands = _listing_like(rng, 500)
+    cands[-3:, 4] = [1e12, -1e12, 1e300 ** 0.5]
     queries = _listing_like(rng, 40, start_id=9_000, hot=False)
-    # 6 conditions x 2 fuels make 12 combinations; allow only 3.
-    monkeypatch.setattr(neighbors, "MAX_DISCRETE_COMBINATIONS", 3)
-    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 10, strategy="grid").collect()
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 10, strategy="cells").collect()
     by_query = {}
     for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
         by_query.setdefault(r["query_id"], []).append(r["neighbor_id"])
     assert by_query == _brute(queries, cands, 10)
 
 
+def test_cells_without_rows(spark):
+    some, none = _points(spark, TRAIN), _points(spark, [])
+    space = FeatureSpace(("x", "y"), discrete=("x",))
+    assert knn_join(none, some, space, 2).count() == 0
+    assert knn_join(some, none, space, 2).count() == 0
+
+
 def test_hot_value_beyond_the_window_limit(spark):
     """A third of the rows share one value, and k is past what Spark limits before a shuffle."""
     rng = np.random.default_rng(13)
@@ -254,16 +254,15 @@ def test_hot_value_beyond_the_window_limit(spark):
     cands[:1200, 1:] = cands[0, 1:]
     queries = _listing_like(rng, 6, start_id=10_000, hot=False)
     queries[0, 1:] = cands[0, 1:]
-    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 1001, strategy="grid")
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 1001, strategy="cells")
     by_q = {}
     for r in got.orderBy("query_id", "rank").collect():
         by_q.setdefault(r["query_id"], []).append(r["neighbor_id"])
     assert by_q == _brute(queries, cands, 1001)
 
 
-def test_many_queries_against_few_candidates(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_BROADCAST_QUERIES", 10)
+def test_many_queries_against_few_candidates(spark):
     rng = np.random.default_rng(17)
     queries, cands = _listing_like(rng, 50, start_id=100), _listing_like(rng, 5, hot=False)
-    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 9, strategy="grid")
+    got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 9, strategy="cells")
     assert got.count() == 250
