@@ -19,8 +19,9 @@ from nearfield.operators.split import check_split_size, held_out_expr, without_t
 from nearfield.plans.common import (CLASSIFICATION_K, CLASSIFICATION_TEST_ROWS, DEFAULT_SEED, LISTING_SPACE,
                                     prepare_listings, split_listings)
 from nearfield.plans.listing_stats import observed_bounds
-from nearfield.session import materialize
+from nearfield.session import materialize, output_dir
 from nearfield.sources.tables import EMBEDDINGS, read_table
+from nearfield.sources.versions import new_version
 
 
 def classify_bands(spark: SparkSession, data_dir: str, observed: bool = False,
@@ -41,9 +42,16 @@ def classify_bands(spark: SparkSession, data_dir: str, observed: bool = False,
             .join(votes, "id").select("id", F.col("actual").cast("int"), F.col("predicted").cast("int")))
 
 
+def report_bands(predictions: DataFrame, out_dir: str) -> DataFrame:
+    """The predictions; their precision, recall and F1 are written to ``out_dir/scores``."""
+    predictions = materialize(predictions)
+    metrics.classification_scores(predictions).write.parquet(new_version(f"{out_dir}/scores"))
+    return predictions
+
+
 def price_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted price band of every held-out listing by vote of its 50 nearest."""
-    return classify_bands(spark, data_dir)
+    """Predicted price band of every held-out listing by vote of its 50 nearest, with the scores."""
+    return report_bands(classify_bands(spark, data_dir), output_dir(spark, "price_classification", fresh=False))
 
 
 def price_classification_observed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from nearfield.operators.cleaning import (LISTING_COLUMNS, drop_invalid, encode_
 from nearfield.plans.common import clean_feed, feed_lines, vocabulary
 from nearfield.session import output_dir
 from nearfield.sources.feed import scan_delimited
+from nearfield.sources.versions import new_version, read_latest
 
 
 def scan_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +100,9 @@ def ingest_listings(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[D
     every raw line.  Returns the two tables read back from ``out_dir``.
     """
     triaged = triage_feed(feed_lines(spark, data_dir), vocabulary(spark, data_dir))
-    listing_rows(triaged).write.mode("overwrite").parquet(f"{out_dir}/listings")
-    quarantine_rows(triaged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/listings"), spark.read.parquet(f"{out_dir}/quarantine")
+    listing_rows(triaged).write.parquet(new_version(f"{out_dir}/listings"))
+    quarantine_rows(triaged).write.parquet(new_version(f"{out_dir}/quarantine"))
+    return read_latest(spark, f"{out_dir}/listings"), read_latest(spark, f"{out_dir}/quarantine")
 
 
 def listing_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ plan of its own, and their results are combined with ``unionByName``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_K, R
                                     PreparedListings, Split, prepare_listings, split_listings)
 from nearfield.session import materialize, output_dir
 from nearfield.sources.csv_sink import read_results_csv, write_results_csv
+from nearfield.sources.versions import new_version
+from nearfield.streaming.common import written_table
 
 K_SWEEP = list(range(50, 601, 55))
 TRIALS = 3
@@ -157,8 +160,8 @@ def price_regression(run: RegressionRun, k: int = REGRESSION_K) -> DataFrame:
 
 
 def price_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole regression job: raw lines to rank-weighted predictions from 105 neighbours."""
-    return price_regression(regression_run(spark, data_dir))
+    """Whole regression job: raw lines to rank-weighted predictions from 105 neighbours, with their scores."""
+    return report_prices(regression_run(spark, data_dir), output_dir(spark, "price_regression", fresh=False))
 
 
 def regression_scores(run: RegressionRun, predictions: DataFrame, k: int) -> DataFrame:
@@ -169,6 +172,13 @@ def regression_scores(run: RegressionRun, predictions: DataFrame, k: int) -> Dat
         F.lit(k).cast("int").alias("k"), "mae", "mape")
 
 
+def report_prices(run: RegressionRun, out_dir: str, k: int = REGRESSION_K) -> DataFrame:
+    """Predictions of the run; its sizes, MAE and MAPE are written to ``out_dir/scores``."""
+    predictions = materialize(price_regression(run, k))
+    regression_scores(run, predictions, k).write.parquet(new_version(f"{out_dir}/scores"))
+    return predictions
+
+
 def price_regression_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, k, MAE and MAPE of the whole regression job."""
     run = regression_run(spark, data_dir)
@@ -213,48 +223,51 @@ def holdout_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_trials(prepare_listings(spark, data_dir))
 
 
+def _fingerprint(listings: DataFrame) -> str:
+    """A short name for the content of ``listings``, whatever the order of rows."""
+    row = listings.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.xxhash64(*listings.columns).cast("decimal(20,0)")).alias("h")).first()
+    return f"{row['n']}_{row['h'] or 0}"
+
+
 def k_sweep(prepared: PreparedListings, out_dir: str, ks: list[int] = K_SWEEP, trials: int = 1,
             n_test: int = REGRESSION_TEST_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Regression error for every ``k`` in ``ks`` and trial; resumable.
 
-    Each trial runs one neighbour search at ``max(ks)`` and scores every
-    ``k`` from that one list.  A trial's scores are stored under
-    ``out_dir/trials/trial=<t>`` as soon as they are computed, so a
-    restarted sweep with the same ``out_dir`` skips finished trials.  The
+    Each trial runs one neighbour search at its largest ``k`` and scores
+    every ``k`` from that one list.  Scores are stored below
+    ``out_dir/scores`` as soon as a trial has them, under the listings, seed
+    and test size that they hold for, so a restarted sweep with the same
+    ``out_dir`` computes only the (k, trial) rows that are missing.  The
     combined results are written as a CSV folder ``out_dir/csv`` with the
     header ``K,Average Error,Average Percent Error``, replacing earlier
     output.  Returns ``k, trial, mae, mape``.
     """
     spark = prepared.scaled.sparkSession
-    kmax = max(ks)
-    trial_root = f"{out_dir}/trials"
+    data = _fingerprint(prepared.scaled)
+    parts = []
     for t in range(trials):
-        path = f"{trial_root}/trial={t}"
-        if _finished(spark, path, ks):
-            continue
-        run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
-        nb = neighbors(run, kmax)
-        preds = predict.regress_rank_grid(nb, ks).withColumnRenamed("query_id", "id")
-        preds = preds.join(run.test.select("id", F.col("price").alias("actual")), "id")
-        scores = preds.groupBy("k").agg(metrics.mae().alias("mae"), metrics.mape().alias("mape"))
-        scores.select(F.col("k").cast("int"), "mae", "mape").write.mode("overwrite").parquet(path)
-    done = spark.read.parquet(trial_root).filter(F.col("trial") < trials)
-    result = materialize(done.select(F.col("k").cast("int"), F.col("trial").cast("int"), "mae", "mape"))
+        path = f"{out_dir}/scores/listings={data}/test_rows={n_test}/seed={seed + t}"
+        done = written_table(spark, path)
+        finished = set() if done is None else {r["k"] for r in done.select("k").collect()}
+        missing = [k for k in ks if k not in finished]
+        if missing:
+            run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
+            preds = predict.regress_rank_grid(neighbors(run, max(missing)), missing).withColumnRenamed("query_id", "id")
+            preds = preds.join(run.test.select("id", F.col("price").alias("actual")), "id")
+            scores = preds.groupBy("k").agg(metrics.mae().alias("mae"), metrics.mape().alias("mape"))
+            scores = scores.select(F.col("k").cast("int"), "mae", "mape")
+            scores.write.parquet(new_version(f"{path}/ks={'_'.join(map(str, missing))}"))
+        parts.append(written_table(spark, path).filter(F.col("k").isin(ks))
+                     .select("k", F.lit(t).cast("int").alias("trial"), "mae", "mape"))
+    result = materialize(reduce(DataFrame.unionByName, parts))
     write_results_csv(result.select("k", "mae", "mape"), K_SWEEP_HEADERS, f"{out_dir}/csv")
     return result
 
 
-def _finished(spark: SparkSession, path: str, ks: list[int]) -> bool:
-    try:
-        got = {r["k"] for r in spark.read.parquet(path).select("k").collect()}
-    except Exception:
-        return False
-    return set(ks) <= got
-
-
 def k_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regression error for k = 50, 105, ..., 600 on the default split."""
-    return k_sweep(prepare_listings(spark, data_dir), output_dir(spark, "k_sweep"))
+    """Regression error for k = 50, 105, ..., 600 on the default split; resumes where an earlier call stopped."""
+    return k_sweep(prepare_listings(spark, data_dir), output_dir(spark, "k_sweep", fresh=False))
 
 
 def error_summary(results: DataFrame, key: str) -> DataFrame:
@@ -312,7 +325,7 @@ def weighting_comparison(prepared: PreparedListings, out_dir: str, trials: int =
 
 def weighting_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four neighbour weighting schemes compared over three trials."""
-    return weighting_comparison(prepare_listings(spark, data_dir), output_dir(spark, "weighting_comparison"))
+    return weighting_comparison(prepare_listings(spark, data_dir), output_dir(spark, "weighting_comparison", fresh=False))
 
 
 def weighting_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +336,7 @@ def weighting_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_results_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression predictions written as a CSV folder with a header and read back."""
     preds = price_regression(regression_run(spark, data_dir))
-    path = f"{output_dir(spark, 'predictions')}/csv"
+    path = f"{output_dir(spark, 'predictions', fresh=False)}/csv"
     write_results_csv(preds, PREDICTION_HEADERS, path)
     return read_results_csv(spark, path, "id bigint, actual double, predicted double")
 

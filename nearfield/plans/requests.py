@@ -23,6 +23,7 @@ from nearfield.plans.common import (CLASSIFICATION_K, LISTING_SPACE, REGRESSION_
 from nearfield.session import materialize, output_dir
 from nearfield.sources.feed import scan_delimited
 from nearfield.sources.tables import LISTING_EXPORTS, PRICE_REQUESTS, read_table
+from nearfield.sources.versions import new_version, read_latest
 
 
 def typed_requests(requests: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -88,9 +89,9 @@ def estimate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     est = predict.regress_rank(nb, REGRESSION_K).select(F.col("query_id").alias("request_id"), "predicted")
     if out_dir is None:
         return est
-    est.write.mode("overwrite").parquet(f"{out_dir}/estimates")
-    invalid.write.mode("overwrite").parquet(f"{out_dir}/invalid")
-    return spark.read.parquet(f"{out_dir}/estimates")
+    est.write.parquet(new_version(f"{out_dir}/estimates"))
+    invalid.write.parquet(new_version(f"{out_dir}/invalid"))
+    return read_latest(spark, f"{out_dir}/estimates")
 
 
 def request_price_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +177,8 @@ def export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     clean = clean_exports(read_table(spark, data_dir, LISTING_EXPORTS), vocabulary(spark, data_dir))
     if out_dir is None:
         return clean
-    clean.write.mode("overwrite").parquet(f"{out_dir}/exports")
-    return spark.read.parquet(f"{out_dir}/exports")
+    clean.write.parquet(new_version(f"{out_dir}/exports"))
+    return read_latest(spark, f"{out_dir}/exports")
 
 
 def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +196,8 @@ def combined_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     both = feed.unionByName(exports.select(F.lit("export").alias("source"), "*"))
     if out_dir is None:
         return both
-    both.write.mode("overwrite").parquet(f"{out_dir}/combined")
-    return spark.read.parquet(f"{out_dir}/combined")
+    both.write.parquet(new_version(f"{out_dir}/combined"))
+    return read_latest(spark, f"{out_dir}/combined")
 
 
 def combined_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,15 +61,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if ok else df
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for a job's written tables.
+def output_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
+    """A folder for a job's written tables.
 
     It lies under the shared checkpoint folder when one is configured,
-    otherwise under the SQL warehouse folder, and is unique per call.
+    otherwise under the SQL warehouse folder.  It is new in every call unless
+    ``fresh`` is false: a job that resumes or replaces earlier results finds
+    them there.
     """
     import uuid
 
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return f"{base.rstrip('/')}/nearfield-output/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/nearfield-output/{name}" + (f"-{uuid.uuid4().hex[:12]}" if fresh else "")

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearfield.sources.versions import new_version, read_latest
+
 
 def write_results_csv(df: DataFrame, headers: list[str], path: str) -> None:
     """Write ``df`` as a CSV folder at ``path`` with ``headers`` as its header row.
 
-    Replaces whatever the folder held.  When the number of headers differs
+    Readers see these rows in place of earlier ones, which stay in their own
+    subfolder.  When the number of headers differs
     from the number of columns nothing is written and ``ValueError`` is
     raised.
     """
     if len(headers) != len(df.columns):
         raise ValueError(f"{len(headers)} headers for {len(df.columns)} columns; nothing written")
-    df.toDF(*headers).write.mode("overwrite").option("header", True).csv(path)
+    df.toDF(*headers).write.option("header", True).csv(new_version(path))
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_results_csv` with an explicit schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read the latest rows of a CSV folder written by :func:`write_results_csv` with an explicit schema."""
+    return read_latest(spark, path, "csv", schema, header=True)

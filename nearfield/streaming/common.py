@@ -6,15 +6,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nearfield.sources.versions import new_version, read_latest
+
 
 def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+    """Folder for a micro-batch; a replayed batch gets a new version, which replaces the earlier one."""
+    return new_version(f"{root}/batch_id={batch_id}")
 
 
 def written_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The table at ``root``, or None when nothing was written there yet; other read errors surface."""
     try:
-        return spark.read.parquet(root)
+        return read_latest(spark, root)
+    except FileNotFoundError:
+        return None
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

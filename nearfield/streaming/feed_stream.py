@@ -5,7 +5,7 @@ their 105 nearest listings among those stored by earlier micro-batches,
 scaled with the bounds of those earlier listings; then the batch's own
 listings are added to the store.  The store is partitioned by batch id and
 each batch reads only the partitions before its own, so a replayed batch
-sees exactly the same history and overwrites its own output.
+sees exactly the same history and replaces its own output.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def start_feed_estimates(spark: SparkSession, source: str, vocab: Vocabulary, ou
             pred = predict.regress_rank(nb, k).withColumnRenamed("query_id", "id")
             est = (fresh.select("id", "feed", "received_at", F.col("price").alias("actual")).join(pred, "id")
                    .withColumn("earlier_listings", F.lit(bounds.rows).cast("long")))
-            est.write.mode("overwrite").parquet(batch_path(f"{out_dir}/estimates", batch_id))
-        fresh.write.mode("overwrite").parquet(batch_path(store_root, batch_id))
+            est.write.parquet(batch_path(f"{out_dir}/estimates", batch_id))
+        fresh.write.parquet(batch_path(store_root, batch_id))
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -40,8 +40,8 @@ def start_listing_ingest(spark: SparkSession, source: str, vocab: Vocabulary, ou
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         triaged = triage_feed(batch, vocab).persist(StorageLevel.MEMORY_AND_DISK)
-        listing_rows(triaged).write.mode("overwrite").parquet(batch_path(f"{out_dir}/listings", batch_id))
-        quarantine_rows(triaged).write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        listing_rows(triaged).write.parquet(batch_path(f"{out_dir}/listings", batch_id))
+        quarantine_rows(triaged).write.parquet(batch_path(f"{out_dir}/quarantine", batch_id))
         triaged.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

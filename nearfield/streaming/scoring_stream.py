@@ -35,12 +35,12 @@ def start_request_scoring(spark: SparkSession, source: str, prepared: PreparedLi
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         typed = typed_requests(batch, prepared.vocab)
-        typed.filter(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(
+        typed.filter(~F.col("valid")).select("request_id").write.parquet(
             batch_path(f"{out_dir}/invalid", batch_id))
         queries = scale_like(prepared, typed.filter("valid"), "request_id")
         nb = knn_join(queries, prepared.scaled, LISTING_SPACE, k, payload=("price",))
         est = predict.regress_rank(nb, k).select(F.col("query_id").alias("request_id"), "predicted")
-        est.write.mode("overwrite").parquet(batch_path(f"{out_dir}/estimates", batch_id))
+        est.write.parquet(batch_path(f"{out_dir}/estimates", batch_id))
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -1,13 +1,16 @@
 """CSV sink behaviour and restartable streams."""
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from nearfield.plans.common import vocabulary
+from nearfield.plans import regression
+from nearfield.plans.common import prepare_listings, split_listings, vocabulary
 from nearfield.plans.ingest import listing_rows, triage_feed
 from nearfield.sources.csv_sink import read_results_csv, write_results_csv
+from nearfield.sources.versions import read_latest
 from nearfield.streaming.common import run_to_end
 from nearfield.streaming.ingest_stream import listing_table, quarantine_table, start_listing_ingest
 
@@ -20,7 +23,7 @@ def test_csv_round_trip_and_overwrite(spark, scratch):
     write_results_csv(df, ["id", "actual", "predicted"], path)
     back = read_results_csv(spark, path, "id bigint, actual double, predicted double")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
-    with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
+    with open(glob.glob(f"{path}/*/*.csv")[0]) as fh:
         assert fh.readline().strip() == "id,actual,predicted"
 
 
@@ -61,3 +64,34 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch, sf001):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert got.count() + quarantine_table(spark, out).count() == lines.count()
     assert quarantine_table(spark, out).filter(F.col("reason").isNull()).count() == 0
+
+
+def _sweep(prepared, out, ks):
+    return sorted(map(tuple, regression.k_sweep(prepared, out, ks=ks, n_test=40).collect()))
+
+
+def test_k_sweep_resumes_with_missing_rows_only(spark, scratch, odd, monkeypatch):
+    prepared = prepare_listings(spark, odd)
+    out = os.path.join(scratch, "sweep")
+    first = _sweep(prepared, out, [3, 9])
+    searched = []
+    search = regression.neighbors
+    monkeypatch.setattr(regression, "neighbors", lambda run, k: searched.append(k) or search(run, k))
+    both = _sweep(prepared, out, [3, 5, 9])
+    assert searched == [5]
+    assert [r for r in both if r[0] != 5] == first and [r[0] for r in both] == [3, 5, 9]
+    assert both == _sweep(prepared, os.path.join(scratch, "other"), [3, 5, 9])
+    csv = read_results_csv(spark, f"{out}/csv", "k int, mae double, mape double")
+    assert sorted(r["k"] for r in csv.collect()) == [3, 5, 9]
+    # Another seed has rows of its own.
+    assert regression.k_sweep(prepared, out, ks=[3], n_test=40, seed=7).count() == 1
+    assert searched[-1] == 3
+
+
+def test_predictions_come_with_scores(spark, scratch, odd):
+    run = regression.RegressionRun(prepared := prepare_listings(spark, odd), split_listings(prepared, n_test=40))
+    for _ in range(2):
+        rows = regression.report_prices(run, scratch, k=5).collect()
+    scores = read_latest(spark, f"{scratch}/scores").collect()
+    assert len(scores) == 1 and scores[0]["test_rows"] == len(rows)
+    assert scores[0]["mae"] == pytest.approx(sum(abs(r["actual"] - r["predicted"]) for r in rows) / len(rows))
