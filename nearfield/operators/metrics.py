@@ -74,8 +74,8 @@ def classification_scores(predictions: DataFrame, by_position: bool = False) ->
     """One row of pooled precision, macro recall, F1 and their legacy forms.
 
     ``precision`` is correct over all rows and ``recall`` the mean of the
-    per-class recalls over the actual classes.  The legacy forms are those
-    of the original classifier: ``precision_legacy`` divides the correct
+    per-class recalls over the actual classes.  The legacy forms are kept
+    for older reports: ``precision_legacy`` divides the correct
     rows by the rows predicted into the classes valued ``0 .. m-1``, ``m``
     being the number of classes with a correct row (null when nothing is
     correct); ``recall_legacy`` is the share of actual classes predicted at

@@ -29,8 +29,7 @@ def classify_bands(spark: SparkSession, data_dir: str, observed: bool = False,
                    k: int = CLASSIFICATION_K) -> DataFrame:
     """``id, actual, predicted`` bands of the held-out listings.
 
-    ``observed=True`` widens the band bounds by every parsed price, as the
-    original classifier did; otherwise bands span 1000 to 200000.
+    ``observed=True`` widens the band bounds by every parsed price; otherwise bands span 1000 to 200000.
     """
     prepared = prepare_listings(spark, data_dir)
     lo_hi = observed_bounds(spark, data_dir) if observed else (1000.0, 200000.0)

@@ -1,10 +1,10 @@
 """Shared preparation for the listing jobs.
 
 ``prepare_listings`` runs the part every pricing job starts with: read the
-feed, clean it, compute the scaling bounds over all clean listings, scale
-the seven features, and store the scaled table once.  ``split_listings``
-adds a reproducible hold-out split on top.  Jobs then read the stored
-tables, so the raw feed is parsed once per job rather than once per branch.
+feed, clean it, store the clean table once and compute the scaling bounds
+over it.  ``split_listings`` adds a reproducible hold-out split on top.
+Scaled and split rows are projections of the stored table, so the raw feed
+is parsed once per job rather than once per branch.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def clean_feed(spark: SparkSession, data_dir: str, vocab: Vocabulary | None = No
 
 @dataclass
 class PreparedListings:
-    """Clean listings scaled with bounds over all of them, stored once."""
+    """Clean listings, stored once, and their scaled rows with bounds over all of them."""
 
     vocab: Vocabulary
     bounds: Bounds
@@ -72,7 +72,7 @@ def prepare_listings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
 def prepare_from_clean(clean: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] = ()) -> PreparedListings:
     """Scale already-clean listing records (``id, price`` and the raw features)."""
     bounds = Bounds(**bounds_frame(clean).first().asDict())
-    scaled = materialize(minmax_scale(clean, bounds, vocab, keep=("id", "price", *keep)))
+    scaled = minmax_scale(clean, bounds, vocab, keep=("id", "price", *keep))
     return PreparedListings(vocab, bounds, clean, scaled)
 
 
@@ -96,7 +96,7 @@ def split_listings(prepared: PreparedListings, seed: int = DEFAULT_SEED,
     """Hold out about ``n_test`` rows; test rows are those without a training twin."""
     base = prepared.scaled if table is None else table
     check_split_size(prepared.rows, n_test)
-    flagged = materialize(base.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, prepared.rows)))
+    flagged = base.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, prepared.rows))
     training = flagged.filter(~F.col("held_out")).drop("held_out")
     test = materialize(without_training_twins(flagged, value_cols or VALUE_COLUMNS).drop("held_out"))
     return Split(seed, n_test, flagged, training, test)

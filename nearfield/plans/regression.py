@@ -145,7 +145,7 @@ def knn_regress_corr_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_regress_corr_signed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour-mean price with signed correlation weights, as originally weighted.
+    """Neighbour-mean price with signed correlation weights.
 
     Negative weights make the weighted sum of squares possibly negative;
     such pairs get a NaN distance that ranks after every number.
