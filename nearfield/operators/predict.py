@@ -35,18 +35,20 @@ def regress_rank(neighbors: DataFrame, k: int, label: str = "price") -> DataFram
 
 
 def regress_rank_grid(neighbors: DataFrame, ks: list[int], label: str = "price") -> DataFrame:
-    """``query_id, k, predicted`` for every ``k`` in ``ks`` from one neighbour list.
+    """``query_id, k, predicted, predicted_plain`` for every ``k`` in ``ks`` from one neighbour list.
 
     ``neighbors`` must hold at least ``max(ks)`` ranks per query.  Each
     neighbour row is expanded to the values of ``k`` that include it, so a
-    whole sweep is one aggregation instead of one join per ``k``.
+    whole sweep is one aggregation instead of one join per ``k``.  The plain
+    mean of the same neighbours comes along as ``predicted_plain``.
     """
     grid = F.array(*[F.lit(int(k)) for k in sorted(set(ks))])
     expanded = neighbors.select("query_id", "rank", label,
                                 F.explode(F.filter(grid, lambda k: k >= F.col("rank"))).alias("k"))
     w = (F.col("k") + 1 - F.col("rank")).cast("long")
     return expanded.groupBy("query_id", "k").agg(
-        (F.sum(w.cast("double") * F.col(label)) / F.sum(w).cast("double")).alias("predicted"))
+        (F.sum(w.cast("double") * F.col(label)) / F.sum(w).cast("double")).alias("predicted"),
+        F.avg(label).alias("predicted_plain"))
 
 
 def classify_vote(neighbors: DataFrame, label: str = "band") -> DataFrame:

@@ -120,6 +120,11 @@ def feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_correlations(spark, data_dir)
 
 
+def feed_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's correlations of the features with price, about the means of all feeds."""
+    return stats.group_correlations(clean_feed(spark, data_dir, keep=("feed",)), "feed", FEATURES)
+
+
 def correlation_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative distance weights: absolute training correlations, 0 when undefined."""
     return stats.correlation_weights(training_correlations(spark, data_dir))

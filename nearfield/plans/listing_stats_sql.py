@@ -2,7 +2,7 @@
 
 from nearfield.plans.classification_sql import OBSERVED_BOUNDS_CTE
 from nearfield.plans.ingest_sql import FEED_TRIAGE_CTE
-from nearfield.plans.regression_sql import SCALED_CTE
+from nearfield.plans.regression_sql import FEATURE_NAMES, SCALED_CTE
 
 _BAND = "CAST(floor((price - 1000.0) / 19900.0) AS INTEGER)"
 
@@ -37,3 +37,13 @@ SELECT feed, CAST(arg_min(band, (-n, band)) AS INTEGER) AS band, max(n) AS listi
 CLASS_COUNTS_SQL = FEED_TRIAGE_CTE + f"""
 SELECT {_BAND} AS band, count(*) AS listings FROM clean GROUP BY 1
 """
+
+# Correlations within each feed, about the means of all feeds.
+FEED_CORRELATIONS_SQL = FEED_TRIAGE_CTE + ",\nlong AS (" + "\nUNION ALL\n".join(
+    f"SELECT feed, '{f}' AS feature, CAST({f} AS DOUBLE) AS x, price AS y FROM clean" for f in FEATURE_NAMES) + """),
+m AS (SELECT feature, CASE WHEN min(x) = max(x) THEN min(x) ELSE avg(x) END AS mx, avg(y) AS my FROM long GROUP BY feature),
+s AS (SELECT feed, feature, count(*) AS listings, sum((x - mx) * (y - my)) AS sxy,
+             sum((x - mx) * (x - mx)) AS sxx, sum((y - my) * (y - my)) AS syy
+      FROM long JOIN m USING (feature) GROUP BY feed, feature)
+SELECT feed, feature, listings, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS correlation FROM s
+"""

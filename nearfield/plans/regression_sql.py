@@ -259,3 +259,24 @@ WEIGHTING_COMPARISON_SQL = "\nUNION ALL\n".join(
     for t in range(3) for name, ranked, wt in _VARIANTS)
 
 WEIGHTING_SUMMARY_SQL = _summary(WEIGHTING_COMPARISON_SQL, "variant")
+
+# (variant, ranked, weights, k or None for the default, trial) of each run; run r splits with seed 42 + r.
+_SPLIT_RUNS = [("Positional Weight", True, None, k, 0) for k in range(50, 601, 55)] + [
+    (name, ranked, wt, None, t) for t in range(3) for name, ranked, wt in _VARIANTS]
+
+
+def _default_k_of(seed: int) -> str:
+    return f"({split_cte(seed, 1000)} SELECT floor(sqrt(count(*)) + 0.5) FROM training)"
+
+
+INDEPENDENT_SPLIT_TESTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({r} AS INTEGER) AS run, '{name}' AS variant, CAST({k or _default_k_of(42 + r)} AS INTEGER) AS k, "
+    f"CAST({t} AS INTEGER) AS trial, test_rows, mae, mape "
+    f"FROM {_scores_of(knn_regression_sql(42 + r, 1000, k, ranked=ranked, weights=wt))}"
+    for r, (name, ranked, wt, k, t) in enumerate(_SPLIT_RUNS))
+
+# Hold-out error of every neighbour count with every weighting.
+SETTING_SCORES_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS k, '{name}' AS variant, {position} AS position, mae "
+    f"FROM {_scores_of(knn_regression_sql(42, 1000, k, ranked=ranked, weights=wt))}"
+    for k in range(50, 601, 55) for position, (name, ranked, wt) in enumerate(_VARIANTS))

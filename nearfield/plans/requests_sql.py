@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for request and export pricing."""
 
-from nearfield.plans.regression_sql import FEATURE_NAMES, SCALED_CTE, distance_sql
+from nearfield.plans.regression_sql import FEATURE_NAMES, SCALED_CTE, SETTING_SCORES_SQL, distance_sql
 
 _NUM = r"""CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+(\.[0-9]+)?')
           AND isfinite(TRY_CAST(trim({x}) AS DOUBLE)) THEN TRY_CAST(trim({x}) AS DOUBLE) END"""
@@ -126,7 +126,8 @@ SELECT e.id AS export_id, e.ask AS actual, p.predicted FROM escaled e JOIN pred
 
 # Plain and |correlation|-weighted rank means over 105 neighbours; the
 # correlations are taken over all clean listings.
-REQUEST_PRICE_ESTIMATES_WEIGHTED_SQL = REQUESTS_CTE + """,
+# Clean listings ranked for every request by plain and by correlation-weighted distance.
+_RANKED_TWICE_CTE = REQUESTS_CTE + """,
 corr AS (
   SELECT """ + ",\n         ".join(
     f"CASE WHEN stddev_pop({f}) * stddev_pop(price) > 0 "
@@ -140,7 +141,10 @@ pairs AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY d2, neighbor_id) AS rank,
             row_number() OVER (PARTITION BY query_id ORDER BY wd2, neighbor_id) AS wrank
-  FROM pairs),
+  FROM pairs)
+"""
+
+REQUEST_PRICE_ESTIMATES_WEIGHTED_SQL = _RANKED_TWICE_CTE + """,
 plain AS (
   SELECT query_id, sum((106 - rank) * price) / sum(106 - rank) AS predicted
   FROM ranked WHERE rank <= 105 GROUP BY query_id),
@@ -150,3 +154,15 @@ weighted AS (
 SELECT p.query_id AS request_id, p.predicted, w.predicted_weighted
 FROM plain p JOIN weighted w USING (query_id)
 """
+
+# Requests priced with the neighbour count and weighting of lowest hold-out error.
+TUNED_PRICE_ESTIMATES_SQL = f"""
+WITH best AS (SELECT * FROM ({SETTING_SCORES_SQL}) ORDER BY mae, k, position LIMIT 1)
+SELECT * FROM ({_RANKED_TWICE_CTE},
+placed AS (
+  SELECT query_id, price, variant, k, position, CASE WHEN position >= 2 THEN wrank ELSE rank END AS place
+  FROM ranked, best)
+SELECT query_id AS request_id, variant, k,
+       CASE WHEN position % 2 = 1 THEN sum((k + 1 - place) * price) / sum(k + 1 - place) ELSE avg(price) END AS predicted
+FROM placed WHERE place <= k GROUP BY query_id, variant, k, position)
+"""

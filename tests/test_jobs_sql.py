@@ -3,8 +3,10 @@
 import pytest
 
 from compare import assert_same
-from nearfield.plans import (classification, classification_sql, feed_health, feed_health_sql, ingest, ingest_sql,
-                             listing_stats, listing_stats_sql, regression, regression_sql, requests, requests_sql)
+from nearfield.plans import (classification, classification_sql, current, current_sql, feed_health, feed_health_sql,
+                             ingest, ingest_sql, listing_stats, listing_stats_sql, regression, regression_sql, requests,
+                             requests_sql, tuning)
+from nearfield.streaming import current_stream
 
 CLEANING = [
     (ingest.scan_delimited_job, ingest_sql.SCAN_DELIMITED_SQL),
@@ -29,6 +31,9 @@ CLEANING = [
     (listing_stats.group_mode_job, listing_stats_sql.GROUP_MODE_SQL),
     (listing_stats.class_counts_job, listing_stats_sql.CLASS_COUNTS_SQL),
     (listing_stats.pearson_corr_job, listing_stats_sql.PEARSON_CORR_SQL),
+    (listing_stats.feed_correlations_job, listing_stats_sql.FEED_CORRELATIONS_SQL),
+    (current_stream.current_listings_job, current_sql.CURRENT_LISTINGS_SQL),
+    (current.price_guide_job, current_sql.PRICE_GUIDE_SQL),
 ]
 
 SCALED = [
@@ -58,6 +63,9 @@ NEIGHBOURS = [
     (requests.request_price_estimates_weighted_job, requests_sql.REQUEST_PRICE_ESTIMATES_WEIGHTED_SQL),
     (requests.request_price_bands_job, requests_sql.REQUEST_PRICE_BANDS_SQL),
     (requests.export_price_estimates_job, requests_sql.EXPORT_PRICE_ESTIMATES_SQL),
+    (current.bargain_listings_job, current_sql.BARGAIN_LISTINGS_SQL),
+    (tuning.independent_split_tests_job, regression_sql.INDEPENDENT_SPLIT_TESTS_SQL),
+    (tuning.tuned_price_estimates_job, requests_sql.TUNED_PRICE_ESTIMATES_SQL),
 ]
 
 
