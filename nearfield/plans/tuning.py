@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from nearfield.plans.requests import request_queries
 from nearfield.session import materialize, output_dir
 from nearfield.sources.versions import new_version, read_latest
 
+# Experiments that share the cluster: each is too small to fill it alone.
+RUNS_AT_ONCE = 4
 # Whether each variant weights features by correlation, and neighbours by rank.
 VARIANT_TRAITS = dict(zip(VARIANTS, ((False, False), (False, True), (True, False), (True, True))))
 
@@ -31,14 +35,17 @@ def independent_split_tests(prepared: PreparedListings, ks: list[int] = K_SWEEP,
     Returns ``run, variant, k, trial, test_rows, mae, mape``.
     """
     plan = [("Positional Weight", k, 0) for k in ks] + [(v, None, t) for t in range(trials) for v in VARIANTS]
-    rows = []
-    for r, (variant, k, trial) in enumerate(plan):
+
+    def scored(r: int) -> tuple:
+        variant, k, trial = plan[r]
         run = RegressionRun(prepared, split_listings(prepared, seed + r, n_test))
         k = k or default_k(run.split.training_rows())
         weighted, ranked = VARIANT_TRAITS[variant]
         space = LISTING_SPACE.with_weights(training_weights(run)) if weighted else LISTING_SPACE
-        scores = metrics.regression_scores(predict_prices(run, k, ranked, space)).first()
-        rows.append((r, variant, k, trial, *scores))
+        return r, variant, k, trial, *metrics.regression_scores(predict_prices(run, k, ranked, space)).first()
+
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        rows = list(pool.map(scored, range(len(plan))))
     return prepared.clean.sparkSession.createDataFrame(
         rows, "run int, variant string, k int, trial int, test_rows bigint, mae double, mape double")
 
