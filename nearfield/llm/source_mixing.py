@@ -5,7 +5,8 @@ Iterative proportional fitting then scales these counts to the target shares of
 each of the three in turn, until all hold at once.  The ratio of fitted to
 counted tokens is the chance to keep a document of that combination.
 
-The mix is as large as the targets allow without using a document twice.
+The mix is as large as the targets allow without using a document twice.  Names
+that are too rare for their target don't limit it: all their documents are kept.
 Topics are the nearest of a few centres, found on a sample of documents.
 Tokens are counted as words.
 
@@ -42,6 +43,10 @@ ROUNDS = 300
 SIZES = 20
 PRECISION = 1e-6
 CLOSE = 1e-3  # how far a margin's share may be off
+# A name that needs more than this times its natural share can't meet its target.
+MAX_GAIN = 4
+# Share of the mix that the targets of names that run out first may have.
+SMALL = 0.005
 SEED = 42
 OTHER = "\x00other"
 MARGINS = ["source", "lang", "topic"]
@@ -95,25 +100,55 @@ def find_topics(docs: DataFrame, topics: int, sample: int) -> Topics:
     return Topics(usual, centres)
 
 
+def scarce_names(tokens: pd.Series, share: pd.Series) -> tuple[set, float]:
+    """Names that are too rare for their target share, and the size of a mix in which all others meet theirs.
+
+    A name is scarce if it would have to be more than ``MAX_GAIN`` times as
+    frequent as it is, or if it is one of those that run out first and whose
+    targets together are at most ``SMALL`` of the mix.
+    """
+    own = pd.DataFrame({"tokens": tokens, "share": share}).dropna().query("tokens > 0 and share > 0")
+    own["room"] = own["tokens"] / own["share"]
+    own = own.sort_values("room")
+    scarce = (own["room"] * own["share"].sum() * MAX_GAIN < own["tokens"].sum()) | (own["share"].cumsum() <= SMALL)
+    return set(own.index[scarce]), own["room"][~scarce].min()
+
+
 def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
     """Tokens to keep of each cell, at most ``tokens``, so that each margin has its target shares.
 
-    Starts with as many tokens as each margin allows by itself, and takes fewer
-    until all hold together.  Where they can't, because combinations are
-    missing, the closest result is taken.
+    Scarce names keep all their tokens and fall short of their target.  Starts
+    with as many tokens as the other names of each margin allow by itself, and
+    takes fewer until all hold together.  Where they can't, because
+    combinations are missing, the closest result is taken.
     """
-    have = cells["tokens"].to_numpy(float)
-    size = min([have.sum(), *((cells.groupby(m)["tokens"].sum() / t[t > 0]).min() for m, t in targets.items())])
-    margins = [(*pd.factorize(cells[m]), cells[m].map(t).fillna(0).to_numpy()) for m, t in targets.items()]
-    best = (np.inf, have)
+    shares = {m: cells[m].map(t).fillna(0).to_numpy(float) for m, t in targets.items()}
+    have = np.where(np.all([s > 0 for s in shares.values()], axis=0), cells["tokens"].to_numpy(float), 0)
+    whole, size = np.zeros(len(cells), bool), have.sum()
+    for m, t in targets.items():
+        names, room = scarce_names(pd.Series(have).groupby(cells[m].to_numpy()).sum(), t)
+        whole |= cells[m].isin(names).to_numpy()
+        size = np.nanmin([size, room])
+    fixed, free = np.where(whole, have, 0), np.where(whole, 0, have)
+    margins = [(pd.factorize(cells[m])[0], share) for m, share in shares.items()]
+    best = (np.inf, free)
     for _ in range(SIZES):
-        keep = have * (size / max(1.0, have.sum()))
+        # Tokens that each name still needs, with one sum for all margins.
+        goals = []
+        for at, share in margins:
+            named = np.bincount(at, free) > 0
+            want = np.zeros(len(named))
+            want[at] = size * share
+            goals.append(np.where(named, np.maximum(0, want - np.bincount(at, fixed)), 0))
+        total = min(g.sum() for g in goals)
+        goals = [g * (total / max(1e-12, g.sum())) for g in goals]
+        keep = free * (total / max(1.0, free.sum()))
         for _ in range(ROUNDS):
             before, off = keep, 0.0
-            for at, _, share in margins:
-                now = np.bincount(at, keep)[at]
-                off = max(off, np.abs(now - size * share).max(initial=0) / max(1.0, size))
-                keep = np.minimum(have, keep * size * share / np.maximum(1e-12, now))
+            for (at, _), goal in zip(margins, goals):
+                now = np.bincount(at, keep)
+                off = max(off, np.abs(now - goal).max(initial=0) / max(1.0, size))
+                keep = np.minimum(free, keep * (goal / np.maximum(1e-12, now))[at])
             if np.abs(keep - before).max(initial=0) <= PRECISION * max(1.0, size):
                 break
         if off < best[0]:
@@ -121,7 +156,7 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
         if off <= CLOSE:
             break
         size *= 0.9
-    return best[1]
+    return fixed + best[1]
 
 
 def fill_targets(cells: pd.DataFrame, given: dict[str, dict]) -> dict[str, pd.Series]:

@@ -25,6 +25,17 @@ def test_raking_meets_all_margins():
         assert np.abs(share - t).max() < 0.02
 
 
+def test_rare_names_do_not_shrink_the_mix(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.1"), "documents").select("doc_id", "text", "lang", "source")
+    # Made up for the test: one document with a source and a language of its own.
+    stray = spark.createDataFrame([(-1, "a stray note", None, "stray")], docs.schema)
+    rows, more = (mix_sources(d).drop("text").toPandas() for d in (docs, docs.union(stray)))
+    assert more.selected[more.doc_id == -1].all()
+    assert more.selected.sum() > 0.95 * rows.selected.sum() and more.selected.mean() > 0.5
+    few = mix_sources(docs.union(stray), {"source": {"stray": 1} | {r.source: 1 for r in docs.select("source").distinct().collect()}})
+    assert few.filter("selected").count() > 0.5 * len(rows)
+
+
 def test_mix(spark, data_root):
     docs = read_table(spark, os.path.join(data_root, "sf0.1"), "documents")
     rows = mix_sources(docs, {"lang": {"en": 1, "de": 1, "fr": 1, "es": 1}}).drop("text").toPandas()
