@@ -25,20 +25,33 @@ def _byte_symbols() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """Ids of a byte-level BPE vocabulary file; special tokens in a text are ordinary text."""
+    """Ids of a byte-level BPE vocabulary file; its added tokens have their own id wherever a text spells them out."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {t["content"] for t in model["added_tokens"]}
+        added = {t["content"]: t["id"] for t in model["added_tokens"]}
+        odd = [t["content"] for t in model["added_tokens"] if t["lstrip"] or t["rstrip"] or t["single_word"]]
+        if odd:
+            raise ValueError(f"added tokens that depend on the text around them are not supported: {odd}")
         symbols = _byte_symbols()
-        ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
         self.coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.dtype = np.uint16 if max(ranks.values()) < 2 ** 16 else np.uint32
+        self.dtype = np.uint16 if max([*ranks.values(), *added.values()]) < 2 ** 16 else np.uint32
+        self.added = {token: np.array([i], self.dtype).tobytes() for token, i in added.items()}
+        # Where several start at one place, the longest counts.
+        self.cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as packed numbers of ``dtype``."""
+        out, at = [], 0
+        for found in self.cut.finditer(text) if self.cut else ():
+            out += [self._encode_plain(text[at:found.start()]), self.added[found.group()]]
+            at = found.end()
+        return b"".join([*out, self._encode_plain(text[at:])]) if out else self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
         known, chunks = self.known, CHUNK.findall(text)
         try:
             return b"".join([known[c] for c in chunks])
