@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ RUN_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 LOWEST_ID = -(2 ** 63)
+LONG_WORD = 64
+# Masks that keep the first 0 to 8 bytes of a little-endian value.
+LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -86,7 +90,9 @@ class Spans:
     """Hashes of any spans of a sequence, from running sums of its weighted values.
 
     Equal spans have equal hashes wherever they stand, so hashes can be
-    compared between tasks.
+    compared between tasks.  Values that are hashes themselves may be trusted
+    to tell short spans apart.  Spans of bytes may not: some long strings of
+    few different bytes share a hash.
     """
 
     def __init__(self, values: np.ndarray, base: int = BASE):
@@ -120,6 +126,22 @@ class Words:
         return np.searchsorted(self.row, np.arange(rows + 1))
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each word, eight bytes at a time; the few very long words are hashed whole."""
+    size = end - start
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    h = mix(size.astype(np.uint64) * np.uint64(BASE) ^ eight[start] & LOW_BYTES[np.minimum(size, 8)])
+    for at in range(8, LONG_WORD, 8):
+        more = np.flatnonzero(size > at)
+        if not len(more):
+            return h
+        h[more] = mix(h[more] * np.uint64(BASE) ^ eight[start[more] + at] & LOW_BYTES[np.minimum(size[more] - at, 8)])
+    for i in np.flatnonzero(size > LONG_WORD).tolist():
+        h[i] = xxhash.xxh3_64_intdigest(data[start[i]:end[i]])
+    return h
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     n = len(data)
     if not n:
@@ -133,4 +155,4 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[edges - 1] = True
     start, end = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
-    return Words(row, start, end, Spans(data).hashes(start, end))
+    return Words(row, start, end, word_hashes(data, start, end))
