@@ -40,6 +40,24 @@ def best_pattern(sizes: np.ndarray, worth: np.ndarray, room: int) -> tuple[float
     return float(best[room]), counts
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination.
+
+    Elementwise on purpose: the threads of a linear algebra library can stall
+    in a process that starts others, as Spark's driver does.
+    """
+    n = len(matrix)
+    both = np.concatenate([matrix, np.eye(n)], axis=1)
+    for i in range(n):
+        pivot = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, pivot]] = both[[pivot, i]]
+        both[i] /= both[i, i]
+        factor = both[:, i].copy()
+        factor[i] = 0
+        both -= factor[:, None] * both[i]
+    return both[:, n:]
+
+
 def patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, rounded down from the linear program's optimum.
 
@@ -49,18 +67,18 @@ def patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[np.
     if not len(sizes):
         return []
     columns = np.diag(room // sizes).astype(float)
-    inverse, used = np.linalg.inv(columns), demand / (room // sizes)
+    inverse, used = np.diag(1 / (room // sizes)), demand / (room // sizes)
     for turn in range(MAX_COLUMNS):
         value, column = best_pattern(sizes, inverse.sum(axis=0), room)
         if value <= 1 + TOLERANCE:
             break
-        change = inverse @ column
+        change = (inverse * column).sum(axis=1)
         ratio = np.where(change > 1e-9, used / np.maximum(change, 1e-9), np.inf)
         out = int(ratio.argmin())
         columns[:, out] = column
         if turn % 50 == 49:
-            inverse = np.linalg.inv(columns)
-            used = inverse @ demand
+            inverse = inverted(columns)
+            used = (inverse * demand).sum(axis=1)
         else:
             step = ratio[out]
             used = used - step * change

@@ -1,4 +1,4 @@
-"""Byte-level BPE token ids, with a memory of text chunks that come again."""
+"""Token ids of texts, and the bytes that each id stands for."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import sentencepiece
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Unicode's white space.  No token reaches from another character into white
-# space after it, so a text can be cut there.
-_GAP = r"\t-\r \x85\xa0  -     　"
-CHUNK = re.compile(f"[{_GAP}]*[^{_GAP}]+|[{_GAP}]+")
-MAX_CHUNKS = 400_000
+# The splitting pattern can't take runs of white space much longer than this.
+LONG_GAP = 100_000
+_GAP = re.compile(r"\s{%d}" % LONG_GAP)
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -28,6 +28,7 @@ class ByteTokenizer:
     """Ids of a byte-level BPE vocabulary file; its added tokens have their own id wherever a text spells them out."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         added = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -36,35 +37,51 @@ class ByteTokenizer:
             raise ValueError(f"added tokens that depend on the text around them are not supported: {odd}")
         symbols = _byte_symbols()
         ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
+        self.token_bytes = [b""] * (1 + max([*ranks.values(), *added.values()]))
+        for token, i in ranks.items():
+            self.token_bytes[i] = token
         self.coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.dtype = np.uint16 if max([*ranks.values(), *added.values()]) < 2 ** 16 else np.uint32
         self.added = {token: np.array([i], self.dtype).tobytes() for token, i in added.items()}
         # Where several start at one place, the longest counts.
         self.cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as packed numbers of ``dtype``."""
         out, at = [], 0
         for found in self.cut.finditer(text) if self.cut else ():
-            out += [self._encode_plain(text[at:found.start()]), self.added[found.group()]]
+            out += [self.encode_plain(text[at:found.start()]), self.added[found.group()]]
             at = found.end()
-        return b"".join([*out, self._encode_plain(text[at:])]) if out else self._encode_plain(text)
+        return b"".join([*out, self.encode_plain(text[at:])]) if out else self.encode_plain(text)
 
-    def _encode_plain(self, text: str) -> bytes:
-        known, chunks = self.known, CHUNK.findall(text)
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            if len(known) > MAX_CHUNKS:
-                known.clear()
-        for chunk in set(chunks):
-            if chunk not in known:
-                known[chunk] = np.array(self.coder.encode_ordinary(chunk), self.dtype).tobytes()
-        return b"".join([known[c] for c in chunks])
+    def encode_plain(self, text: str) -> bytes:
+        """As ``encode``, but added tokens in the text are text like any other."""
+        if len(text) >= LONG_GAP and _GAP.search(text):
+            slow = Tokenizer.from_file(self.path)
+            slow.encode_special_tokens = True
+            return np.array(slow.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return np.array(self.coder.encode_ordinary(text), self.dtype).tobytes()
+
+
+class PieceTokenizer:
+    """Ids of a sentencepiece model file."""
+
+    def __init__(self, path: str):
+        self.coder = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = [self.coder.id_to_piece(i) for i in range(self.coder.get_piece_size())]
+        self.token_bytes = [bytes([int(p[3:5], 16)]) if self.coder.is_byte(i) else p.replace("\u2581", " ").encode()
+                            for i, p in enumerate(pieces)]
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.coder.encode(text), np.int64)
 
 
 @lru_cache(1)
 def tokenizer(path: str) -> ByteTokenizer:
     """One tokenizer for each Python worker."""
     return ByteTokenizer(path)
+
+
+@lru_cache(1)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    return PieceTokenizer(path)

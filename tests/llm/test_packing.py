@@ -44,7 +44,8 @@ def test_tokenizer(path):
     texts = [t or "" for _, t in made_up_texts()] + ["a\n\n\nb  c \t d\x1c\x1d !\x1c e\x85\xa0f 　 g's don't 12ab3 <html> ", "\x00  x﻿", "🙂🙂 🙂"]
     # Made up for the test: texts that spell out the vocabulary's added token.
     texts += ["<|endoftext|>", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b<|endoftext|", "x <|endoftext|>\n"]
-    for text in texts * 2:
+    texts += ["x" + " " * 1_100_000 + "y"]
+    for text in texts:
         assert np.frombuffer(got.encode(text), got.dtype).tolist() == want.encode(text, add_special_tokens=False).ids
 
 
