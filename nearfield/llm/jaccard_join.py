@@ -41,7 +41,10 @@ from nearfield.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BYTES_PER_SHINGLE = 7
-BITS_PER_SHINGLE = 4
+BITS_PER_SHINGLE = 2
+# Bytes of a shingle's hash that the sketch sees.
+KEY_BYTES = 5
+SKETCHED = np.uint64(2 ** 64 - 2 ** (64 - 8 * KEY_BYTES))
 # Shingles that one task searches: small groups share a task, larger ones are cut into parts.
 TASK_SHINGLES = 1 << 21
 # How much dearer it is to probe a long list than to merge it, per doubling of its length.
@@ -125,16 +128,16 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather_keys(own for batch in batches for own in shingle_sets(batch, shingle_words))
+        yield from gather_keys((own & SKETCHED for batch in batches for own in shingle_sets(batch, shingle_words)), KEY_BYTES)
 
     repeated = repeated_keys(texts.select("text").mapInArrow(keys, KEYS_SCHEMA), TwoBlooms,
-                             sketch_bits(texts, BYTES_PER_SHINGLE, BITS_PER_SHINGLE))
+                             sketch_bits(texts, BYTES_PER_SHINGLE, BITS_PER_SHINGLE), KEY_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, same, held = [], [], []
             for own in shingle_sets(batch, shingle_words):
-                shared = own[repeated.value.test(own)]
+                shared = own[repeated.value.test(own & SKETCHED)]
                 hopeful = len(own) and len(shared) >= least_shared(len(own), percent)
                 n.append(len(own))
                 same.append(xxhash.xxh3_64_intdigest(own.tobytes()) - 2 ** 63 if hopeful else None)
@@ -160,13 +163,14 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
 def class_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between classes (``class, n, tokens``), enough to connect all that are similar."""
     spark = classes.sparkSession
-    held = materialize(classes).select("class", "n", F.explode("tokens").alias("token"))
+    classes = materialize(classes)
+    held = classes.select("class", F.explode("tokens").alias("token"))
     spread = held.groupBy("token").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1")
     least = F.ceil(F.col("n") * percent / 100).cast("int")
     # Shingles from rare to frequent; those of no other class come first and are not listed.
-    ranked = (held.join(spread, "token").groupBy("class", "n")
+    ranked = (held.join(spread, "token").groupBy("class")
               .agg(F.sort_array(F.collect_list(F.struct("spread", "token"))).alias("ranked"))
-              .filter(F.size("ranked") >= least))
+              .join(classes.select("class", "n"), "class").filter(F.size("ranked") >= least))
     ranked = materialize(ranked.select("class", "n", F.col("ranked.token").alias("tokens")))
     rare = ranked.select("class", F.explode(F.slice("tokens", 1, F.size("tokens") - least + 1)).alias("token"))
     stars = (rare.join(rare.groupBy("token").agg(F.min("class").alias("low")), "token")

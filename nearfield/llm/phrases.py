@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearfield.llm.sketches import KEYS_SCHEMA, MAX_BITS, MIN_BITS, TwoBlooms, gather_keys, repeated_keys
+from nearfield.llm.sketches import KEYS_SCHEMA, MAX_BITS, MIN_BITS, TwoBlooms, gather_keys, packed, repeated_keys, unpacked
 from nearfield.llm.texts import Spans, Words, find_words, mix, text_runs, whole_text
 from nearfield.session import materialize
 from nearfield.sources.tables import read_table
@@ -48,7 +48,9 @@ BITS_PER_CANDIDATE = 16
 # Parts in which the phrases of one language are ranked first.
 RANK_PARTS = 64
 BREAK = 10
-COUNTED = np.dtype([("key", np.uint64), ("count", np.uint32)])
+# Bytes of a phrase's hash that are used; phrases that share them are only counted in vain.
+KEY_BYTES = 6
+HASHED = np.uint64(2 ** 64 - 2 ** (64 - 8 * KEY_BYTES))
 # Bytes with A-Z lower-cased and all that ends a piece as a line end.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
@@ -71,7 +73,7 @@ def find_phrases(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, longe
     spans, out = Spans(words.hash), []
     for n in range(1, min(longest, len(piece)) + 1):
         first = np.flatnonzero(piece[n - 1:] == piece[:len(piece) - n + 1])
-        out.append(Phrases(n, first, mix(spans.rolling(n)[first] ^ langs[words.row[first]])))
+        out.append(Phrases(n, first, mix(spans.rolling(n)[first] ^ langs[words.row[first]]) & HASHED))
     return words, out
 
 
@@ -117,29 +119,25 @@ def shard_candidates(texts: DataFrame, min_count: int, longest: int, shards: int
         keys, counts = np.unique(keys, return_counts=True)
         part = (keys >> np.uint64(64 - slice_bits)).astype(np.int64)
         edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        once, again = [], []
-        for own, n in zip(np.split(keys, edges[1:]), np.split(counts, edges[1:])):
-            once.append(own[n == 1].tobytes())
-            more = np.zeros(int((n > 1).sum()), COUNTED)
-            more["key"], more["count"] = own[n > 1], n[n > 1]
-            again.append(more.tobytes())
+        split = [(own[n == 1], own[n > 1], n[n > 1]) for own, n in zip(np.split(keys, edges[1:]), np.split(counts, edges[1:]))]
         return pa.record_batch([pa.array(part[edges]), pa.array([shard] * len(edges), pa.int64()),
-                                pa.array(once, pa.binary()), pa.array(again, pa.binary())],
-                               names=["slice", "shard", "once", "again"])
+                                pa.array([packed(once, KEY_BYTES) for once, _, _ in split], pa.binary()),
+                                pa.array([packed(again, KEY_BYTES) for _, again, _ in split], pa.binary()),
+                                pa.array([n.astype(np.uint32).tobytes() for _, _, n in split], pa.binary())],
+                               names=["slice", "shard", "once", "again", "counts"])
 
     def mine(part: pa.Table) -> pa.Table:
         """Phrases of one slice that are frequent in any of the shards."""
         frequent = [np.zeros(0, np.uint64)]
-        rows = list(zip(*[part.column(c).to_pylist() for c in ("shard", "once", "again")]))
+        rows = list(zip(*[part.column(c).to_pylist() for c in ("shard", "once", "again", "counts")]))
         for shard in {r[0] for r in rows}:
-            once = np.frombuffer(b"".join(r[1] for r in rows if r[0] == shard), np.uint64)
-            again = np.frombuffer(b"".join(r[2] for r in rows if r[0] == shard), COUNTED)
-            keys, counts = summed(np.concatenate([once, again["key"]]),
-                                  np.concatenate([np.ones(len(once), np.int64), again["count"].astype(np.int64)]))
+            once, again, counts = (b"".join(r[i] for r in rows if r[0] == shard) for i in (1, 2, 3))
+            counts = np.concatenate([np.ones(len(once) // KEY_BYTES, np.int64), np.frombuffer(counts, np.uint32).astype(np.int64)])
+            keys, counts = summed(unpacked(once + again, KEY_BYTES), counts)
             frequent.append(keys[counts >= local])
         return pa.table({"keys": pa.array([np.unique(np.concatenate(frequent)).tobytes()], pa.binary())})
 
-    return (texts.mapInArrow(deal, "slice long, shard long, once binary, again binary")
+    return (texts.mapInArrow(deal, "slice long, shard long, once binary, again binary, counts binary")
             .groupBy("slice").applyInArrow(mine, "keys binary"))
 
 

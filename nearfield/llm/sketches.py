@@ -46,7 +46,19 @@ def cells(keys: np.ndarray, slice_size: int, row: int) -> np.ndarray:
     return (((keys << np.uint64(SLICE_BITS)) * _FACTORS[row]) >> (np.uint64(64) - bits)).astype(np.int64)
 
 
-def key_rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+def packed(keys: np.ndarray, width: int) -> bytes:
+    """The highest ``width`` bytes of each key."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:].tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """Keys from ``packed``, with zeros for the bytes left out."""
+    keys = np.zeros((len(data) // width, 8), np.uint8)
+    keys[:, 8 - width:] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return keys.view("<u8").ravel().astype(np.uint64, copy=False)
+
+
+def key_rows(keys: np.ndarray, width: int = 8) -> Iterator[pa.RecordBatch]:
     """Keys of a task as one row per slice: those met once, those met again, and counts of those that may be heavy.
 
     A key that is heavy over all tasks has half that share in tasks that count it.
@@ -56,8 +68,8 @@ def key_rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     least = max(2, HEAVY_SHARE * len(keys) / 2)
     once, again, heavy = [], [], []
     for part, n in zip(np.split(distinct, edges[1:]), np.split(counts, edges[1:])):
-        once.append(part[n == 1].tobytes())
-        again.append(part[n > 1].tobytes())
+        once.append(packed(part[n == 1], width))
+        again.append(packed(part[n > 1], width))
         top = np.zeros(int((n >= least).sum()), HEAVY)
         top["key"], top["count"] = part[n >= least], n[n >= least]
         heavy.append(top.tobytes())
@@ -66,16 +78,17 @@ def key_rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
                           names=["slice", "once", "again", "heavy"])
 
 
-def gather_keys(chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def gather_keys(chunks: Iterator[np.ndarray], width: int = 8) -> Iterator[pa.RecordBatch]:
+    """Rows of ``key_rows`` for many keys; with less than 8 bytes of ``width``, lower bytes must be zero."""
     held, size = [], 0
     for keys in chunks:
         held.append(keys)
         size += len(keys)
         if size >= KEYS_AT_ONCE:
-            yield from key_rows(np.concatenate(held))
+            yield from key_rows(np.concatenate(held), width)
             held, size = [], 0
     if size:
-        yield from key_rows(np.concatenate(held))
+        yield from key_rows(np.concatenate(held), width)
 
 
 class TwoBlooms:
@@ -137,7 +150,7 @@ class Repeated:
         return found
 
 
-def repeated_keys(keys: DataFrame, kind: type[TwoBlooms] | type[CountMin], bits: int) -> Broadcast:
+def repeated_keys(keys: DataFrame, kind: type[TwoBlooms] | type[CountMin], bits: int, width: int = 8) -> Broadcast:
     """Merge the rows of ``key_rows`` and broadcast a ``Repeated`` of at most ``bits`` bits.
 
     Keys must come in such a way that a key's second occurrence is either in
@@ -145,17 +158,19 @@ def repeated_keys(keys: DataFrame, kind: type[TwoBlooms] | type[CountMin], bits:
     """
     split_rows = kind is CountMin
     size = (bits >> SLICE_BITS) // (ROWS if split_rows else 1)
-    merged = keys.repartition("slice").mapInArrow(_merger(kind, size), "slice int, bits binary, total long, heavy binary").collect()
-    width = (bits >> SLICE_BITS) // 8
-    out = np.zeros(width << SLICE_BITS, np.uint8)
-    for row in merged:
-        out[row.slice * width:(row.slice + 1) * width] = np.frombuffer(row.bits, np.uint8)
-    top = np.concatenate([np.zeros(0, HEAVY), *[np.frombuffer(row.heavy, HEAVY) for row in merged]])
-    heavy = top["key"][top["count"] >= HEAVY_SHARE * sum(row.total for row in merged) / 2]
+    merged = (keys.repartition("slice")
+              .mapInArrow(_merger(kind, size, width), "slice int, bits binary, total long, heavy binary").toArrow())
+    step = (bits >> SLICE_BITS) // 8
+    out = np.zeros(step << SLICE_BITS, np.uint8)
+    for k, own in zip(merged.column("slice").to_pylist(), merged.column("bits")):
+        out[k * step:(k + 1) * step] = np.frombuffer(own.as_buffer(), np.uint8)
+    top = np.concatenate([np.zeros(0, HEAVY), *[np.frombuffer(own, HEAVY) for own in merged.column("heavy").to_pylist()]])
+    heavy = top["key"][top["count"] >= HEAVY_SHARE * sum(merged.column("total").to_pylist()) / 2]
+    del merged
     return keys.sparkSession.sparkContext.broadcast(Repeated(out, size, split_rows, np.sort(heavy)))
 
 
-def _merger(kind: type, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _merger(kind: type, size: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, TwoBlooms | CountMin] = {}
         totals: Counter[int] = Counter()
@@ -164,10 +179,10 @@ def _merger(kind: type, size: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
             for k, once, again, top in zip(*[c.to_pylist() for c in batch.columns]):
                 if k not in slices:
                     slices[k], heavy[k] = kind(size), Counter()
-                slices[k].add(np.frombuffer(once, np.uint64), np.frombuffer(again, np.uint64))
+                slices[k].add(unpacked(once, width), unpacked(again, width))
                 top = np.frombuffer(top, HEAVY)
                 heavy[k].update(dict(zip(top["key"].tolist(), top["count"].tolist())))
-                totals[k] += len(once) // 8 + len(again) // 4
+                totals[k] += (len(once) + 2 * len(again)) // width
         for k, sketch in slices.items():
             # No more than this many can have the share.
             top = np.array(heavy[k].most_common(int(2 / HEAVY_SHARE)), HEAVY)
