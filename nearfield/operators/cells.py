@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Stands for the distance of pairs whose weighted sum is negative: after every number, before excluded pairs.
+NOT_A_NUMBER = np.finfo(np.float64).max
 # Candidates compared with a query at once inside a cell.
 TILE_ROWS = 512
 # Queries searched at once inside a cell.
@@ -48,7 +50,7 @@ def split_space(points: np.ndarray, weights: np.ndarray, most: float) -> SpaceTr
         node, rows = stack.pop()
         if len(rows) <= max(most, 1):
             continue
-        f = int(np.argmax(weights * rows.var(axis=0)))
+        f = int(np.argmax(np.abs(weights) * rows.var(axis=0)))
         values = np.sort(rows[:, f])
         if values[0] == values[-1]:
             continue
@@ -65,18 +67,39 @@ def split_space(points: np.ndarray, weights: np.ndarray, most: float) -> SpaceTr
     return SpaceTree(np.array(feature), np.array(cut), np.array(child))
 
 
-def box_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _ranked(d2: np.ndarray, digits: int | None) -> np.ndarray:
+    """Squared distances for ranking: negative sums come last, and rounded distances tie."""
+    d2 = np.where(d2 < 0, NOT_A_NUMBER, d2)
+    return d2 if digits is None else np.round(np.sqrt(d2), digits) ** 2
+
+
+def box_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray, weights: np.ndarray,
+             digits: int | None = None) -> np.ndarray:
     """Squared distance of every point from every box.
 
     Summed in feature order like the distances themselves, and rounding
     keeps order, so a gap never exceeds the distance of a row in the box.
+    Where a weight is negative, the far side of the box counts.  A feature
+    that a point lacks (NaN) adds nothing.
     """
     total = np.zeros((len(points), len(low)))
     for j, w in enumerate(weights):
-        x = points[:, j:j + 1]
-        gap = np.maximum(np.maximum(low[None, :, j] - x, x - high[None, :, j]), 0.0)
+        below, above = low[None, :, j] - points[:, j:j + 1], points[:, j:j + 1] - high[None, :, j]
+        gap = np.fmax(np.fmax(below, above) if w >= 0 else -np.fmin(below, above), 0.0)
         total += w * (gap * gap)
-    return total
+    return _ranked(np.maximum(total, 0.0), digits)
+
+
+def squared_distances(points: np.ndarray, rows: np.ndarray, weights: np.ndarray, digits: int | None = None) -> np.ndarray:
+    """Squared distance of every point from every row over the features that the point has."""
+    total = np.zeros((len(points), len(rows)))
+    for j, w in enumerate(weights):
+        diff = points[:, j:j + 1] - rows[None, :, j]
+        missing = np.isnan(points[:, j])
+        if missing.any():
+            diff[missing] = 0.0
+        total += w * (diff * diff)
+    return _ranked(total, digits)
 
 
 def smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
@@ -104,7 +127,7 @@ def smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
 
 
 def nearest_rows(qid: np.ndarray, queries: np.ndarray, limit: np.ndarray, cid: np.ndarray, cands: np.ndarray,
-                 k: int, weights: np.ndarray, exclude_self: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 k: int, weights: np.ndarray, exclude_self: bool, digits: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query rows, candidate rows and squared distances of each query's ``k`` nearest within its ``limit``.
 
     Candidates are cut into tiles.  A query first meets its nearest tile,
@@ -119,7 +142,7 @@ def nearest_rows(qid: np.ndarray, queries: np.ndarray, limit: np.ndarray, cid: n
     for start in range(0, len(queries), TILE_QUERIES):
         part = slice(start, start + TILE_QUERIES)
         q, ids = queries[part], qid[part]
-        gaps = box_gaps(q, low, high, weights)
+        gaps = box_gaps(q, low, high, weights, digits)
         first = gaps.argmin(axis=1)
         key = np.full((len(q), k), np.inf)
         near = np.full((len(q), k), -1)
@@ -129,10 +152,7 @@ def nearest_rows(qid: np.ndarray, queries: np.ndarray, limit: np.ndarray, cid: n
                 rows = np.flatnonzero(((first == t) == own) & (gaps[:, t] <= reach))
                 if len(rows) == 0:
                     continue
-                d2 = np.zeros((len(rows), len(members)))
-                for j, w in enumerate(weights):
-                    diff = q[rows, j:j + 1] - cands[None, members, j]
-                    d2 += w * (diff * diff)
+                d2 = squared_distances(q[rows], cands[members], weights, digits)
                 if exclude_self:
                     d2[ids[rows, None] == cid[None, members]] = np.inf
                 keys = np.concatenate([key[rows], d2], axis=1)

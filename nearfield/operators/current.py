@@ -16,6 +16,9 @@ from nearfield.sources.feed import scan_delimited
 
 REF_POSITION = 0
 MAKE_POSITION = 7
+# Fields that appraisals ignore; each word of the description is a detail of its own.
+DETAIL_POSITIONS = {"region": 2, "make": 7, "model": 8, "drive": 16, "color": 17}
+DESCRIPTION_POSITION = 18
 RECORD_COLUMNS = ("feed", "received_at", *LISTING_COLUMNS[1:])
 
 
@@ -72,3 +75,19 @@ def best_discounts(appraised: DataFrame, per_feed: int) -> DataFrame:
                   .filter("discount > 0"))
     order = Window.partitionBy("feed").orderBy(F.desc("discount"), "id")
     return discounted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_feed)
+
+
+def detail_ratios(appraised: DataFrame) -> DataFrame:
+    """``detail, value, listings, price_ratio`` of every detail in appraised feed lines.
+
+    ``price_ratio`` is the sum of asking prices over the sum of appraisals.
+    Values are compared in lower case; a word counts once per listing.
+    """
+    split = scan_delimited(appraised, keep=("price", "appraisal"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.get("fields", DESCRIPTION_POSITION)), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    fields = [F.struct(F.lit(name).alias("detail"), F.trim(F.lower(F.get("fields", at))).alias("value"))
+              for name, at in DETAIL_POSITIONS.items()]
+    said = F.concat(F.array(*fields), F.coalesce(
+        F.transform(words, lambda w: F.struct(F.lit("word").alias("detail"), w.alias("value"))), F.array()))
+    return (split.select("price", "appraisal", F.inline(said)).filter("value <> ''").groupBy("detail", "value")
+            .agg(F.count(F.lit(1)).alias("listings"), (F.sum("price") / F.sum("appraisal")).alias("price_ratio")))

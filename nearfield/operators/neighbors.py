@@ -19,7 +19,7 @@ the same rows:
     query matrix is shipped to every task, which keeps a running top ``k``
     per query over its candidate partition in NumPy; a window merges the
     partitions.  The default for spaces without discrete features (such as
-    embedding vectors) and for signed weights.
+    embedding vectors).
 
 ``cells``
     For spaces with discrete features (vocabulary codes), such as listings.
@@ -29,6 +29,8 @@ the same rows:
     within that bound are searched as well.  Queries and candidates meet by
     cell in the executors, candidates of cells that no query visits are not
     shuffled, and the work per query stays about level as the table grows.
+    The cells can be kept (``cell_index``) and searched again with other
+    queries, weights or parts of the table.
 
 Distances sum squared differences in feature order, ``w * (d * d)`` when
 weighted, so every engine that follows that order gets identical doubles
@@ -38,7 +40,8 @@ and therefore identical tie order.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -46,7 +49,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.operators.cells import box_gaps, nearest_rows, smallest, split_space
+from nearfield.operators.cells import NOT_A_NUMBER, box_gaps, nearest_rows, smallest, split_space
 from nearfield.session import materialize, small_enough
 
 # Largest query side that is broadcast by the brute-force strategy.
@@ -65,6 +68,8 @@ VISIT_ROWS = 1024
 # Neighbour rows that a task returns for one part of a cell at most, and candidates that it holds.
 MAX_TASK_NEIGHBORS = 2_000_000
 MAX_TASK_CANDIDATES = 500_000
+# Pairs of a query and a candidate that a task is given to compare.
+PAIRS_PER_TASK = 20_000_000
 # Spark limits ranked rows before the shuffle up to this rank by default.
 WINDOW_LIMIT = 1000
 # Parts that a key's rows are ranked in beyond that.
@@ -77,12 +82,14 @@ class FeatureSpace:
 
     ``discrete`` names the features that take few exact values (vocabulary
     codes); a space that has some is searched by cells.  ``weights`` (one per
-    feature, default 1) multiply the squared differences.
+    feature, default 1) multiply the squared differences.  Distances rounded
+    to ``digits`` decimals tie when they differ by less.
     """
 
     features: tuple[str, ...]
     discrete: tuple[str, ...] = ()
     weights: tuple[float, ...] | None = None
+    digits: int | None = None
 
     def weight(self, f: str) -> float:
         if self.weights is None:
@@ -93,7 +100,7 @@ class FeatureSpace:
         return np.array([self.weight(f) for f in self.features])
 
     def with_weights(self, weights) -> "FeatureSpace":
-        return FeatureSpace(self.features, self.discrete, tuple(float(w) for w in weights))
+        return replace(self, weights=tuple(float(w) for w in weights))
 
     @property
     def signed(self) -> bool:
@@ -180,11 +187,14 @@ def _meet(visits: DataFrame, cands: DataFrame, sizes: dict[int, int], space: Fea
     """
     spark = cands.sparkSession
     visits = materialize(visits)
+    counts = visits.groupBy("cell").count().collect()
     plan = [(r["cell"], _bounded(r["count"] * k, MAX_TASK_NEIGHBORS), _bounded(sizes[r["cell"]], MAX_TASK_CANDIDATES))
-            for r in visits.groupBy("cell").count().collect()]
+            for r in counts]
     parts = F.broadcast(spark.createDataFrame(plan, "cell long, q_parts long, c_parts long"))
     keys = ["cell", "q_part", "c_part"]
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    # Tasks follow the pairs to compare, so that a few hundred queries don't pay for hundreds of tasks.
+    pairs = sum(r["count"] * sizes[r["cell"]] for r in counts)
+    tasks = max(_bounded(pairs, PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
@@ -205,7 +215,7 @@ def _meet(visits: DataFrame, cands: DataFrame, sizes: dict[int, int], space: Fea
             return pd.DataFrame({name: [] for name in schema.names})
         q_row, c_row, d2 = nearest_rows(
             q["query_id"].to_numpy(), q[names].to_numpy(np.float64), q["reach"].to_numpy(np.float64),
-            c["neighbor_id"].to_numpy(), c[feats].to_numpy(np.float64), k, weights, exclude_self)
+            c["neighbor_id"].to_numpy(), c[feats].to_numpy(np.float64), k, weights, exclude_self, space.digits)
         out = c[["neighbor_id", *payload]].iloc[c_row].reset_index(drop=True)
         return out.assign(query_id=q["query_id"].to_numpy()[q_row], d2=d2)[schema.names]
 
@@ -215,36 +225,67 @@ def _meet(visits: DataFrame, cands: DataFrame, sizes: dict[int, int], space: Fea
             .cogroup(right.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(search, schema))
 
 
-def knn_cells(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
-              query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
-              exclude_self: bool = False, stretch: float = 0.0) -> DataFrame:
-    """kNN over cells of the feature space (see module notes).
+@dataclass(frozen=True)
+class CellIndex:
+    """Candidates stored with their cells, and the box of each cell.
 
-    Exact with ``stretch`` 0.  Otherwise cells further than the bound over
-    ``1 + stretch`` are left out, and a query's k-th distance is at most
-    ``1 + stretch`` times the exact one.  Every row needs a value in every
-    feature; ids are integers.
+    One index serves any weights of its features, any queries and any part of
+    its rows: the boxes bound them all.
+    """
+
+    table: DataFrame  # neighbor_id, payload columns, c_<feature> columns, cell
+    payload: tuple[str, ...]
+    boxes: pd.DataFrame  # cell, n, then the lowest and highest values of each feature
+
+    def sizes(self, keep: Callable[[Column], Column] | None) -> pd.DataFrame:
+        """``boxes`` with the cells and row counts that are left when only some ids may be neighbours."""
+        if keep is None:
+            return self.boxes
+        left = self.table.filter(keep(F.col("neighbor_id"))).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).toPandas()
+        return left.merge(self.boxes.drop(columns="n"), on="cell").sort_values("cell")
+
+
+def cell_index(candidates: DataFrame, space: FeatureSpace, k: int, candidate_id: str = "id",
+               payload: tuple[str, ...] = (), rows: int | None = None) -> CellIndex:
+    """Lay out cells for searches of about ``k`` neighbours and store the candidates with them.
+
+    Every row needs a value in every feature; ids are integers.  ``rows`` is
+    the number of candidates where it is known.
     """
-    if space.signed:
-        raise ValueError("cells need non-negative weights")
-    weights = space.weight_array()
-    want = k + exclude_self
     points = [F.col(f"c_{f}") for f in space.features]
     cands = candidates.select(F.col(candidate_id).cast("long").alias("neighbor_id"), *payload,
                               *[F.col(f).cast("double").alias(f"c_{f}") for f in space.features])
-    n = cands.count()
-    cells = min(_bounded(n, max(CELL_NEIGHBORS * want, MIN_CELL_ROWS)), MAX_CELLS)
+    n = cands.count() if rows is None else rows
+    cells = min(_bounded(n, max(CELL_NEIGHBORS * k, MIN_CELL_ROWS)), MAX_CELLS)
     share = min(1.0, SAMPLE_PER_CELL * cells / max(n, 1))
     sample = cands.select(*points).sample(share, seed=0).toPandas().to_numpy(np.float64)
-    tree = split_space(sample, weights, len(sample) / cells)
+    tree = split_space(sample, space.weight_array(), len(sample) / cells)
 
     @F.pandas_udf("long")
     def cell_of(*values: pd.Series) -> pd.Series:
         return pd.Series(tree.cells_of(np.column_stack([v.to_numpy(np.float64) for v in values])))
 
-    cands = materialize(cands.withColumn("cell", cell_of(*points)))
-    boxes = cands.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(p) for p in points],
-                                      *[F.max(p) for p in points]).orderBy("cell").toPandas()
+    table = materialize(cands.withColumn("cell", cell_of(*points)))
+    boxes = table.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(p).alias(f"low{i}") for i, p in enumerate(points)],
+                                      *[F.max(p).alias(f"high{i}") for i, p in enumerate(points)]).orderBy("cell").toPandas()
+    return CellIndex(table, payload, boxes)
+
+
+def search_cells(index: CellIndex, queries: DataFrame, space: FeatureSpace, k: int, query_id: str = "id",
+                 exclude_self: bool = False, stretch: float = 0.0,
+                 keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """kNN over the stored cells (see module notes), as ``knn_join`` returns it.
+
+    Exact with ``stretch`` 0.  Otherwise cells further than the bound over
+    ``1 + stretch`` are left out, and a query's k-th distance is at most
+    ``1 + stretch`` times the exact one.  ``keep`` says by id which candidates
+    may be neighbours.  A feature that a query lacks (null) is left out of its
+    distances.
+    """
+    weights = space.weight_array()
+    want = k + exclude_self
+    boxes = index.sizes(keep)
+    cands = index.table if keep is None else index.table.filter(keep(F.col("neighbor_id")))
     number, size = boxes["cell"].to_numpy(), boxes["n"].to_numpy()
     low, high = np.split(boxes.iloc[:, 2:].to_numpy(np.float64), 2, axis=1)
     names = [f"q_{f}" for f in space.features]
@@ -255,7 +296,7 @@ def knn_cells(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
             for batch in batches:
                 for start in range(0, len(batch) if len(number) else 0, VISIT_ROWS):
                     pdf = batch.iloc[start:start + VISIT_ROWS]
-                    gaps = box_gaps(pdf[names].to_numpy(np.float64), low, high, weights)
+                    gaps = box_gaps(pdf[names].to_numpy(np.float64), low, high, weights, space.digits)
                     first = np.zeros(gaps.shape, dtype=bool)
                     own = gaps.argmin(axis=1)
                     first[np.arange(len(pdf)), own] = True
@@ -272,13 +313,25 @@ def knn_cells(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     fields = ", ".join(["query_id long", *[f"`{name}` double" for name in names], "reach double", "cell long"])
     sizes = dict(zip(number.tolist(), size.tolist()))
     own = _meet(q.withColumn("reach", F.lit(float("inf"))).mapInPandas(visit(True), fields), cands, sizes, space, k,
-                payload, exclude_self)
-    own = materialize(_top_k(own, k, payload))
+                index.payload, exclude_self)
+    own = materialize(_top_k(own, k, index.payload))
     # Queries with fewer than k neighbours so far have met every candidate.
     reach = own.filter(F.col("rank") == k).select("query_id", F.col("d2").alias("reach"))
-    others = _meet(q.join(reach, "query_id").mapInPandas(visit(False), fields), cands, sizes, space, k, payload,
+    others = _meet(q.join(reach, "query_id").mapInPandas(visit(False), fields), cands, sizes, space, k, index.payload,
                    exclude_self)
-    return _top_k(own.select("query_id", "neighbor_id", "d2", *payload).unionByName(others), k, payload)
+    found = _top_k(own.select("query_id", "neighbor_id", "d2", *index.payload).unionByName(others), k, index.payload)
+    if not space.signed:
+        return found
+    return found.withColumn("d2", F.when(F.col("d2") < NOT_A_NUMBER, F.col("d2")).otherwise(F.lit(float("nan")))).withColumn(
+        "distance", F.sqrt("d2"))
+
+
+def knn_cells(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
+              query_id: str = "id", candidate_id: str = "id", payload: tuple[str, ...] = (),
+              exclude_self: bool = False, stretch: float = 0.0) -> DataFrame:
+    """One search over cells made for it."""
+    index = cell_index(candidates, space, k + exclude_self, candidate_id, payload)
+    return search_cells(index, queries, space, k, query_id, exclude_self, stretch)
 
 
 # Largest query matrix (rows x features, 8 bytes each) shipped to every task
@@ -292,8 +345,6 @@ _BLOCK_CELLS = 4_000_000
 # Distance evaluations one block task is given before the candidates are
 # spread over more tasks.
 BLOCK_PAIRS_PER_TASK = 20_000_000
-# Sort key of a NaN distance: after every number, before excluded pairs.
-_NAN_KEY = np.finfo(np.float64).max
 
 
 def knn_blocks(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k: int,
@@ -381,7 +432,7 @@ def _blocks_pass(queries: DataFrame, candidates: DataFrame, space: FeatureSpace,
                     d2 = d2 + (diff * diff if weights is None else weights[j] * (diff * diff))
                 if signed:
                     d2[d2 < 0] = np.nan
-                key = np.where(np.isnan(d2), _NAN_KEY, d2)
+                key = np.where(np.isnan(d2), NOT_A_NUMBER, d2)
                 nid = np.broadcast_to(cnid[lo:hi], (nq, hi - lo))
                 if exclude_self:
                     key = np.where(qids[:, None] == nid, np.inf, key)
@@ -437,12 +488,12 @@ def knn_join(queries: DataFrame, candidates: DataFrame, space: FeatureSpace, k:
     the smaller ``neighbor_id``.  ``exclude_self`` drops pairs whose ids are
     equal (leave-one-out).  ``strategy`` is ``broadcast``, ``blocks``,
     ``cells`` or ``auto``, which goes by the kind of space alone: cells where
-    some features are discrete and no weight is negative, blocks otherwise.
+    some features are discrete, blocks otherwise.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if strategy == "auto":
-        strategy = "cells" if space.discrete and not space.signed else "blocks"
+        strategy = "cells" if space.discrete else "blocks"
     if strategy == "cells":
         return knn_cells(queries, candidates, space, k, query_id, candidate_id, payload, exclude_self)
     if strategy == "blocks":

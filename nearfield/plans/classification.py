@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearfield.operators import metrics, predict
 from nearfield.operators.features import FEATURES, band_expr
-from nearfield.operators.neighbors import FeatureSpace, knn_join
+from nearfield.operators.neighbors import FeatureSpace, knn_join, search_cells
 from nearfield.operators.split import check_split_size, held_out_expr, without_training_twins
 from nearfield.plans.common import (CLASSIFICATION_K, CLASSIFICATION_TEST_ROWS, DEFAULT_SEED, LISTING_SPACE,
                                     prepare_listings, split_listings)
@@ -35,7 +35,8 @@ def classify_bands(spark: SparkSession, data_dir: str, observed: bool = False,
     lo_hi = observed_bounds(spark, data_dir) if observed else (1000.0, 200000.0)
     points = prepared.scaled.select("id", band_expr(F.col("price"), *lo_hi).alias("band"), *FEATURES)
     split = split_listings(prepared, seed, n_test, value_cols=["band", *FEATURES], table=points)
-    nb = knn_join(split.test, split.training, LISTING_SPACE, k, payload=("band",))
+    nb = search_cells(prepared.index, split.test, LISTING_SPACE, k, keep=split.in_training)
+    nb = nb.withColumn("band", band_expr(F.col("price"), *lo_hi))
     votes = predict.classify_vote(nb, "band").withColumnRenamed("query_id", "id")
     return (split.test.select("id", F.col("band").alias("actual"))
             .join(votes, "id").select("id", F.col("actual").cast("int"), F.col("predicted").cast("int")))

@@ -10,14 +10,15 @@ is parsed once per job rather than once per branch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.operators.cleaning import Vocabulary, clean_listings, load_vocabulary
 from nearfield.operators.features import (CATEGORY_FEATURES, FEATURES, Bounds, bounds_frame,
                                           minmax_scale)
-from nearfield.operators.neighbors import FeatureSpace
+from nearfield.operators.neighbors import CellIndex, FeatureSpace, cell_index
 from nearfield.operators.split import check_split_size, held_out_expr, without_training_twins
 from nearfield.session import materialize
 from nearfield.sources.tables import CATEGORY_CODES, LISTING_LINES, read_table
@@ -62,6 +63,11 @@ class PreparedListings:
     def rows(self) -> int:
         return self.bounds.rows
 
+    @cached_property
+    def index(self) -> CellIndex:
+        """Cells over all scaled rows, laid out once and searched by every split, trial and weighting."""
+        return cell_index(self.scaled, LISTING_SPACE, REGRESSION_K, payload=("price",), rows=self.rows)
+
 
 def prepare_listings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> PreparedListings:
     vocab = vocabulary(spark, data_dir)
@@ -82,6 +88,7 @@ class Split:
 
     seed: int
     n_test: int
+    rows: int
     table: DataFrame   # scaled rows with ``held_out``
     training: DataFrame
     test: DataFrame    # held-out rows with no training twin
@@ -89,6 +96,9 @@ class Split:
     def training_rows(self) -> int:
         return self.training.count()
 
+    def in_training(self, id_col: Column) -> Column:
+        return ~held_out_expr(id_col, self.seed, self.n_test, self.rows)
+
 
 def split_listings(prepared: PreparedListings, seed: int = DEFAULT_SEED,
                    n_test: int = REGRESSION_TEST_ROWS, value_cols: list[str] | None = None,
@@ -99,4 +109,4 @@ def split_listings(prepared: PreparedListings, seed: int = DEFAULT_SEED,
     flagged = base.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, prepared.rows))
     training = flagged.filter(~F.col("held_out")).drop("held_out")
     test = materialize(without_training_twins(flagged, value_cols or VALUE_COLUMNS).drop("held_out"))
-    return Split(seed, n_test, flagged, training, test)
+    return Split(seed, n_test, prepared.rows, flagged, training, test)

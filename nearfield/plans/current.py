@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.operators import predict
-from nearfield.operators.current import best_discounts, fold_copies, identified_listings, price_guide
+from nearfield.operators.current import best_discounts, detail_ratios, fold_copies, identified_listings, price_guide
 from nearfield.operators.features import minmax_scale
 from nearfield.operators.neighbors import knn_join
 from nearfield.plans.common import LISTING_SPACE, REGRESSION_K, feed_lines, prepare_from_clean, vocabulary
@@ -21,8 +21,8 @@ def price_guide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_guide(fold_copies(listings))
 
 
-def bargain_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's 50 current listings that ask furthest below what the 105 most similar ones suggest."""
+def appraised_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings with their ``appraisal``, the rank-weighted price of the 105 most similar other ones."""
     vocab = vocabulary(spark, data_dir)
     prepared = prepare_from_clean(materialize(identified_listings(feed_lines(spark, data_dir), vocab)), vocab)
     current = materialize(fold_copies(prepared.clean))
@@ -30,5 +30,16 @@ def bargain_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     nb = knn_join(scaled, scaled, LISTING_SPACE, REGRESSION_K, payload=("price",), exclude_self=True)
     appraisals = predict.regress_rank(nb, REGRESSION_K).select(F.col("query_id").alias("id"),
                                                                F.col("predicted").alias("appraisal"))
-    best = best_discounts(current.join(appraisals, "id"), BARGAINS_PER_FEED)
+    return current.join(appraisals, "id")
+
+
+def bargain_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's 50 current listings that ask furthest below what the 105 most similar ones suggest."""
+    best = best_discounts(appraised_listings(spark, data_dir), BARGAINS_PER_FEED)
     return best.select("id", "feed", "rank", "listing_ref", "price", "appraisal", "discount")
+
+
+def overlooked_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far listings with each detail that appraisals ignore ask above or below them."""
+    appraised = appraised_listings(spark, data_dir).select(F.col("id").alias("line_id"), "price", "appraisal")
+    return detail_ratios(feed_lines(spark, data_dir).join(appraised, "line_id"))

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from nearfield.operators import metrics, predict, stats
 from nearfield.operators.features import FEATURES
-from nearfield.operators.neighbors import (FeatureSpace, knn_approx, knn_join, default_k,
-                                           pair_distance)
+from nearfield.operators.neighbors import APPROX_STRETCH, FeatureSpace, default_k, pair_distance, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_K, REGRESSION_TEST_ROWS,
                                     PreparedListings, Split, prepare_listings, split_listings)
 from nearfield.session import materialize, output_dir
@@ -57,10 +56,14 @@ def regression_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return RegressionRun(prepared, split_listings(prepared, seed, n_test))
 
 
-def neighbors(run: RegressionRun, k: int, space: FeatureSpace = LISTING_SPACE,
-              strategy: str = "auto") -> DataFrame:
+def neighbors(run: RegressionRun, k: int, space: FeatureSpace = LISTING_SPACE) -> DataFrame:
     """Exact ``k`` nearest training rows of every test row, with their price."""
-    return knn_join(run.test, run.training, space, k, payload=("price",), strategy=strategy)
+    return search_cells(run.prepared.index, run.test, space, k, keep=run.split.in_training)
+
+
+def approximate_neighbors(run: RegressionRun, k: int) -> DataFrame:
+    """As ``neighbors``, but without cells near the edge of a query's reach."""
+    return search_cells(run.prepared.index, run.test, LISTING_SPACE, k, stretch=APPROX_STRETCH, keep=run.split.in_training)
 
 
 def with_actual(predicted: DataFrame, test: DataFrame) -> DataFrame:
@@ -104,14 +107,14 @@ def knn_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 105 nearest training listings of every test listing."""
     run = regression_run(spark, data_dir)
-    nb = knn_approx(run.test, run.training, LISTING_SPACE, REGRESSION_K, payload=("price",))
+    nb = approximate_neighbors(run, REGRESSION_K)
     return nb.select("query_id", "neighbor_id", "rank", "distance", "price")
 
 
 def approx_knn_regress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-weighted price predictions from approximate neighbours."""
     run = regression_run(spark, data_dir)
-    nb = knn_approx(run.test, run.training, LISTING_SPACE, REGRESSION_K, payload=("price",))
+    nb = approximate_neighbors(run, REGRESSION_K)
     return with_actual(predict.regress_rank(nb, REGRESSION_K), run.test)
 
 
@@ -343,9 +346,9 @@ def write_results_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_one_out_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean listing appraised from its 105 nearest other clean listings."""
-    scaled = prepare_listings(spark, data_dir).scaled
-    nb = knn_join(scaled, scaled, LISTING_SPACE, REGRESSION_K, payload=("price",), exclude_self=True)
-    return with_actual(predict.regress_rank(nb, REGRESSION_K), scaled)
+    prepared = prepare_listings(spark, data_dir)
+    nb = search_cells(prepared.index, prepared.scaled, LISTING_SPACE, REGRESSION_K, exclude_self=True)
+    return with_actual(predict.regress_rank(nb, REGRESSION_K), prepared.scaled)
 
 
 def price_regression_from_listings(listings: DataFrame, vocab, seed: int = DEFAULT_SEED,

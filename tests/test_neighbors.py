@@ -1,11 +1,14 @@
 """Exact kNN joins: hand-worked cases, strategy agreement and plan shape."""
 
+from dataclasses import replace
+from itertools import groupby
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nearfield.operators import neighbors, predict
-from nearfield.operators.neighbors import FeatureSpace, knn_approx, knn_blocks, knn_join
+from nearfield.operators.neighbors import FeatureSpace, cell_index, knn_approx, knn_blocks, knn_join, search_cells
 
 SPACE2 = FeatureSpace(("x", "y"))
 
@@ -213,7 +216,39 @@ def test_auto_goes_by_the_kind_of_space(spark):
 
     assert "FlatMapCoGroupsInPandas" in plan(LISTING_LIKE)
     assert "FlatMapCoGroupsInPandas" not in plan(FeatureSpace(LISTING_LIKE.features))
-    assert "FlatMapCoGroupsInPandas" not in plan(LISTING_LIKE.with_weights((1.0, -1.0, 1.0, 1.0)))
+    assert "FlatMapCoGroupsInPandas" in plan(LISTING_LIKE.with_weights((1.0, -1.0, 1.0, 1.0)))
+
+
+def test_one_index_serves_all_searches(spark, monkeypatch):
+    """Cells laid out once, searched with other weights, parts of the rows and queries that lack features."""
+    monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 30)
+    rng = np.random.default_rng(23)
+    cands, queries = _listing_like(rng, 500), _listing_like(rng, 30, start_id=9_000, hot=False)
+    index = cell_index(_frame(spark, cands), LISTING_LIKE, 8)
+    assert len(index.boxes) > 4
+    kept = cands[cands[:, 0] % 3 != 0]
+
+    def found(space, rows=queries, keep=lambda i: i % 3 != 0):
+        got = search_cells(index, _frame(spark, rows), space, 8, keep=keep)
+        return {q: [r["neighbor_id"] for r in sorted(own, key=lambda r: r["rank"])]
+                for q, own in groupby(sorted(got.collect(), key=lambda r: r["query_id"]), key=lambda r: r["query_id"])}
+
+    assert found(LISTING_LIKE) == _brute(queries, kept, 8)
+    assert found(LISTING_LIKE, keep=None) == _brute(queries, cands, 8)
+    for weights in ((0.5, 2.0, 0.0, 3.0), (1.0, -0.4, 0.7, -1.5), (-1.0, -1.0, 0.0, -1.0)):
+        def distance(q, c):
+            total = 0.0
+            for w, x, y in zip(weights, q[1:], c[1:]):
+                total = total + w * ((x - y) * (x - y))
+            return total if total >= 0 else np.inf
+        want = {int(q[0]): [int(c[0]) for c in sorted(kept, key=lambda c: (distance(q, c), c[0]))[:8]] for q in queries}
+        assert found(LISTING_LIKE.with_weights(weights)) == want
+    partial = queries.copy()
+    for i in range(len(partial)):
+        partial[i, 1 + i % 4] = np.nan
+    want = {int(q[0]): [int(c[0]) for c in sorted(kept, key=lambda c: (
+        round(float(np.sqrt(np.nansum((q[1:] - c[1:]) ** 2))), 12), c[0]))[:8]] for q in partial}
+    assert found(replace(LISTING_LIKE, digits=12), partial) == want
 
 
 def test_blocks_coalesce_many_candidate_partitions(spark):
