@@ -7,7 +7,7 @@ very many copies sends one row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.operators.cleaning import (LISTING_COLUMNS, Vocabulary, as_listing, drop_invalid, filter_outliers,
@@ -33,21 +33,28 @@ def identified_listings(lines: DataFrame, vocab: Vocabulary, with_make: bool = F
     return as_listing(filter_outliers(drop_invalid(typed)), keep=kept)
 
 
+def _alone() -> Column:
+    """The id of a record with an empty ref, which is nobody's copy."""
+    return F.when(F.col("listing_ref") == "", F.col("id")).alias("own")
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last of several results of :func:`fold_copies` for each listing: that with the most copies."""
+    others = [c for c in changes.columns if c != "copies"]
+    last = changes.groupBy("listing_ref", _alone()).agg(F.max(F.struct("copies", *others)).alias("last"))
+    return last.select(*[f"last.{c}" for c in changes.columns])
+
+
 def fold_copies(listings: DataFrame) -> DataFrame:
     """The latest copy of every listing, with ``copies``, the number of its copies.
 
-    ``listings`` are identified listings or results of this function, whose
-    ``copies`` then add up; the result is the same however the copies were
-    grouped before.  The latest copy is that with the greatest
-    ``received_at``, then the greatest ``id``.  A record with an empty ref is a
-    listing of its own.
+    The latest copy is that with the greatest ``received_at``, then the greatest
+    ``id``.  A record with an empty ref is a listing of its own.  Works on a
+    stream of listings as well.
     """
-    copies = F.col("copies") if "copies" in listings.columns else F.lit(1)
-    values = [c for c in listings.columns if c not in ("received_at", "id", "listing_ref", "copies")]
-    own = F.when(F.col("listing_ref") == "", F.col("id")).alias("own")
-    folded = (listings.groupBy("listing_ref", own)
-              .agg(F.max(F.struct("received_at", "id", *values)).alias("latest"),
-                   F.sum(copies).cast("long").alias("copies")))
+    values = [c for c in listings.columns if c not in ("received_at", "id", "listing_ref")]
+    folded = (listings.groupBy("listing_ref", _alone())
+              .agg(F.max(F.struct("received_at", "id", *values)).alias("latest"), F.count(F.lit(1)).alias("copies")))
     extra = [c for c in values if c not in RECORD_COLUMNS]
     return folded.select("latest.id", "listing_ref", *[f"latest.{c}" for c in (*RECORD_COLUMNS, *extra)], "copies")
 

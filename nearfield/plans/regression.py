@@ -21,7 +21,7 @@ from nearfield.operators.features import FEATURES
 from nearfield.operators.neighbors import APPROX_STRETCH, FeatureSpace, default_k, pair_distance, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_K, REGRESSION_TEST_ROWS,
                                     PreparedListings, Split, prepare_listings, split_listings)
-from nearfield.session import materialize, output_dir
+from nearfield.session import materialize, output_dir, run_dir
 from nearfield.sources.csv_sink import read_results_csv, write_results_csv
 from nearfield.sources.versions import new_version
 from nearfield.streaming.common import written_table
@@ -233,7 +233,7 @@ def _fingerprint(listings: DataFrame) -> str:
     return f"{row['n']}_{row['h'] or 0}"
 
 
-def k_sweep(prepared: PreparedListings, out_dir: str, ks: list[int] = K_SWEEP, trials: int = 1,
+def k_sweep(prepared: PreparedListings, out_dir: str, csv_dir: str, ks: list[int] = K_SWEEP, trials: int = 1,
             n_test: int = REGRESSION_TEST_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Regression error for every ``k`` in ``ks`` and trial; resumable.
 
@@ -242,8 +242,8 @@ def k_sweep(prepared: PreparedListings, out_dir: str, ks: list[int] = K_SWEEP, t
     ``out_dir/scores`` as soon as a trial has them, under the listings, seed
     and test size that they hold for, so a restarted sweep with the same
     ``out_dir`` computes only the (k, trial) rows that are missing.  The
-    combined results are written as a CSV folder ``out_dir/csv`` with the
-    header ``K,Average Error,Average Percent Error``, replacing earlier
+    combined results are written as the CSV folder ``csv_dir`` with the header
+    ``K,Average Error,Average Percent Error``, replacing earlier
     output.  Returns ``k, trial, mae, mape``.
     """
     spark = prepared.scaled.sparkSession
@@ -264,13 +264,13 @@ def k_sweep(prepared: PreparedListings, out_dir: str, ks: list[int] = K_SWEEP, t
         parts.append(written_table(spark, path).filter(F.col("k").isin(ks))
                      .select("k", F.lit(t).cast("int").alias("trial"), "mae", "mape"))
     result = materialize(reduce(DataFrame.unionByName, parts))
-    write_results_csv(result.select("k", "mae", "mape"), K_SWEEP_HEADERS, f"{out_dir}/csv")
+    write_results_csv(result.select("k", "mae", "mape"), K_SWEEP_HEADERS, csv_dir)
     return result
 
 
 def k_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression error for k = 50, 105, ..., 600 on the default split; resumes where an earlier call stopped."""
-    return k_sweep(prepare_listings(spark, data_dir), output_dir(spark, "k_sweep", fresh=False))
+    return k_sweep(prepare_listings(spark, data_dir), output_dir(spark, "k_sweep", fresh=False), run_dir(spark, "k_sweep-csv"))
 
 
 def error_summary(results: DataFrame, key: str) -> DataFrame:
@@ -295,14 +295,14 @@ def k_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("b.mape_mean").alias("mape_mean")).filter(F.col("k").isNotNull())
 
 
-def weighting_comparison(prepared: PreparedListings, out_dir: str, trials: int = TRIALS,
+def weighting_comparison(prepared: PreparedListings, csv_dir: str, trials: int = TRIALS,
                          n_test: int = REGRESSION_TEST_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """MAE and MAPE of the four weighting schemes over ``trials`` shared splits.
 
     Per trial one split serves all variants, with ``k = round(sqrt(training
     rows))``.  One unweighted and one correlation-weighted neighbour search
     each feed a plain-mean and a rank-weighted prediction.  Results are
-    also written as a CSV folder ``out_dir/csv`` with the header
+    also written as the CSV folder ``csv_dir`` with the header
     ``Test,Average Error,Average Percent Error``.
     """
     parts = []
@@ -322,13 +322,13 @@ def weighting_comparison(prepared: PreparedListings, out_dir: str, trials: int =
     for p in parts[1:]:
         out = out.unionByName(p)
     out = materialize(out)
-    write_results_csv(out.select("variant", "mae", "mape"), WEIGHTING_HEADERS, f"{out_dir}/csv")
+    write_results_csv(out.select("variant", "mae", "mape"), WEIGHTING_HEADERS, csv_dir)
     return out
 
 
 def weighting_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four neighbour weighting schemes compared over three trials."""
-    return weighting_comparison(prepare_listings(spark, data_dir), output_dir(spark, "weighting_comparison", fresh=False))
+    return weighting_comparison(prepare_listings(spark, data_dir), run_dir(spark, "weighting_comparison-csv"))
 
 
 def weighting_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,9 +339,9 @@ def weighting_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_results_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression predictions written as a CSV folder with a header and read back."""
     preds = price_regression(regression_run(spark, data_dir))
-    path = f"{output_dir(spark, 'predictions', fresh=False)}/csv"
+    path = run_dir(spark, "predictions-csv")
     write_results_csv(preds, PREDICTION_HEADERS, path)
-    return read_results_csv(spark, path, "id bigint, actual double, predicted double")
+    return materialize(read_results_csv(spark, path, "id bigint, actual double, predicted double"))
 
 
 def leave_one_out_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from nearfield.operators import predict, stats
 from nearfield.operators.cleaning import (CATEGORY_FIELDS, FIELD_POSITIONS, MIN_FIELDS, Vocabulary,
                                           price_in_range)
 from nearfield.operators.features import FEATURES, band_expr, scaled_feature_columns
-from nearfield.operators.neighbors import knn_join
+from nearfield.operators.neighbors import search_cells
 from nearfield.functions.text import parse_finite_double
 from nearfield.plans.common import (CLASSIFICATION_K, LISTING_SPACE, REGRESSION_K, PreparedListings,
                                     prepare_listings, vocabulary)
@@ -70,13 +70,8 @@ def request_neighbors(spark: SparkSession, data_dir: str, k: int = REGRESSION_K,
                       with_band: bool = False) -> tuple[DataFrame, DataFrame]:
     prepared = prepare_listings(spark, data_dir)
     queries, invalid = request_queries(spark, data_dir, prepared)
-    cands = prepared.scaled
-    payload = ("price",)
-    if with_band:
-        cands = cands.withColumn("band", band_expr(F.col("price")))
-        payload = ("price", "band")
-    nb = knn_join(queries.drop("price"), cands, LISTING_SPACE, k, payload=payload)
-    return nb, invalid
+    nb = search_cells(prepared.index, queries, LISTING_SPACE, k)
+    return nb.withColumn("band", band_expr(F.col("price"))) if with_band else nb, invalid
 
 
 def estimate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,9 +122,8 @@ def request_price_estimates_weighted_job(spark: SparkSession, data_dir: str) ->
     queries, _ = request_queries(spark, data_dir, prepared)
     queries = materialize(queries.drop("price"))
     weights = stats.collect_weights(stats.feature_correlations(prepared.scaled, FEATURES), FEATURES)
-    plain = knn_join(queries, prepared.scaled, LISTING_SPACE, REGRESSION_K, payload=("price",))
-    weighted = knn_join(queries, prepared.scaled, LISTING_SPACE.with_weights(weights), REGRESSION_K,
-                        payload=("price",))
+    plain = search_cells(prepared.index, queries, LISTING_SPACE, REGRESSION_K)
+    weighted = search_cells(prepared.index, queries, LISTING_SPACE.with_weights(weights), REGRESSION_K)
     return (predict.regress_rank(plain, REGRESSION_K).select(F.col("query_id").alias("request_id"), "predicted")
             .join(predict.regress_rank(weighted, REGRESSION_K)
                   .select(F.col("query_id").alias("request_id"), F.col("predicted").alias("predicted_weighted")),
@@ -210,7 +204,7 @@ def export_price_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare_listings(spark, data_dir)
     exports = materialize(clean_exports(read_table(spark, data_dir, LISTING_EXPORTS), prepared.vocab))
     queries = scale_like(prepared, exports, "id")
-    nb = knn_join(queries, prepared.scaled, LISTING_SPACE, REGRESSION_K, payload=("price",))
+    nb = search_cells(prepared.index, queries, LISTING_SPACE, REGRESSION_K)
     pred = predict.regress_rank(nb, REGRESSION_K).withColumnRenamed("query_id", "id")
     return (exports.select("id", F.col("price").alias("actual")).join(pred, "id")
             .select(F.col("id").alias("export_id"), "actual", "predicted"))

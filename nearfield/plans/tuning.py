@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearfield.operators import metrics, predict, stats
 from nearfield.operators.features import FEATURES
-from nearfield.operators.neighbors import default_k, knn_join
+from nearfield.operators.neighbors import default_k, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_TEST_ROWS, PreparedListings,
                                     prepare_listings, split_listings)
 from nearfield.plans.regression import (K_SWEEP, TRIALS, VARIANTS, RegressionRun, neighbors, predict_prices,
@@ -85,7 +85,7 @@ def tuned_price_estimates(spark: SparkSession, data_dir: str, out_dir: str) -> D
     if weighted:
         space = space.with_weights(stats.collect_weights(stats.feature_correlations(listings, FEATURES), FEATURES))
     queries, _ = request_queries(spark, data_dir, run.prepared)
-    nb = knn_join(queries.drop("price"), listings, space, best["k"], payload=("price",))
+    nb = search_cells(run.prepared.index, queries, space, best["k"])
     priced = predict.regress_rank(nb, best["k"]) if ranked else predict.regress_mean(nb)
     return priced.select(F.col("query_id").alias("request_id"), F.lit(best["variant"]).alias("variant"),
                          F.lit(best["k"]).cast("int").alias("k"), "predicted")

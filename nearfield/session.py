@@ -61,6 +61,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if ok else df
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A folder for results of this application: the same in every call, and new in the next application."""
+    return output_dir(spark, f"{name}/{spark.sparkContext.applicationId}", fresh=False)
+
+
 def output_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for a job's written tables.
 

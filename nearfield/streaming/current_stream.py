@@ -1,44 +1,23 @@
 """A stored table of current listings that follows the feed as it streams in.
 
-Every micro-batch folds its lines to one record per listing and stores them
-as a run.  So that neither writers nor readers have to go through the whole
-history, runs merge as in a Fenwick tree: batch ``b`` (counted from 1) also
-takes in the runs of the ``lowbit(b) - 1`` batches before it.  A record is
-rewritten at most log2(batches) times, and readers merge at most
-log2(batches) runs.  A replayed batch reads the same earlier runs and replaces
-its own.
+The latest copy of every listing is kept in the stream's state.  Each
+micro-batch writes the listings that it changed, and readers take the last
+change of each.  After a stop the stream goes on from its checkpoint.
 """
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearfield.operators.cleaning import Vocabulary
-from nearfield.operators.current import fold_copies, identified_listings
+from nearfield.operators.current import fold_copies, identified_listings, last_changes
 from nearfield.plans.common import vocabulary
 from nearfield.session import output_dir
 from nearfield.sources.tables import LISTING_LINES, stream_path
-from nearfield.sources.versions import read_latest
 from nearfield.streaming.common import batch_path, run_to_end, written_table
 
 
-def runs_between(first: int, last: int) -> list[int]:
-    """Batches (from 1) whose runs together hold exactly batches ``first`` to ``last``, latest first."""
-    runs = []
-    while last >= first:
-        runs.append(last)
-        last -= last & -last
-    return runs
-
-
-def _read_runs(spark: SparkSession, root: str, batches: list[int]) -> list[DataFrame]:
-    return [read_latest(spark, f"{root}/batch_id={b - 1}") for b in batches]
-
-
 def start_current_listings(spark: SparkSession, source: str, vocab: Vocabulary, out_dir: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Fold the feed files at ``source`` that ``checkpoint`` has not seen yet into ``out_dir``."""
@@ -46,29 +25,22 @@ def start_current_listings(spark: SparkSession, source: str, vocab: Vocabulary,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        earlier = _read_runs(batch.sparkSession, out_dir, runs_between(number - (number & -number) + 1, number - 1))
-        fresh = fold_copies(identified_listings(batch, vocab))
-        run = fold_copies(reduce(DataFrame.unionByName, earlier, fresh)) if earlier else fresh
-        run.write.parquet(batch_path(out_dir, batch_id))
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed.write.parquet(batch_path(out_dir, batch_id))
 
-    return (reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (fold_copies(identified_listings(reader.parquet(source), vocab)).writeStream.outputMode("update")
+            .foreachBatch(write_changes).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_listings(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """One record per listing from the runs stored in ``out_dir``; None before the first."""
-    stored = written_table(spark, out_dir)
-    if stored is None:
-        return None
-    last = max(int(re.search(r"/batch_id=(\d+)/", file)[1]) for file in stored.inputFiles()) + 1
-    return fold_copies(reduce(DataFrame.unionByName, _read_runs(spark, out_dir, runs_between(1, last))))
+    """One record per listing from the changes stored in ``out_dir``; None before the first."""
+    changes = written_table(spark, out_dir)
+    return None if changes is None else last_changes(changes.drop("batch_id"))
 
 
 def current_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed to its end; one up-to-date record per vehicle listing."""
     out = output_dir(spark, "current_listings")
     run_to_end(start_current_listings(spark, stream_path(data_dir, LISTING_LINES), vocabulary(spark, data_dir),
-                                      f"{out}/runs", f"{out}/progress"))
-    return current_listings(spark, f"{out}/runs")
+                                      f"{out}/changes", f"{out}/progress"))
+    return current_listings(spark, f"{out}/changes")

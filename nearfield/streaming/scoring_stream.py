@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearfield.operators import predict
-from nearfield.operators.neighbors import knn_join
+from nearfield.operators.neighbors import search_cells
 from nearfield.plans.common import LISTING_SPACE, REGRESSION_K, PreparedListings, prepare_listings
 from nearfield.plans.requests import scale_like, typed_requests
 from nearfield.session import output_dir
@@ -38,7 +38,7 @@ def start_request_scoring(spark: SparkSession, source: str, prepared: PreparedLi
         typed.filter(~F.col("valid")).select("request_id").write.parquet(
             batch_path(f"{out_dir}/invalid", batch_id))
         queries = scale_like(prepared, typed.filter("valid"), "request_id")
-        nb = knn_join(queries, prepared.scaled, LISTING_SPACE, k, payload=("price",))
+        nb = search_cells(prepared.index, queries, LISTING_SPACE, k)
         est = predict.regress_rank(nb, k).select(F.col("query_id").alias("request_id"), "predicted")
         est.write.parquet(batch_path(f"{out_dir}/estimates", batch_id))
 

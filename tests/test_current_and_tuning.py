@@ -9,13 +9,7 @@ from nearfield.operators.current import fold_copies, identified_listings, price_
 from nearfield.plans import regression, tuning
 from nearfield.plans.common import feed_lines, vocabulary
 from nearfield.streaming.common import run_to_end
-from nearfield.streaming.current_stream import current_listings, runs_between, start_current_listings
-
-
-def test_runs_cover_every_batch_once():
-    for last in range(1, 40):
-        covered = [b for run in runs_between(1, last) for b in range(run - (run & -run) + 1, run + 1)]
-        assert sorted(covered) == list(range(1, last + 1))
+from nearfield.streaming.current_stream import current_listings, start_current_listings
 
 
 def test_current_listings_follow_the_feed_over_restarts(spark, scratch, odd):

@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nearfield.plans import regression
@@ -22,11 +23,20 @@ def test_csv_round_trip_and_overwrite(spark, scratch):
     write_results_csv(df, ["id", "actual", "predicted"], path)
     write_results_csv(df, ["id", "actual", "predicted"], path)
     back = read_results_csv(spark, path, "id bigint, actual double, predicted double")
+    assert spark.read.option("header", True).csv(path).count() == 2
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
-    with open(glob.glob(f"{path}/*/*.csv")[0]) as fh:
+    with open(glob.glob(f"{path}/*.csv")[0]) as fh:
         assert fh.readline().strip() == "id,actual,predicted"
 
 
+def test_csv_leaves_other_folders_alone(spark, scratch):
+    path = os.path.join(scratch, "theirs")
+    spark.range(3).write.csv(path)
+    with pytest.raises(AnalysisException):
+        write_results_csv(spark.range(1), ["id"], path)
+    assert spark.read.csv(path).count() == 3
+
+
 def test_csv_refuses_header_mismatch(spark, scratch):
     df = spark.createDataFrame([(1, 2.0)], "a long, b double")
     path = os.path.join(scratch, "refused")
@@ -67,7 +77,7 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch, sf001):
 
 
 def _sweep(prepared, out, ks):
-    return sorted(map(tuple, regression.k_sweep(prepared, out, ks=ks, n_test=40).collect()))
+    return sorted(map(tuple, regression.k_sweep(prepared, out, f"{out}-csv", ks=ks, n_test=40).collect()))
 
 
 def test_k_sweep_resumes_with_missing_rows_only(spark, scratch, odd, monkeypatch):
@@ -81,10 +91,10 @@ def test_k_sweep_resumes_with_missing_rows_only(spark, scratch, odd, monkeypatch
     assert searched == [5]
     assert [r for r in both if r[0] != 5] == first and [r[0] for r in both] == [3, 5, 9]
     assert both == _sweep(prepared, os.path.join(scratch, "other"), [3, 5, 9])
-    csv = read_results_csv(spark, f"{out}/csv", "k int, mae double, mape double")
+    csv = read_results_csv(spark, f"{out}-csv", "k int, mae double, mape double")
     assert sorted(r["k"] for r in csv.collect()) == [3, 5, 9]
     # Another seed has rows of its own.
-    assert regression.k_sweep(prepared, out, ks=[3], n_test=40, seed=7).count() == 1
+    assert regression.k_sweep(prepared, out, f"{out}-csv", ks=[3], n_test=40, seed=7).count() == 1
     assert searched[-1] == 3
 
 
