@@ -37,6 +37,8 @@ CLEANING = [
 ]
 
 SCALED = [
+    (ingest.listing_ingest_job, ingest_sql.LISTING_INGEST_SQL),
+    (listing_stats.holdout_complement_job, regression_sql.HOLDOUT_COMPLEMENT_SQL),
     (listing_stats.minmax_scale_job, regression_sql.MINMAX_SCALE_SQL),
     (listing_stats.prepare_classes_job, listing_stats_sql.PREPARE_CLASSES_SQL),
     (listing_stats.assemble_features_job, listing_stats_sql.ASSEMBLE_FEATURES_SQL),
@@ -50,6 +52,23 @@ SCALED = [
 ]
 
 NEIGHBOURS = [
+    (regression.pair_distance_job, regression_sql.PAIR_DISTANCE_SQL),
+    (regression.pair_distance_weighted_job, regression_sql.PAIR_DISTANCE_WEIGHTED_SQL),
+    (regression.knn_regress_mean_job, regression_sql.KNN_REGRESS_MEAN_SQL),
+    (regression.knn_regress_rank_job, regression_sql.KNN_REGRESS_RANK_SQL),
+    (regression.knn_regress_corr_job, regression_sql.KNN_REGRESS_CORR_SQL),
+    (regression.mean_abs_pct_error_job, regression_sql.MEAN_ABS_PCT_ERROR_SQL),
+    (regression.holdout_trial_job, regression_sql.HOLDOUT_TRIAL_SQL),
+    (regression.weighting_comparison_job, regression_sql.WEIGHTING_COMPARISON_SQL),
+    (regression.weighting_summary_job, regression_sql.WEIGHTING_SUMMARY_SQL),
+    (regression.k_sweep_summary_job, regression_sql.K_SWEEP_SUMMARY_SQL),
+    (regression.k_selection_job, regression_sql.K_SELECTION_SQL),
+    (regression.write_results_csv_job, regression_sql.WRITE_RESULTS_CSV_SQL),
+    (classification.price_classification_observed_job, classification_sql.PRICE_CLASSIFICATION_OBSERVED_SQL),
+    (classification.band_confusion_job, classification_sql.BAND_CONFUSION_SQL),
+    (classification.embedding_class_scores_job, classification_sql.EMBEDDING_CLASS_SCORES_SQL),
+    (requests.align_predictions_job, requests_sql.ALIGN_PREDICTIONS_SQL),
+    (requests.request_neighbors_job, requests_sql.REQUEST_NEIGHBORS_SQL),
     (regression.knn_join_job, regression_sql.KNN_JOIN_SQL),
     (regression.price_regression_job, regression_sql.PRICE_REGRESSION_SQL),
     (regression.knn_regress_corr_rank_job, regression_sql.KNN_REGRESS_CORR_RANK_SQL),
