@@ -11,7 +11,7 @@ plan of its own, and their results are combined with ``unionByName``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from nearfield.operators.features import FEATURES
 from nearfield.operators.neighbors import APPROX_STRETCH, FeatureSpace, default_k, pair_distance, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_K, REGRESSION_TEST_ROWS,
                                     PreparedListings, Split, prepare_listings, split_listings)
-from nearfield.session import materialize, output_dir, run_dir
+from nearfield.session import materialize, output_dir, run_dir, run_together
 from nearfield.sources.csv_sink import read_results_csv, write_results_csv
 from nearfield.sources.versions import new_version
 from nearfield.streaming.common import written_table
@@ -209,16 +209,13 @@ def mean_abs_pct_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_trials(prepared: PreparedListings, trials: int = TRIALS, k: int = REGRESSION_K,
                    n_test: int = REGRESSION_TEST_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """``trial, test_rows, mae, mape`` of the regression job over independent splits."""
-    parts = []
-    for t in range(trials):
+    def scored(t: int) -> list:
         run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
-        scores = metrics.regression_scores(price_regression(run, k))
-        parts.append(scores.select(F.lit(t).cast("int").alias("trial"), F.col("test_rows").cast("long"),
-                                   "mae", "mape"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return [(t, *metrics.regression_scores(price_regression(run, k)).select("test_rows", "mae", "mape").first())]
+
+    prepared.index  # laid out once, before the trials that share it
+    rows = run_together([partial(scored, t) for t in range(trials)])
+    return prepared.clean.sparkSession.createDataFrame(rows, "trial int, test_rows bigint, mae double, mape double")
 
 
 def holdout_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,23 +302,19 @@ def weighting_comparison(prepared: PreparedListings, csv_dir: str, trials: int =
     also written as the CSV folder ``csv_dir`` with the header
     ``Test,Average Error,Average Percent Error``.
     """
-    parts = []
-    for t in range(trials):
+    def scored(t: int, weighted: bool) -> list:
         run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
         k = default_k(run.split.training_rows())
-        spaces = {False: LISTING_SPACE, True: LISTING_SPACE.with_weights(training_weights(run))}
-        for weighted, space in spaces.items():
-            nb = materialize(neighbors(run, k, space))
-            for ranked in (False, True):
-                pred = predict.regress_rank(nb, k) if ranked else predict.regress_mean(nb)
-                name = VARIANTS[(2 if weighted else 0) + (1 if ranked else 0)]
-                scores = metrics.regression_scores(with_actual(pred, run.test))
-                parts.append(scores.select(F.lit(name).alias("variant"), F.lit(t).cast("int").alias("trial"),
-                                           "mae", "mape"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = materialize(out)
+        space = LISTING_SPACE.with_weights(training_weights(run)) if weighted else LISTING_SPACE
+        both = predict.regress_rank_grid(neighbors(run, k, space), [k])
+        both = materialize(both.join(run.test.select(F.col("id").alias("query_id"), F.col("price").alias("actual")), "query_id"))
+        return [(VARIANTS[2 * weighted + ranked], t, *metrics.regression_scores(
+            both.select("actual", F.col(column).alias("predicted"))).select("mae", "mape").first())
+            for ranked, column in enumerate(("predicted_plain", "predicted"))]
+
+    prepared.index  # laid out once, before the trials that share it
+    rows = run_together([partial(scored, t, weighted) for t in range(trials) for weighted in (False, True)])
+    out = prepared.clean.sparkSession.createDataFrame(rows, "variant string, trial int, mae double, mape double")
     write_results_csv(out.select("variant", "mae", "mape"), WEIGHTING_HEADERS, csv_dir)
     return out
 

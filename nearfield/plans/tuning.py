@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -17,11 +17,9 @@ from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_TEST
 from nearfield.plans.regression import (K_SWEEP, TRIALS, VARIANTS, RegressionRun, neighbors, predict_prices,
                                         regression_run, training_weights)
 from nearfield.plans.requests import request_queries
-from nearfield.session import materialize, output_dir
+from nearfield.session import materialize, output_dir, run_together
 from nearfield.sources.versions import new_version, read_latest
 
-# Experiments that share the cluster: each is too small to fill it alone.
-RUNS_AT_ONCE = 4
 # Whether each variant weights features by correlation, and neighbours by rank.
 VARIANT_TRAITS = dict(zip(VARIANTS, ((False, False), (False, True), (True, False), (True, True))))
 
@@ -36,16 +34,16 @@ def independent_split_tests(prepared: PreparedListings, ks: list[int] = K_SWEEP,
     """
     plan = [("Positional Weight", k, 0) for k in ks] + [(v, None, t) for t in range(trials) for v in VARIANTS]
 
-    def scored(r: int) -> tuple:
+    def scored(r: int) -> list:
         variant, k, trial = plan[r]
         run = RegressionRun(prepared, split_listings(prepared, seed + r, n_test))
         k = k or default_k(run.split.training_rows())
         weighted, ranked = VARIANT_TRAITS[variant]
         space = LISTING_SPACE.with_weights(training_weights(run)) if weighted else LISTING_SPACE
-        return r, variant, k, trial, *metrics.regression_scores(predict_prices(run, k, ranked, space)).first()
+        return [(r, variant, k, trial, *metrics.regression_scores(predict_prices(run, k, ranked, space)).first())]
 
-    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
-        rows = list(pool.map(scored, range(len(plan))))
+    prepared.index  # laid out once, before the runs that share it
+    rows = run_together([partial(scored, r) for r in range(len(plan))])
     return prepared.clean.sparkSession.createDataFrame(
         rows, "run int, variant string, k int, trial int, test_rows bigint, mae double, mape double")
 

@@ -11,11 +11,17 @@ lineage) but does not cut the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+RUNS_AT_ONCE = 4
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """Shared checkpoint folder configured for this session, if any."""
     current = spark.sparkContext.getCheckpointDir()
@@ -61,6 +67,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if ok else df
 
 
+def run_together(runs: list[Callable[[], list]]) -> list:
+    """Joined results of several small runs, a few at a time: each is too small to fill the cluster alone."""
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        return [row for rows in pool.map(lambda run: run(), runs) for row in rows]
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder for results of this application: the same in every call, and new in the next application."""
     return output_dir(spark, f"{name}/{spark.sparkContext.applicationId}", fresh=False)
