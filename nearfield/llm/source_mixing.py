@@ -5,9 +5,14 @@ Iterative proportional fitting then scales these counts to the target shares of
 each of the three in turn, until all hold at once.  The ratio of fitted to
 counted tokens is the chance to keep a document of that combination.
 
+Names that have to grow or shrink alike, within ``STEP``, are fitted as one.  So
+the table to fit stays small however many sources there are, and every name
+still gets its target.
+
 The mix is as large as the targets allow without using a document twice.  Names
 that are too rare for their target don't limit it: all their documents are kept.
-Topics are the nearest of a few centres, found on a sample of documents.
+Topics are the nearest of a few centres, which start on a sample and settle over
+all documents.
 Tokens are counted as words.
 
 Nulls and odd rows: null is a source or language of its own.  A text without
@@ -18,25 +23,29 @@ like a result column are replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearfield.llm.features import BINS, row_groups
 from nearfield.llm.texts import find_words, whole_text, with_result_columns
+from nearfield.session import broadcast_if_small, materialize
 from nearfield.sources.tables import read_table
 
 TOPICS = 8
-# Documents on which topic centres are found.
+# Documents on which topic centres start, and rounds over all documents after that.
 TOPIC_SAMPLE = 2000
-# Names of a source or language with a share of their own; all others share one.
-MAX_NAMES = 1000
+TOPIC_ROUNDS = 2
+# Names whose target over natural share differs by less than this factor share a chance.
+STEP = 1.02
+# Names that are broadcast at most.
+MAX_BROADCAST_NAMES = 200_000
 # Target shares are natural shares to this power, unless they are given.
 FLATTEN = 0.8
 ROUNDS = 300
@@ -48,7 +57,6 @@ MAX_GAIN = 4
 # Share of the mix that the targets of names that run out first may have.
 SMALL = 0.005
 SEED = 42
-OTHER = "\x00other"
 MARGINS = ["source", "lang", "topic"]
 
 
@@ -73,8 +81,44 @@ class Topics:
         return ((x - np.stack([self.usual.get(lang, everywhere) for lang in langs])) @ self.centres.T).argmax(axis=1)
 
 
+def usual_shares(docs: DataFrame) -> dict[str | None, np.ndarray]:
+    """The mean word shares of each language over all documents, and of all languages under ``""``."""
+    def read(rows: pa.RecordBatch, a: int, b: int, x: np.ndarray) -> Iterator[tuple[str | None, np.ndarray]]:
+        return zip(rows.column(0)[a:b].to_pylist(), x)
+
+    sums = summed_shares(docs, read, "string")
+    counts = {lang: total[-1] for lang, total in sums.items()}
+    everywhere = sum(sums.values(), np.zeros(BINS + 1))
+    return {"": (everywhere[:-1] / max(1, everywhere[-1])).astype(np.float32)} | {
+        lang: (total[:-1] / counts[lang]).astype(np.float32) for lang, total in sums.items() if lang}
+
+
+def summed_shares(docs: DataFrame, read: Callable, key_type: str) -> dict:
+    """Sums of word shares, then the number of documents, for each key that ``read`` gives them."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            for a, b, data, offsets in row_groups(batch):
+                for key, x in read(batch, a, b, word_shares(data, offsets)[1]):
+                    total = sums.setdefault(key, np.zeros(BINS + 1))
+                    total[:-1] += x
+                    total[-1] += 1
+        for key, total in sums.items():
+            at = np.flatnonzero(total)
+            yield pa.record_batch([pa.array([key] * len(at), pa.string() if key_type == "string" else pa.int64()),
+                                   pa.array(at), pa.array(total[at])], names=["key", "bin", "total"])
+
+    rows = (docs.select(F.col("lang").cast("string"), whole_text().alias("text")).mapInArrow(add, f"key {key_type}, bin long, total double")
+            .groupBy("key", "bin").agg(F.sum("total").alias("total")).toPandas())
+    out = {}
+    for key, own in rows.groupby("key", dropna=False):
+        out[None if pd.isna(key) else key] = total = np.zeros(BINS + 1)
+        total[own["bin"]] = own["total"]
+    return out
+
+
 def find_topics(docs: DataFrame, topics: int, sample: int) -> Topics:
-    """Spherical k-means over a sample of documents that a hash of the id picks."""
+    """Spherical k-means: starts on documents that a hash of the id picks, and ends with rounds over all."""
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit("topics")), "doc_id").limit(sample)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,14 +133,26 @@ def find_topics(docs: DataFrame, topics: int, sample: int) -> Topics:
     x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(-1, BINS).astype(np.float32)
     if not len(x):
         return Topics({"": np.zeros(BINS, np.float32)}, np.zeros((topics, BINS), np.float32))
-    langs = rows["lang"].to_numpy()
-    usual = {"": x.mean(axis=0)} | {lang: x[langs == lang].mean(axis=0) for lang in set(langs) if isinstance(lang, str)}
-    x = x - np.stack([usual.get(lang, usual[""]) for lang in langs])
+    usual = usual_shares(docs)
+    x = x - np.stack([usual.get(lang, usual[""]) for lang in rows["lang"]])
     centres = x[np.linspace(0, len(x) - 1, topics).astype(int)]
+
+    def moved(centres: np.ndarray, sums: dict) -> np.ndarray:
+        new = np.stack([sums.get(k, centres[k]) for k in range(topics)]).astype(np.float32)
+        return new / np.maximum(1e-9, np.linalg.norm(new, axis=1, keepdims=True))
+
     for _ in range(20):
         own = (x @ centres.T).argmax(axis=1)
-        centres = np.stack([x[own == k].mean(axis=0) if (own == k).any() else centres[k] for k in range(topics)])
-        centres /= np.maximum(1e-9, np.linalg.norm(centres, axis=1, keepdims=True))
+        centres = moved(centres, {k: x[own == k].mean(axis=0) for k in set(own.tolist())})
+    for _ in range(TOPIC_ROUNDS):
+        found = docs.sparkSession.sparkContext.broadcast(Topics(usual, centres))
+
+        def nearest(batch: pa.RecordBatch, a: int, b: int, x: np.ndarray, found=found) -> Iterator[tuple[int, np.ndarray]]:
+            langs = batch.column(0)[a:b].to_pylist()
+            apart = x - np.stack([found.value.usual.get(lang, found.value.usual[""]) for lang in langs])
+            return zip((apart @ found.value.centres.T).argmax(axis=1).tolist(), apart)
+
+        centres = moved(centres, {k: total[:-1] / total[-1] for k, total in summed_shares(docs, nearest, "long").items()})
     return Topics(usual, centres)
 
 
@@ -159,22 +215,38 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
     return fixed + best[1]
 
 
-def fill_targets(cells: pd.DataFrame, given: dict[str, dict]) -> dict[str, pd.Series]:
-    """Target shares of all margins; those not given lie between the natural shares and equal ones.
+def name_targets(counts: DataFrame, margin: str, given: dict | None) -> DataFrame:
+    """``name, share, step`` of every source or language: its target share, and how much it has to grow.
+
+    Targets that aren't given lie between the natural shares and equal ones.
+    Names with a target of zero have no row.
+    """
+    names = counts.groupBy(F.col(margin).alias("name")).agg(F.sum("tokens").cast("double").alias("tokens"))
+    if given is None:
+        names = names.withColumn("share", F.pow("tokens", F.lit(FLATTEN)))
+    else:
+        want = [(name or "", float(share)) for name, share in given.items()]
+        names = names.join(counts.sparkSession.createDataFrame(want, "name string, share double"), "name")
+    whole = names.agg(F.sum("tokens"), F.sum("share")).first()
+    total = sum(given.values()) if given else whole[1] or 1.0
+    names = names.filter("share > 0 and tokens > 0").withColumn("share", F.col("share") / F.lit(float(total)))
+    growth = F.col("share") / F.col("tokens") * F.lit(whole[0] or 1.0)
+    return names.select("name", "share", F.floor(F.log(growth) / F.lit(float(np.log(STEP)))).alias("step"))
+
+
+def topic_targets(counts: DataFrame, langs: DataFrame, given: dict | None) -> pd.Series:
+    """Target shares of the topics.
 
     Topics follow words, and so languages: their shares are flattened within
     each language, which keeps them in step with the languages' own targets.
     """
-    out = {m: pd.Series(t, dtype=float) / sum(t.values()) for m, t in given.items()}
-    for m in ("source", "lang"):
-        if m not in out:
-            share = cells.groupby(m)["tokens"].sum().astype(float) ** FLATTEN
-            out[m] = share / max(1e-12, share.sum())
-    if "topic" not in out:
-        share = cells.groupby(["lang", "topic"])["tokens"].sum().astype(float) ** FLATTEN
-        share = share / share.groupby("lang").transform("sum").clip(lower=1e-12)
-        out["topic"] = (share * out["lang"].reindex(share.index.get_level_values("lang")).fillna(0).to_numpy()).groupby("topic").sum()
-    return out
+    if given is not None:
+        return pd.Series(given, dtype=float) / sum(given.values())
+    own = (counts.groupBy("lang", "topic").agg(F.pow(F.sum("tokens"), F.lit(FLATTEN)).alias("own"))
+           .withColumn("all", F.sum("own").over(Window.partitionBy("lang"))))
+    found = (own.join(langs.withColumnRenamed("name", "lang"), "lang")
+             .groupBy("topic").agg(F.sum(F.col("own") / F.greatest("all", F.lit(1e-12)) * F.col("share")).alias("share")).toPandas())
+    return found.set_index("topic")["share"]
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, dict] | None = None, topics: int = TOPICS,
@@ -200,27 +272,32 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict] | None = None, topics:
         return frame.mapInArrow(tag, T.StructType([*frame.schema.fields, T.StructField("topic", T.LongType()),
                                                    T.StructField("n_tokens", T.LongType())]))
 
-    def named(column: str, names: list[str]) -> Column:
-        own = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        return F.when(own.isin(names), own).otherwise(F.lit(OTHER))
-
-    counts = tagged(docs.select("source", "lang", "text")).groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("tokens"))
-    counts = counts.persist()
-    names = {}
-    for m in ("source", "lang"):
-        top = counts.groupBy(F.coalesce(F.col(m).cast("string"), F.lit("")).alias("name")).agg(F.sum("tokens").alias("tokens"))
-        names[m] = [r.name for r in top.orderBy(F.desc("tokens"), "name").limit(MAX_NAMES).collect()]
-    keys = [named(m, names[m]).alias(m) for m in ("source", "lang")]
-    cells = counts.groupBy(*keys, "topic").agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(MARGINS)
-    counts.unpersist()
-    cells["probability"] = np.minimum(1, rake(cells, fill_targets(cells, targets or {})) / np.maximum(1, cells["tokens"].to_numpy(float)))
-    # One row for each combination of the named sources, languages and topics.
-    chances = spark.createDataFrame(cells[[*MARGINS, "probability"]].values.tolist(),
-                                    "__source string, __lang string, __topic long, probability double")
+    def name_of(margin: str) -> Column:
+        return F.coalesce(F.col(margin).cast("string"), F.lit(""))
+
+    given = targets or {}
+    counts = materialize(tagged(docs.select("source", "lang", "text"))
+                         .groupBy(name_of("source").alias("source"), name_of("lang").alias("lang"), "topic")
+                         .agg(F.sum("n_tokens").alias("tokens")))
+    names = {m: materialize(name_targets(counts, m, given.get(m))) for m in ("source", "lang")}
+    cells, shares = counts, {"topic": topic_targets(counts, names["lang"], given.get("topic"))}
+    for m, own in names.items():
+        cells = cells.join(own.select(F.col("name").alias(m), F.col("step").alias(f"{m}_step")), m)
+        shares[m] = own.groupBy("step").agg(F.sum("share").alias("share")).toPandas().set_index("step")["share"]
+    steps = [F.col("source_step").alias("source"), F.col("lang_step").alias("lang")]
+    cells = cells.groupBy(*steps, "topic").agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(MARGINS)
+    kept = rake(cells, shares) if len(cells) else np.zeros(0)
+    cells["probability"] = np.minimum(1, kept / np.maximum(1, cells["tokens"].to_numpy(float)))
+    # One row for each combination of steps and topics.
+    chances = spark.createDataFrame([(int(a), int(b), int(t), float(p)) for a, b, t, p in cells[[*MARGINS, "probability"]].values],
+                                    "__source long, __lang long, __topic long, probability double")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text(), F.lit(seed)), 11) / F.lit(2.0 ** 53)
-    match = ((F.col("__source") == named("source", names["source"])) & (F.col("__lang") == named("lang", names["lang"]))
-             & (F.col("__topic") == F.col("topic")))
-    return (tagged(docs).join(F.broadcast(chances), match).drop("__source", "__lang", "__topic")
+    out = tagged(docs)
+    for m, own in names.items():
+        own = own.select(F.col("name").alias(f"__{m}_name"), F.col("step").alias(f"__{m}"))
+        out = out.join(broadcast_if_small(own, MAX_BROADCAST_NAMES), name_of(m) == F.col(f"__{m}_name"), "left").drop(f"__{m}_name")
+    out = out.withColumn("__topic", F.col("topic")).join(F.broadcast(chances), ["__source", "__lang", "__topic"], "left")
+    return (out.drop("__source", "__lang", "__topic").withColumn("probability", F.coalesce("probability", F.lit(0.0)))
             .withColumn("selected", draw < F.col("probability")))
 
 

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from nearfield.llm.source_mixing import mix_sources, rake
 from nearfield.sources.tables import read_table
-from rows import frame, made_up_texts
+from rows import SCHEMA, frame, made_up_texts
 
 
 def test_raking_meets_all_margins():
@@ -47,6 +47,18 @@ def test_mix(spark, data_root):
     assert np.abs(expected / expected.sum() - 0.25).max() < 0.01
 
 
+def test_every_source_gets_its_target(spark):
+    """Made-up corpora of many sources, of two sizes, that are to count the same."""
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(20)), "en", f"site{i % 1400}", 0) for i in range(1400 * 8)]
+    rows += [(20000 + i, " ".join(f"w{(i * 3 + k) % 50}" for k in range(20)), "en", f"site{i % 700}", 0) for i in range(700 * 8)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    mixed = mix_sources(docs, {"source": {f"site{i}": 1 for i in range(1400)}}).filter("selected").toPandas()
+    size = mixed.groupby("source").size()
+    assert len(size) == 1400
+    large = size[[int(s[4:]) < 700 for s in size.index]].mean()
+    assert abs(large / size[[int(s[4:]) >= 700 for s in size.index]].mean() - 1) < 0.1
+
+
 def test_mix_of_odd_tables(spark):
     docs = frame(spark, made_up_texts() + [(None, None)])
     assert mix_sources(docs).count() == len(made_up_texts()) + 1
