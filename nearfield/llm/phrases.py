@@ -41,9 +41,9 @@ INSIDE_PERCENT = 80
 SHARDS = 8
 SCORE_SCALE = 2_000_000
 NO_LANG = "und"
-RUN_BYTES = 1 << 22
-KEYS_AT_ONCE = 1 << 22
-SLICE_BYTES = 1 << 24
+RUN_BYTES = 1 << 20
+KEYS_AT_ONCE = 1 << 21
+SLICE_BYTES = 1 << 23
 BITS_PER_CANDIDATE = 16
 # Parts in which the phrases of one language are ranked first.
 RANK_PARTS = 64
