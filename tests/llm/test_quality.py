@@ -8,6 +8,7 @@ import numpy as np
 
 from nearfield.llm.quality_rules import judge_quality, quality_rules_job
 from nearfield.llm.quality_voting import quality_voting_job, score_quality, held_out
+from nearfield.llm.window_dedup import dedup_windows
 from nearfield.sources.tables import read_table
 from rows import frame, made_up_texts
 
@@ -42,6 +43,16 @@ def test_counts(spark):
     assert score_quality(frame(spark, docs).limit(0), labels, held_out()).count() == 0
 
 
+def test_long_words_of_two_letters_differ(spark):
+    """Made-up words whose letters cancel out in sums of powers, which a polynomial hash would take for equal."""
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = frame(spark, [(1, f"{one} x y {other} x y"), (2, " ".join([one] * 20)), (4, " ".join([other] * 20))])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert {r.doc_id: r.n_repeat_words for r in judge_quality(docs, labels).collect()} == {1: 0, 2: 20, 4: 20}
+    assert {r.n_removed for r in dedup_windows(docs).collect()} == {0}
+
+
 def test_held_out_accuracy(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     truth = read_table(spark, d, "labels").toPandas().set_index("doc_id").quality
