@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.llm.components import components, local_forest
-from nearfield.llm.sketches import KEYS_SCHEMA, TwoBlooms, gather_keys, repeated_keys, sketch_bits
+from nearfield.llm.sketches import KEYS_SCHEMA, TwoBlooms, gather_keys, repeated_keys, sketch_size
 from nearfield.llm.skew import join_hot_keys
 from nearfield.llm.texts import LOWEST_ID, Spans, find_words, order_id, text_runs, whole_text
 from nearfield.session import materialize
@@ -127,11 +127,13 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
+    size = sketch_size(texts, BYTES_PER_SHINGLE, BITS_PER_SHINGLE)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather_keys((own & SKETCHED for batch in batches for own in shingle_sets(batch, shingle_words)), KEY_BYTES)
+        yield from gather_keys((own & SKETCHED for batch in batches for own in shingle_sets(batch, shingle_words)),
+                               size, KEY_BYTES)
 
-    repeated = repeated_keys(texts.select("text").mapInArrow(keys, KEYS_SCHEMA), TwoBlooms,
-                             sketch_bits(texts, BYTES_PER_SHINGLE, BITS_PER_SHINGLE), KEY_BYTES)
+    repeated = repeated_keys(texts.select("text").mapInArrow(keys, KEYS_SCHEMA), TwoBlooms, size, KEY_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

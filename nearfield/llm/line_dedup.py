@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.llm.sketches import KEYS_SCHEMA, TwoBlooms, gather_keys, repeated_keys, sketch_bits
+from nearfield.llm.sketches import KEYS_SCHEMA, TwoBlooms, gather_keys, repeated_keys, sketch_size
+from nearfield.llm.skew import join_salted
 from nearfield.llm.texts import WHITE_SPACE, order_id, whole_text, with_result_columns
+from nearfield.session import materialize
 from nearfield.sources.tables import read_table
 
 MIN_CHARS = 20
@@ -53,13 +55,14 @@ def dedup_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_
     docs = with_result_columns(docs, "n_lines", "n_dropped")
     texts = docs.select(order_id().alias("doc"), whole_text().alias("text"))
 
+    size = sketch_size(texts, BYTES_PER_LINE)
+
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from gather_keys(
-            np.fromiter({xxhash.xxh3_64_intdigest(k) for k in line_keys(text, min_chars) if k}, np.uint64)
-            for batch in batches for text in batch.column(0).to_pylist())
+            (np.fromiter({xxhash.xxh3_64_intdigest(k) for k in line_keys(text, min_chars) if k}, np.uint64)
+             for batch in batches for text in batch.column(0).to_pylist()), size)
 
-    repeated = repeated_keys(texts.select("text").mapInArrow(hashes, KEYS_SCHEMA), TwoBlooms,
-                             sketch_bits(texts, BYTES_PER_LINE))
+    repeated = repeated_keys(texts.select("text").mapInArrow(hashes, KEYS_SCHEMA), TwoBlooms, size)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,9 +76,9 @@ def dedup_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_
                                   names=["doc", "line"]).filter(pa.array(found))
 
     held = texts.mapInArrow(suspects, "doc long, line binary")
-    shared = (held.groupBy("line").agg(F.count_distinct("doc").alias("n_docs"), F.max("doc").alias("keeper"))
-              .filter(F.col("n_docs") >= min_docs).select("line", "keeper"))
-    drops = (held.join(shared, "line").filter("doc <> keeper")
+    shared = materialize(held.groupBy("line").agg(F.count_distinct("doc").alias("n_docs"), F.max("doc").alias("keeper"))
+                         .filter(F.col("n_docs") >= min_docs))
+    drops = (join_salted(held, shared, "line", "doc", "n_docs").filter("doc <> keeper")
              .groupBy("doc").agg(F.collect_set("line").alias("__drop")))
 
     schema = T.StructType([*[f for f in docs.schema.fields], T.StructField("n_lines", T.LongType()),

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearfield.llm.sketches import KEYS_SCHEMA, MAX_BITS, MIN_BITS, TwoBlooms, gather_keys, packed, repeated_keys, unpacked
+from nearfield.llm.sketches import KEYS_SCHEMA, SketchSize, TwoBlooms, gather_keys, packed, repeated_keys, unpacked
 from nearfield.llm.texts import Spans, Words, find_words, mix, text_runs, whole_text
 from nearfield.session import materialize
 from nearfield.sources.tables import read_table
@@ -148,13 +148,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), whole_text().alias("text"))
     candidates = materialize(shard_candidates(texts, min_count, longest, shards))
-    n = (candidates.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    size = SketchSize.of((candidates.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8, BITS_PER_CANDIDATE)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather_keys(np.repeat(np.frombuffer(k, np.uint64), 2) for batch in batches for k in batch.column(0).to_pylist())
+        yield from gather_keys((np.repeat(np.frombuffer(k, np.uint64), 2)
+                                for batch in batches for k in batch.column(0).to_pylist()), size)
 
-    likely = repeated_keys(candidates.mapInArrow(keys, KEYS_SCHEMA), TwoBlooms,
-                           min(MAX_BITS, max(MIN_BITS, 1 << (n * BITS_PER_CANDIDATE).bit_length())))
+    likely = repeated_keys(candidates.mapInArrow(keys, KEYS_SCHEMA), TwoBlooms, size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

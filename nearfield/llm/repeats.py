@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.llm.sketches import KEYS_SCHEMA, CountMin, TwoBlooms, gather_keys, repeated_keys, sketch_bits
+from nearfield.llm.sketches import KEYS_SCHEMA, CountMin, TwoBlooms, gather_keys, repeated_keys, sketch_size
 from nearfield.llm.texts import mix, order_id, text_runs, whole_text
 
 PLACE_BITS = 22
@@ -107,12 +107,13 @@ def shard_count(texts: DataFrame) -> int:
 def repeated_anchors(texts: DataFrame, read: Callable[[np.ndarray, np.ndarray], Sequence], window: int, gram: int,
                      kind: type[TwoBlooms] | type[CountMin], bytes_per_anchor: int):
     """Broadcast sketch of the anchors that may occur twice or more over all texts."""
+    size = sketch_size(texts, bytes_per_anchor)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather_keys(anchor_runs(read(data, offsets), window, gram).key
-                               for batch in batches for _, data, offsets in text_runs(batch))
+        yield from gather_keys((anchor_runs(read(data, offsets), window, gram).key
+                                for batch in batches for _, data, offsets in text_runs(batch)), size)
 
-    return repeated_keys(texts.select("text").mapInArrow(keys, KEYS_SCHEMA), kind,
-                         sketch_bits(texts, bytes_per_anchor))
+    return repeated_keys(texts.select("text").mapInArrow(keys, KEYS_SCHEMA), kind, size)
 
 
 def span_batch(doc: np.ndarray, rid: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from nearfield.llm import sketches, skew
 from nearfield.llm.exact_dedup import CuckooIndex, exact_dedup_job, exact_groups
 from nearfield.llm.line_dedup import dedup_lines
 from nearfield.llm.sharding import shard_documents, sharding_job
@@ -21,7 +22,12 @@ def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
 
 
-def test_lines(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_lines(spark, monkeypatch, large):
+    """Also with the many slices of a large corpus, and with every shared line dealt over several tasks."""
+    if large:
+        monkeypatch.setattr(sketches, "MIN_SLICE_BITS", 9)
+        monkeypatch.setattr(skew, "SALTS", 2)
     docs = made_up_texts()
     holders = defaultdict(set)
     key = lambda x: lower(x.strip(SPACE))
@@ -37,6 +43,12 @@ def test_lines(spark):
     assert got == want and sum(x[2] for x in want.values()) > 20
 
 
+def test_slices_follow_the_keys():
+    few, many = (sketches.SketchSize.of(n, 16) for n in (1000, 10 ** 9))
+    assert few.slice_bits == sketches.MIN_SLICE_BITS and few.bits == sketches.MIN_BITS
+    assert 10 ** 9 >> many.slice_bits <= sketches.KEYS_PER_SLICE and many.bits == sketches.MAX_BITS
+
+
 def test_lines_of_odd_tables(spark):
     empty = dedup_lines(frame(spark, made_up_texts()).limit(0))
     assert empty.columns[-2:] == ["n_lines", "n_dropped"] and empty.count() == 0
