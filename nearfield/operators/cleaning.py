@@ -8,12 +8,13 @@ number does not parse, when a word has no code, or when the price is outside
 the open interval (1000, 200000).
 
 Every step is a projection or a filter, so cleaning is a single narrow
-stage with no shuffle.
+stage with no shuffle.  Only a field with very many accepted words is coded
+by a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +50,37 @@ REJECT_ORDER = ("short", "price", "year", "odometer", "condition", "cylinders",
 LISTING_COLUMNS = ("id", "price", "year", "condition", "cylinders", "fuel",
                    "odometer", "title", "transmission")
 
-MAX_VOCABULARY_ROWS = 100_000
+# A field with more words than this gets its codes by a join.
+MAX_MAPPED_WORDS = 1000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Accepted category words and their ordinal codes, per field."""
+    """Accepted category words and their ordinal codes, per field.
 
-    codes: dict[str, dict[str, int]]
+    ``tables`` holds the fields with too many words for ``codes``: their
+    ``(value, code)`` rows, each value once, and their largest code.
+    """
 
-    def code_of(self, field: str, value: Column) -> Column:
-        """Code of ``value`` in ``field``'s vocabulary, null when absent."""
+    codes: dict[str, dict[str, int]]
+    tables: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
+
+    def encode(self, df: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+        """``df`` with words replaced by their codes, null when absent.
+
+        ``fields`` names the field of each column to code; by default the
+        category fields, in columns of their own names.
+        """
+        fields = fields or {f: f for f in CATEGORY_FIELDS}
+        columns = df.columns
+        coded = df.withColumns({c: self._code_of(f, F.col(c)) for c, f in fields.items() if f not in self.tables})
+        for c, f in fields.items():
+            if f in self.tables:
+                words = self.tables[f][0].select(F.col("value").alias(c), F.col("code").cast("int").alias("__code"))
+                coded = coded.join(words, c, "left").withColumn(c, F.col("__code")).drop("__code")
+        return coded.select(columns)
+
+    def _code_of(self, field: str, value: Column) -> Column:
         words = self.codes.get(field, {})
         if not words:
             return F.lit(None).cast("int")
@@ -69,23 +90,28 @@ class Vocabulary:
         return F.try_element_at(F.create_map(*pairs), value).cast("int")
 
     def max_code(self, field: str) -> int:
-        return max(self.codes[field].values())
+        return self.tables[field][1] if field in self.tables else max(self.codes[field].values())
 
 
-def load_vocabulary(codes: DataFrame, max_rows: int = MAX_VOCABULARY_ROWS) -> Vocabulary:
+def load_vocabulary(codes: DataFrame, max_words: int = MAX_MAPPED_WORDS) -> Vocabulary:
     """Read a ``(field, value, code)`` vocabulary table into a :class:`Vocabulary`.
 
-    The table is small by nature (one row per accepted word); its size is
-    checked before it is brought to the driver.  Repeated rows are copies.
+    Fields with at most ``max_words`` words are brought to the driver, the
+    others stay tables.  Repeated rows are copies.
     """
     distinct = codes.select("field", "value", "code").distinct()
-    rows = distinct.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"vocabulary has more than {max_rows} rows")
+    rows = distinct.limit(max_words + 1).collect()
+    tables = {}
+    if len(rows) > max_words:
+        category = distinct.filter(F.col("field").isin(*CATEGORY_FIELDS))
+        large = category.groupBy("field").agg(F.count(F.lit(1)).alias("n"), F.max("code").alias("top")).filter(F.col("n") > max_words)
+        tables = {r["field"]: (category.filter(F.col("field") == r["field"]).groupBy("value").agg(F.max("code").alias("code")),
+                               int(r["top"])) for r in large.collect()}
+        rows = category.filter(~F.col("field").isin(*tables)).collect()
     out: dict[str, dict[str, int]] = {}
     for r in rows:
         out.setdefault(r["field"], {})[r["value"]] = int(r["code"])
-    return Vocabulary(out)
+    return Vocabulary(out, tables)
 
 
 def project_positions(split: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -102,19 +128,13 @@ def parse_numeric(projected: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
 def encode_ordinal(projected: DataFrame, vocab: Vocabulary,
                    keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """The five category fields replaced by their exact-match codes (null if none)."""
-    return projected.select(*keep, *[vocab.code_of(c, F.col(c)).alias(c) for c in CATEGORY_FIELDS])
+    return vocab.encode(projected.select(*keep, *CATEGORY_FIELDS))
 
 
 def typed_fields(projected: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Parsed numbers and category codes of every projected line, in one projection."""
-    return projected.select(
-        *keep,
-        parse_finite_double(F.col("price")).alias("price"),
-        parse_finite_double(F.col("year")).alias("year"),
-        *[vocab.code_of(c, F.col(c)).alias(c) for c in ("condition", "cylinders", "fuel")],
-        parse_finite_double(F.col("odometer")).alias("odometer"),
-        *[vocab.code_of(c, F.col(c)).alias(c) for c in ("title_status", "transmission")],
-    )
+    return vocab.encode(projected.select(
+        *keep, *[parse_finite_double(F.col(c)).alias(c) if c in NUMERIC_FIELDS else c for c in FIELD_POSITIONS]))
 
 
 def drop_invalid(typed: DataFrame) -> DataFrame:
@@ -180,16 +200,10 @@ def triage_lines(lines: DataFrame, vocab: Vocabulary, quoted: bool = True,
     long_enough = F.col("n_fields") >= MIN_FIELDS
     raw = {name: F.when(long_enough, F.get(F.col("fields"), pos)) for name, pos in FIELD_POSITIONS.items()}
     parsed = {c: parse_finite_double(raw[c]) for c in NUMERIC_FIELDS}
-    coded = {c: vocab.code_of(c, raw[c]) for c in CATEGORY_FIELDS}
-    reason = reject_reason(F.col("n_fields"), parsed["price"], parsed["year"], parsed["odometer"], coded)
-    return split.select(
-        *carried,
-        parsed["price"].alias("price"), parsed["year"].alias("year"),
-        *[coded[c].alias(c) for c in ("condition", "cylinders", "fuel")],
-        parsed["odometer"].alias("odometer"),
-        *[coded[c].alias(c) for c in ("title_status", "transmission")],
-        reason.alias("reason"),
-        *([listing_ref(F.col("fields"), long_enough).alias("listing_ref")] if with_ref else []))
+    refs = [listing_ref(F.col("fields"), long_enough).alias("listing_ref")] if with_ref else []
+    typed = vocab.encode(split.select(*carried, "n_fields", *[parsed.get(c, raw[c]).alias(c) for c in FIELD_POSITIONS], *refs))
+    reason = reject_reason(F.col("n_fields"), *[F.col(c) for c in NUMERIC_FIELDS], {c: F.col(c) for c in CATEGORY_FIELDS})
+    return typed.select(*carried, *FIELD_POSITIONS, reason.alias("reason"), *(["listing_ref"] if with_ref else []))
 
 
 def listing_ref(fields: Column, long_enough: Column) -> Column:

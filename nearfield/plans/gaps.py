@@ -36,12 +36,12 @@ def partial_records(lines: DataFrame, vocab: Vocabulary, id_col: str) -> DataFra
     raw = {name: F.get("fields", at) for name, at in FIELD_POSITIONS.items()}
     field_of = {f: CATEGORY_FEATURES.get(f, f) for f in FEATURES}
     empty = {f: F.trim(raw[field_of[f]]) == "" for f in FEATURES}
-    value = {f: vocab.code_of(field_of[f], raw[field_of[f]]) if field_of[f] in CATEGORY_FIELDS
-             else parse_finite_double(raw[field_of[f]]) for f in FEATURES}
-    typed = split.select(
+    value = {f: raw[field_of[f]] if field_of[f] in CATEGORY_FIELDS else parse_finite_double(raw[field_of[f]]) for f in FEATURES}
+    typed = vocab.encode(split.select(
         F.col(id_col).alias("id"), parse_finite_double(raw["price"]).alias("price"),
         *[F.when(~empty[f], value[f]).alias(f) for f in FEATURES],
-        F.array_compact(F.array(*[F.when(empty[f], F.lit(f)) for f in FEATURES])).alias("missing"))
+        F.array_compact(F.array(*[F.when(empty[f], F.lit(f)) for f in FEATURES])).alias("missing")),
+        {f: c for f, c in field_of.items() if c in CATEGORY_FIELDS})
     known = sum((F.col(f).isNotNull().cast("int") for f in FEATURES), F.lit(0))
     return typed.filter((known + F.size("missing") == len(FEATURES)) & F.size("missing").between(1, len(FEATURES) - 1))
 

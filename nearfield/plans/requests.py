@@ -9,12 +9,15 @@ cleaned with the same rules and appraised the same way.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.operators import predict, stats
-from nearfield.operators.cleaning import (CATEGORY_FIELDS, FIELD_POSITIONS, MIN_FIELDS, Vocabulary,
-                                          price_in_range)
+from nearfield.operators.cleaning import (CATEGORY_FIELDS, FIELD_POSITIONS, MIN_FIELDS, NUMERIC_FIELDS,
+                                          Vocabulary, price_in_range)
 from nearfield.operators.features import FEATURES, band_expr, scaled_feature_columns
 from nearfield.operators.neighbors import search_cells
 from nearfield.functions.text import parse_finite_double
@@ -35,20 +38,11 @@ def typed_requests(requests: DataFrame, vocab: Vocabulary) -> DataFrame:
     split = scan_delimited(requests, keep=("request_id",))
     ok_len = F.col("n_fields") >= MIN_FIELDS
     raw = {name: F.when(ok_len, F.get(F.col("fields"), pos)) for name, pos in FIELD_POSITIONS.items()}
-    cols = {
-        "price": parse_finite_double(raw["price"]),
-        "year": parse_finite_double(raw["year"]),
-        "odometer": parse_finite_double(raw["odometer"]),
-        **{c: vocab.code_of(c, raw[c]) for c in CATEGORY_FIELDS},
-    }
-    valid = ok_len & cols["year"].isNotNull() & cols["odometer"].isNotNull()
-    for c in CATEGORY_FIELDS:
-        valid = valid & cols[c].isNotNull()
-    return split.select(
-        "request_id", cols["price"].alias("price"), cols["year"].alias("year"),
-        cols["condition"].alias("condition"), cols["cylinders"].alias("cylinders"), cols["fuel"].alias("fuel"),
-        cols["odometer"].alias("odometer"), cols["title_status"].alias("title"),
-        cols["transmission"].alias("transmission"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    typed = vocab.encode(split.select("request_id", *[
+        (parse_finite_double(raw[c]) if c in NUMERIC_FIELDS else raw[c]).alias(c) for c in FIELD_POSITIONS]))
+    # Lines that are too short have no values at all.
+    valid = reduce(and_, [F.col(c).isNotNull() for c in FIELD_POSITIONS if c != "price"])
+    return typed.select("*", valid.alias("valid")).withColumnRenamed("title_status", "title")
 
 
 def scale_like(prepared: PreparedListings, typed: DataFrame, id_col: str,
@@ -148,14 +142,10 @@ def clean_exports(exports: DataFrame, vocab: Vocabulary) -> DataFrame:
     price = F.col("price").cast("double")
     year = F.col("year").cast("double")
     odo = F.col("odometer").cast("double")
-    codes = {c: vocab.code_of(c, F.col(c)) for c in CATEGORY_FIELDS}
-    ok = finite(price) & finite(year) & finite(odo) & price_in_range(price)
-    for c in CATEGORY_FIELDS:
-        ok = ok & codes[c].isNotNull()
-    return exports.filter(ok).select(
-        F.col("export_id").alias("id"), price.alias("price"), year.alias("year"),
-        codes["condition"].alias("condition"), codes["cylinders"].alias("cylinders"), codes["fuel"].alias("fuel"),
-        odo.alias("odometer"), codes["title_status"].alias("title"), codes["transmission"].alias("transmission"))
+    typed = vocab.encode(exports.filter(finite(price) & finite(year) & finite(odo) & price_in_range(price)).select(
+        F.col("export_id").alias("id"), price.alias("price"), year.alias("year"), "condition", "cylinders", "fuel",
+        odo.alias("odometer"), "title_status", "transmission"))
+    return typed.dropna(subset=list(CATEGORY_FIELDS)).withColumnRenamed("title_status", "title")
 
 
 def filter_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:

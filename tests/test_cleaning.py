@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nearfield.operators.cleaning import Vocabulary, clean_listings, triage_lines
+from nearfield.operators.cleaning import Vocabulary, clean_listings, load_vocabulary, triage_lines
 
 # The category vocabulary: accepted words and their ordinal codes.
 VOCAB = Vocabulary({
@@ -89,3 +89,15 @@ def test_every_line_lands_once(spark, odd):
     ok, bad = listing_rows(triaged), quarantine_rows(triaged)
     assert ok.count() + bad.count() == lines.count()
     assert ok.select("id").join(bad.select(F.col("line_id").alias("id")), "id").count() == 0
+
+
+def test_field_with_very_many_words(spark):
+    """Such a field is coded by a join, with the same results as by a map."""
+    words = [(f, w, c) for f, own in VOCAB.codes.items() for w, c in own.items()]
+    words += [("fuel", f"made-up fuel {i}", i) for i in range(2, 1500)] + [("fuel", "gas", 0)]
+    vocab = load_vocabulary(spark.createDataFrame(words, "field string, value string, code int"))
+    assert list(vocab.tables) == ["fuel"] and vocab.max_code("fuel") == 1499 and vocab.codes["condition"] == VOCAB.codes["condition"]
+    lines = [",".join(BASE), line(f11="made-up fuel 1400"), line(f11="electric"), line(f11="diesel", f9="new"), "cut,short"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert {r["id"]: r["fuel"] for r in clean_listings(df, vocab).collect()} == {0: 0, 1: 1400, 3: 1}
+    assert {r["line_id"]: r["reason"] for r in triage_lines(df, vocab).collect()} == {0: None, 1: None, 2: "fuel", 3: None, 4: "short"}
