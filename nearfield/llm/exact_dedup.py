@@ -197,7 +197,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         order_id().alias("doc"), F.monotonically_increasing_id().alias("row")))
     parts = (rows.select("digest", "n_chars", "doc", "row", F.lit(1).cast("long").alias("size"))
              .mapInArrow(_grouping(MAX_LIVE), GROUP_SCHEMA))
-    groups = (parts.repartition("digest").mapInArrow(_grouping(None), GROUP_SCHEMA)
+    # The second grouping keeps all digests that it is dealt, so its tasks follow the rows.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, 2 * rows.count() // MAX_LIVE)
+    groups = (parts.repartition(tasks, "digest").mapInArrow(_grouping(None), GROUP_SCHEMA)
               .select("digest", F.col("doc").alias("keep"), F.col("row").alias("keep_row"), "size"))
     return rows.join(groups, "digest").select(
         "doc_id", F.nullif("keep", F.lit(LOWEST_ID)).alias("keep_id"),

@@ -6,6 +6,8 @@ their Hamming distance to the vantage points.  Each fingerprint then visits all
 leaves that the triangle inequality lets hold a partner, and a leaf searches
 its visitors with a tree of its own.  No pair is lost.  A leaf returns a
 spanning forest of its pairs, so a dense group never becomes all of its pairs.
+The tree has a bounded number of leaves; one with very many fingerprints is
+searched in parts that meet pairwise, so that no task holds a whole large leaf.
 
 Nulls and odd rows: a null text has no words.  A text without words has the
 fingerprint zero, and is linked like any other.  Rows with the same ``doc_id``
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.llm.components import components, local_forest
-from nearfield.llm.texts import LOWEST_ID, order_id, whole_text
+from nearfield.llm.repeats import each
+from nearfield.llm.texts import LOWEST_ID, mix, order_id, whole_text
 from nearfield.session import materialize
 from nearfield.sources.tables import read_table
 
@@ -36,6 +39,8 @@ LEAF_SIZE = 1 << 13
 MAX_DEPTH = 14
 SAMPLE_PER_LEAF = 64
 PAIRS_AT_ONCE = 1 << 20
+# Fingerprints at home in a leaf, and visitors of it, that one task searches at most, give or take chance.
+MAX_HOMES, MAX_VISITORS = 1 << 20, 1 << 22
 
 
 def shingle_hashes(text: str, size: int) -> list[int]:
@@ -133,6 +138,10 @@ def close_pairs(queries: np.ndarray, homes: np.ndarray, reach: int) -> Iterator[
             yield a[a > b], b[a > b]
 
 
+def fingerprints(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+
 def fingerprint_links(points: DataFrame, reach: int) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints (``fingerprint`` long), enough to connect all within ``reach`` bits."""
     spark = points.sparkSession
@@ -142,20 +151,40 @@ def fingerprint_links(points: DataFrame, reach: int) -> DataFrame:
     tree = spark.sparkContext.broadcast(
         VantageTree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), depth, reach))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes, visitors = np.zeros((2, 1 << depth), np.int64)
+        for batch in batches:
+            own = fingerprints(batch)
+            homes += np.bincount(tree.value.home(own), minlength=1 << depth)
+            visitors += np.bincount(tree.value.visits(own)[1], minlength=1 << depth)
+        met = np.flatnonzero(visitors)
+        yield pa.record_batch([pa.array(x) for x in (met, homes[met], visitors[met])], names=["leaf", "homes", "visitors"])
+
+    home_parts, visitor_parts = np.ones((2, 1 << depth), np.int64)
+    large = (points.mapInArrow(count, "leaf long, homes long, visitors long")
+             .groupBy("leaf").agg(F.sum("homes").alias("homes"), F.sum("visitors").alias("visitors"))
+             .filter((F.col("homes") > MAX_HOMES) | (F.col("visitors") > MAX_VISITORS)).toPandas())
+    home_parts[large["leaf"]] += large["homes"] // MAX_HOMES
+    visitor_parts[large["leaf"]] += large["visitors"] // MAX_VISITORS
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each part of a leaf's visitors meets each part of its own fingerprints once."""
         for batch in batches:
-            own = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            own = fingerprints(batch)
             at, leaf = tree.value.visits(own)
-            home = leaf == tree.value.home(own)[at]
-            yield pa.record_batch([pa.array(leaf), pa.array(own[at].view(np.int64)), pa.array(home)],
-                                  names=["leaf", "fingerprint", "home"])
+            for home, sent, leaf, parts, copies in ((False, own[at], leaf, visitor_parts, home_parts),
+                                                      (True, own, tree.value.home(own), home_parts, visitor_parts)):
+                part, n = (mix(sent) % parts[leaf].astype(np.uint64)).astype(np.int64), copies[leaf]
+                pair = [np.repeat(part, n), each(np.zeros(len(n), np.int64), n)]
+                yield pa.record_batch([pa.array(np.repeat(leaf, n)), *[pa.array(x) for x in (pair[::-1] if home else pair)],
+                                       pa.array(np.repeat(sent, n).view(np.int64)), pa.array(np.full(n.sum(), home))],
+                                      names=["leaf", "visitor_part", "home_part", "fingerprint", "home"])
 
     def search(leaf: pa.Table) -> pa.Table:
-        own = leaf.column("fingerprint").to_numpy().view(np.uint64)
-        homes = own[leaf.column("home").to_numpy(zero_copy_only=False)]
+        own, home = leaf.column("fingerprint").to_numpy().view(np.uint64), leaf.column("home").to_numpy(zero_copy_only=False)
         a, b = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         held, size = [], 0
-        for pair in close_pairs(own, homes, reach):
+        for pair in close_pairs(own[~home], own[home], reach):
             held.append(pair)
             size += len(pair[0])
             if size > PAIRS_AT_ONCE:
@@ -164,8 +193,8 @@ def fingerprint_links(points: DataFrame, reach: int) -> DataFrame:
         a, b = local_forest(*(np.concatenate(x) for x in zip((a, b), *held)))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (points.mapInArrow(deal, "leaf long, fingerprint long, home boolean")
-            .groupBy("leaf").applyInArrow(search, "a long, b long"))
+    return (points.mapInArrow(deal, "leaf long, visitor_part long, home_part long, fingerprint long, home boolean")
+            .groupBy("leaf", "visitor_part", "home_part").applyInArrow(search, "a long, b long"))
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

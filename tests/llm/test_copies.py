@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from nearfield.llm import sketches, skew
+from nearfield.llm import exact_dedup, sketches, skew
 from nearfield.llm.exact_dedup import CuckooIndex, exact_dedup_job, exact_groups
 from nearfield.llm.line_dedup import dedup_lines
 from nearfield.llm.sharding import shard_documents, sharding_job
@@ -58,7 +58,10 @@ def test_lines_of_odd_tables(spark):
     assert got == [(0, ""), (1, ""), (1, ""), (2, line)]
 
 
-def test_exact(spark):
+@pytest.mark.parametrize("live", [1 << 20, 8])
+def test_exact(spark, monkeypatch, live):
+    """Also with tasks that hold few digests."""
+    monkeypatch.setattr(exact_dedup, "MAX_LIVE", live)
     docs = made_up_texts() + [(5, made_up_texts()[5][1]), (None, "")]
     groups = defaultdict(list)
     plain = lambda t: "".join(c for c in t or "" if c not in SPACE)
@@ -120,10 +123,14 @@ def test_simhash(spark):
     assert simhash_components(frame(spark, docs).limit(0)).count() == 0
 
 
-def test_simhash_tree_loses_no_pair(spark, monkeypatch):
-    """Made-up fingerprints: clusters and chains a few bits apart, over many leaves."""
+@pytest.mark.parametrize("most", [None, 40])
+def test_simhash_tree_loses_no_pair(spark, monkeypatch, most):
+    """Made-up fingerprints: clusters and chains a few bits apart, over many leaves; also with leaves searched in parts."""
     from nearfield.llm import simhash_dedup as s
 
+    if most:
+        monkeypatch.setattr(s, "MAX_HOMES", most)
+        monkeypatch.setattr(s, "MAX_VISITORS", 2 * most)
     monkeypatch.setattr(s, "LEAF_SIZE", 64)
     monkeypatch.setattr(s, "PAIRS_AT_ONCE", 1 << 10)
     rng = np.random.default_rng(5)
