@@ -45,6 +45,8 @@ BITS_PER_SHINGLE = 2
 # Bytes of a shingle's hash that the sketch sees.
 KEY_BYTES = 5
 SKETCHED = np.uint64(2 ** 64 - 2 ** (64 - 8 * KEY_BYTES))
+# Bits of a shingle's hash that are kept beside its frequency.
+HASH_BITS = 56
 # Shingles that one task searches: small groups share a task, larger ones are cut into parts.
 TASK_SHINGLES = 1 << 21
 # How much dearer it is to probe a long list than to merge it, per doubling of its length.
@@ -169,11 +171,14 @@ def class_links(classes: DataFrame, percent: int) -> DataFrame:
     held = classes.select("class", F.explode("tokens").alias("token"))
     spread = held.groupBy("token").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1")
     least = F.ceil(F.col("n") * percent / 100).cast("int")
-    # Shingles from rare to frequent; those of no other class come first and are not listed.
-    ranked = (held.join(spread, "token").groupBy("class")
-              .agg(F.sort_array(F.collect_list(F.struct("spread", "token"))).alias("ranked"))
-              .join(classes.select("class", "n"), "class").filter(F.size("ranked") >= least))
-    ranked = materialize(ranked.select("class", "n", F.col("ranked.token").alias("tokens")))
+    # Shingles from rare to frequent; those of no other class come first and are not listed.  The highest bits of a
+    # ranked shingle say how frequent it is, to a power of two, and the others are those of its hash.
+    frequency = F.shiftleft(F.length(F.bin("spread")).cast("long"), HASH_BITS)
+    ranked = (held.join(spread.select("token", frequency.alias("frequency")), "token")
+              .select("class", F.col("frequency").bitwiseOR(F.col("token").bitwiseAND((1 << HASH_BITS) - 1)).alias("token"))
+              .groupBy("class").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+              .join(classes.select("class", "n"), "class").filter(F.size("tokens") >= least))
+    ranked = materialize(ranked.select("class", "n", "tokens"))
     rare = ranked.select("class", F.explode(F.slice("tokens", 1, F.size("tokens") - least + 1)).alias("token"))
     stars = (rare.join(rare.groupBy("token").agg(F.min("class").alias("low")), "token")
              .filter("class <> low").select(F.col("class").alias("a"), F.col("low").alias("b")).distinct())
