@@ -16,7 +16,9 @@ NOT_A_NUMBER = np.finfo(np.float64).max
 # Candidates compared with a query at once inside a cell.
 TILE_ROWS = 512
 # Queries searched at once inside a cell.
-TILE_QUERIES = 2048
+TILE_QUERIES = 1024
+# Distances held at once for them.
+TILE_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -126,41 +128,85 @@ def smallest(key: np.ndarray, nid: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def nearest_rows(qid: np.ndarray, queries: np.ndarray, limit: np.ndarray, cid: np.ndarray, cands: np.ndarray,
-                 k: int, weights: np.ndarray, exclude_self: bool, digits: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, candidate rows and squared distances of each query's ``k`` nearest within its ``limit``.
+def box_bounds(q_low: np.ndarray, q_high: np.ndarray, low: np.ndarray, high: np.ndarray, weights: np.ndarray,
+               digits: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest squared distance between any point of each query box and any point of each box.
 
-    Candidates are cut into tiles.  A query first meets its nearest tile,
-    then those that can still hold one of its ``k`` nearest.
+    Summed in feature order like the distances themselves, so rounding keeps
+    the order.  A feature that the queries lack (NaN) adds nothing.
     """
-    tile = split_space(cands, weights, TILE_ROWS).cells_of(cands)
+    least, most = np.zeros((len(q_low), len(low))), np.zeros((len(q_low), len(low)))
+    for j, w in enumerate(weights):
+        near = np.fmax(np.fmax(low[None, :, j] - q_high[:, j:j + 1], q_low[:, j:j + 1] - high[None, :, j]), 0.0)
+        far = np.fmax(np.fmax(high[None, :, j] - q_low[:, j:j + 1], q_high[:, j:j + 1] - low[None, :, j]), 0.0)
+        if w < 0:
+            near, far = far, near
+        least += w * (near * near)
+        most += w * (far * far)
+    return _ranked(np.maximum(least, 0.0), digits), _ranked(np.where(least < 0, -1.0, most), digits)
+
+
+def first_copies(ids: np.ndarray, points: np.ndarray, most: int) -> np.ndarray:
+    """Row numbers without the copies of a point beyond its ``most`` lowest ids."""
+    order = np.lexsort((ids, *points.T))
+    ordered = points[order]
+    start = np.flatnonzero(np.r_[True, (ordered[1:] != ordered[:-1]).any(axis=1)])
+    copy = np.arange(len(order)) - np.repeat(start, np.diff(np.r_[start, len(order)]))
+    return order[copy < most]
+
+
+def nearest_rows(qid: np.ndarray, queries: np.ndarray, cid: np.ndarray, cands: np.ndarray, k: int, weights: np.ndarray,
+                 exclude_self: bool, digits: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, candidate rows and squared distances of each query's ``k`` nearest, nearest first.
+
+    The queries all lack the same features, if any.  Candidates are cut into
+    tiles.  A query first meets its nearest tile, then those that can still
+    hold one of its ``k`` nearest.
+    """
+    known = ~np.isnan(queries[0])
+    if known.any():
+        queries, cands, weights = queries[:, known], cands[:, known], weights[known]
+    members_of = first_copies(cid, cands, k + exclude_self)
+    cid, cands = cid[members_of], cands[members_of]
+    tree = split_space(cands, weights, max(TILE_ROWS, k))
+    tile = tree.cells_of(cands)
     order = np.argsort(tile, kind="stable")
     tiles = np.split(order, np.flatnonzero(np.diff(tile[order])) + 1)
     low = np.array([cands[t].min(axis=0) for t in tiles])
     high = np.array([cands[t].max(axis=0) for t in tiles])
+    # Queries that lie together meet the same tiles.
+    together = np.argsort(tree.cells_of(queries), kind="stable")
     found = []
-    for start in range(0, len(queries), TILE_QUERIES):
-        part = slice(start, start + TILE_QUERIES)
+    step = max(1, min(TILE_QUERIES, TILE_VALUES // max(len(tiles), k)))
+    for start in range(0, len(queries), step):
+        part = together[start:start + step]
         q, ids = queries[part], qid[part]
         gaps = box_gaps(q, low, high, weights, digits)
         first = gaps.argmin(axis=1)
         key = np.full((len(q), k), np.inf)
         near = np.full((len(q), k), -1)
-        reach = limit[part].copy()
+        reach = np.full(len(q), np.inf)
         for own in (True, False):
-            for t, members in enumerate(tiles):
+            for t in np.unique(first) if own else np.argsort(gaps.min(axis=0), kind="stable"):
                 rows = np.flatnonzero(((first == t) == own) & (gaps[:, t] <= reach))
                 if len(rows) == 0:
                     continue
+                members = tiles[t]
                 d2 = squared_distances(q[rows], cands[members], weights, digits)
                 if exclude_self:
                     d2[ids[rows, None] == cid[None, members]] = np.inf
+                closer = (d2 <= reach[rows, None]).any(axis=1)
+                rows, d2 = rows[closer], d2[closer]
+                if len(rows) == 0:
+                    continue
                 keys = np.concatenate([key[rows], d2], axis=1)
                 at = np.concatenate([near[rows], np.broadcast_to(members, d2.shape)], axis=1)
                 keep = smallest(keys, np.where(at < 0, np.iinfo(np.int64).max, cid[at]), k)
                 key[rows] = np.take_along_axis(keys, keep, axis=1)
                 near[rows] = np.take_along_axis(at, keep, axis=1)
-                reach[rows] = np.minimum(reach[rows], key[rows].max(axis=1))
-        row, col = np.nonzero((key < np.inf) & (key <= limit[part, None]))
-        found.append((row + start, near[row, col], key[row, col]))
+                reach[rows] = key[rows].max(axis=1)
+        row, col = np.nonzero(key < np.inf)
+        at, d2 = near[row, col], key[row, col]
+        ranked = np.lexsort((cid[at], d2, row))
+        found.append((part[row[ranked]], members_of[at[ranked]], d2[ranked]))
     return tuple(np.concatenate(parts) for parts in zip(*found))

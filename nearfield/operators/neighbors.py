@@ -24,11 +24,12 @@ the same rows:
 ``cells``
     For spaces with discrete features (vocabulary codes), such as listings.
     The space is cut into cells of a small multiple of ``k`` candidates, laid
-    out on a bounded sample.  Each query first searches its own cell; its
-    k-th distance there bounds the search, and only cells whose box lies
-    within that bound are searched as well.  Queries and candidates meet by
-    cell in the executors, candidates of cells that no query visits are not
-    shuffled, and the work per query stays about level as the table grows.
+    out on a bounded sample.  Queries of the same cell are planned together:
+    the boxes of the cells alone bound their k-th distance, and with it the
+    cells that can hold a neighbour.  Queries of adjoining cells then meet
+    all those candidates in one task, which finds and ranks their
+    neighbours; no neighbour is shuffled.  The work per query stays about
+    level as the table grows.
     The cells can be kept (``cell_index``) and searched again with other
     queries, weights or parts of the table.
 
@@ -49,8 +50,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.operators.cells import NOT_A_NUMBER, box_gaps, nearest_rows, smallest, split_space
-from nearfield.session import materialize, small_enough
+from nearfield.operators.cells import NOT_A_NUMBER, SpaceTree, box_bounds, nearest_rows, smallest, split_space
+from nearfield.session import broadcast_if_small, materialize, small_enough
 
 # Largest query side that is broadcast by the brute-force strategy.
 MAX_BROADCAST_QUERIES = 200_000
@@ -58,18 +59,20 @@ MAX_BROADCAST_QUERIES = 200_000
 CELL_NEIGHBORS = 4
 MIN_CELL_ROWS = 512
 # Cells that a space is cut into at most; in larger tables each cell is cut further by the task that searches it.
-MAX_CELLS = 4096
+MAX_CELLS = 16_384
 # Sampled candidates per cell when the cells are laid out.
-SAMPLE_PER_CELL = 32
+SAMPLE_PER_CELL = 16
 # By how much approximate neighbours may be further than exact ones.
 APPROX_STRETCH = 0.5
-# Queries compared with all cells at once.
-VISIT_ROWS = 1024
-# Neighbour rows that a task returns for one part of a cell at most, and candidates that it holds.
-MAX_TASK_NEIGHBORS = 2_000_000
-MAX_TASK_CANDIDATES = 500_000
-# Pairs of a query and a candidate that a task is given to compare.
-PAIRS_PER_TASK = 20_000_000
+# Bounds between queries' cells and all cells that are computed at once.
+PLAN_VALUES = 500_000
+# Neighbour rows that a task returns for one group of queries, about, and candidates that it holds.
+MAX_TASK_NEIGHBORS = 250_000
+MAX_TASK_CANDIDATES = 150_000
+# A cell with this many times the usual rows is looked through for copies of one point.
+CROWDED = 8
+# Rows of a search's plan that may be broadcast.
+MAX_PLAN_ROWS = 500_000
 # Spark limits ranked rows before the shuffle up to this rank by default.
 WINDOW_LIMIT = 1000
 # Parts that a key's rows are ranked in beyond that.
@@ -178,51 +181,29 @@ def _bounded(n: int, most: int) -> int:
     return max(math.ceil(n / most), 1)
 
 
-def _meet(visits: DataFrame, cands: DataFrame, sizes: dict[int, int], space: FeatureSpace, k: int,
-          payload: tuple[str, ...], exclude_self: bool) -> DataFrame:
-    """Each visiting query's ``k`` nearest candidates of the cell, within its ``reach``.
-
-    A cell with many visits or candidates is searched in several parts, so
-    that no task holds more than a bounded number of either.
-    """
-    spark = cands.sparkSession
-    visits = materialize(visits)
-    counts = visits.groupBy("cell").count().collect()
-    plan = [(r["cell"], _bounded(r["count"] * k, MAX_TASK_NEIGHBORS), _bounded(sizes[r["cell"]], MAX_TASK_CANDIDATES))
-            for r in counts]
-    parts = F.broadcast(spark.createDataFrame(plan, "cell long, q_parts long, c_parts long"))
-    keys = ["cell", "q_part", "c_part"]
-    # Tasks follow the pairs to compare, so that a few hundred queries don't pay for hundreds of tasks.
-    pairs = sum(r["count"] * sizes[r["cell"]] for r in counts)
-    tasks = max(_bounded(pairs, PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    left = (visits.join(parts, "cell").withColumn("q_part", F.pmod(F.xxhash64("query_id"), "q_parts"))
-            .withColumn("c_part", every("c_parts")).drop("q_parts", "c_parts"))
-    # Copies of one point beyond its lowest ids are nobody's neighbours; without
-    # them a point that a third of the rows share costs no more than any other.
-    feats = [f"c_{f}" for f in space.features]
-    right = (_first_rows(cands.join(parts, "cell"), ["cell", *feats], ["neighbor_id"], k + exclude_self).drop("rn")
-             .withColumn("c_part", F.pmod(F.xxhash64("neighbor_id"), "c_parts"))
-             .withColumn("q_part", every("q_parts")).drop("q_parts", "c_parts"))
+def _meet(queries: DataFrame, cands: DataFrame, tasks: int, space: FeatureSpace, k: int, payload: tuple[str, ...],
+          carry: tuple[str, ...], exclude_self: bool) -> DataFrame:
+    """Each query's ``k`` nearest candidates of its group, ranked."""
+    keys = ["lacks", "home", "q_part", "c_part"]
     weights = space.weight_array()
-    names = [f"q_{f}" for f in space.features]
+    names, feats = [f"q_{f}" for f in space.features], [f"c_{f}" for f in space.features]
 
     def search(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(c) == 0:
             return pd.DataFrame({name: [] for name in schema.names})
-        q_row, c_row, d2 = nearest_rows(
-            q["query_id"].to_numpy(), q[names].to_numpy(np.float64), q["reach"].to_numpy(np.float64),
-            c["neighbor_id"].to_numpy(), c[feats].to_numpy(np.float64), k, weights, exclude_self, space.digits)
+        ids = q["query_id"].to_numpy()
+        q_row, c_row, d2 = nearest_rows(ids, q[names].to_numpy(np.float64), c["neighbor_id"].to_numpy(),
+                                        c[feats].to_numpy(np.float64), k, weights, exclude_self, space.digits)
+        new = np.flatnonzero(np.r_[True, q_row[1:] != q_row[:-1]])
+        rank = np.arange(len(q_row)) - np.repeat(new, np.diff(np.r_[new, len(q_row)])) + 1
         out = c[["neighbor_id", *payload]].iloc[c_row].reset_index(drop=True)
-        return out.assign(query_id=q["query_id"].to_numpy()[q_row], d2=d2)[schema.names]
+        return out.assign(query_id=ids[q_row], rank=rank, d2=d2, **{name: q[name].to_numpy()[q_row] for name in carry})[schema.names]
 
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
-                           T.StructField("d2", T.DoubleType()), *[cands.schema[c] for c in payload]])
-    return (left.repartition(tasks, *keys).groupBy(*keys)
-            .cogroup(right.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(search, schema))
+                           T.StructField("rank", T.IntegerType()), T.StructField("d2", T.DoubleType()),
+                           *[cands.schema[c] for c in payload], *[queries.schema[c] for c in carry]])
+    return (queries.repartition(tasks, *keys).groupBy(*keys)
+            .cogroup(cands.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(search, schema))
 
 
 @dataclass(frozen=True)
@@ -236,6 +217,7 @@ class CellIndex:
     table: DataFrame  # neighbor_id, payload columns, c_<feature> columns, cell
     payload: tuple[str, ...]
     boxes: pd.DataFrame  # cell, n, then the lowest and highest values of each feature
+    tree: SpaceTree
 
     def sizes(self, keep: Callable[[Column], Column] | None) -> pd.DataFrame:
         """``boxes`` with the cells and row counts that are left when only some ids may be neighbours."""
@@ -268,61 +250,117 @@ def cell_index(candidates: DataFrame, space: FeatureSpace, k: int, candidate_id:
     table = materialize(cands.withColumn("cell", cell_of(*points)))
     boxes = table.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(p).alias(f"low{i}") for i, p in enumerate(points)],
                                       *[F.max(p).alias(f"high{i}") for i, p in enumerate(points)]).orderBy("cell").toPandas()
-    return CellIndex(table, payload, boxes)
+    return CellIndex(table, payload, boxes, tree)
+
+
+def _plan_groups(queries: DataFrame, boxes: pd.DataFrame, space: FeatureSpace, k: int, want: int, stretch: float) -> DataFrame:
+    """``lacks, leaf, n, home, cells``: the group of every cell of queries, and the cells that it has to meet.
+
+    Groups hold neighbouring cells, so that candidates near them are sent once.
+    """
+    weights = space.weight_array()
+    number, size = boxes["cell"].to_numpy(), boxes["n"].to_numpy()
+    low, high = np.split(boxes.iloc[:, 2:].to_numpy(np.float64), 2, axis=1)
+    # With negative weights any cell may hold neighbours, so only the queries are dealt out.
+    stretches = np.zeros(len(size), dtype=np.int64) if space.signed else np.cumsum(size) // MAX_TASK_CANDIDATES
+    per_group = max(MAX_TASK_NEIGHBORS // k, 1)
+    names = [f"q_{f}" for f in space.features]
+
+    def plan(batches):
+        for batch in batches:
+            step = max(PLAN_VALUES // max(len(number), 1), 1)
+            for start in range(0, len(batch) if len(number) else 0, step):
+                pdf = batch.iloc[start:start + step]
+                least, most = box_bounds(pdf[[f"low_{n}" for n in names]].to_numpy(np.float64),
+                                         pdf[[f"high_{n}" for n in names]].to_numpy(np.float64), low, high, weights, space.digits)
+                cells = []
+                for gap, far in zip(least, most):
+                    order = np.argsort(far, kind="stable")
+                    enough = np.searchsorted(np.cumsum(size[order]), want)
+                    reach = far[order[enough]] if enough < len(order) else np.inf
+                    meet = gap <= reach / (1 + stretch) ** 2
+                    meet[order[:enough + 1]] = True
+                    cells.append(number[meet])
+                at = np.minimum(np.searchsorted(number, pdf["leaf"].to_numpy()), len(number) - 1)
+                home = (pdf["before"].to_numpy() // per_group) * (stretches[-1] + 1) + stretches[at]
+                yield pdf[["lacks", "leaf", "n"]].assign(home=home, cells=cells)
+
+    spread = [f(name).alias(f"{side}_{name}") for side, f in (("low", F.min), ("high", F.max)) for name in names]
+    groups = queries.groupBy("lacks", "leaf").agg(F.count(F.lit(1)).alias("n"), *spread)
+    before = F.sum("n").over(Window.partitionBy("lacks").orderBy("leaf")) - F.col("n")
+    # Few rows, but each is compared with all cells.
+    groups = groups.withColumn("before", before).repartition(queries.sparkSession.sparkContext.defaultParallelism, "lacks", "leaf")
+    return materialize(groups.mapInPandas(plan, "lacks long, leaf long, n long, home long, cells array<long>"))
 
 
 def search_cells(index: CellIndex, queries: DataFrame, space: FeatureSpace, k: int, query_id: str = "id",
                  exclude_self: bool = False, stretch: float = 0.0,
-                 keep: Callable[[Column], Column] | None = None) -> DataFrame:
+                 keep: Callable[[Column], Column] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """kNN over the stored cells (see module notes), as ``knn_join`` returns it.
 
     Exact with ``stretch`` 0.  Otherwise cells further than the bound over
     ``1 + stretch`` are left out, and a query's k-th distance is at most
     ``1 + stretch`` times the exact one.  ``keep`` says by id which candidates
     may be neighbours.  A feature that a query lacks (null) is left out of its
-    distances.
+    distances.  The ``carry`` columns of a query come along with its neighbours.
     """
-    weights = space.weight_array()
+    spark = index.table.sparkSession
     want = k + exclude_self
     boxes = index.sizes(keep)
     cands = index.table if keep is None else index.table.filter(keep(F.col("neighbor_id")))
-    number, size = boxes["cell"].to_numpy(), boxes["n"].to_numpy()
-    low, high = np.split(boxes.iloc[:, 2:].to_numpy(np.float64), 2, axis=1)
-    names = [f"q_{f}" for f in space.features]
+    tree = index.tree
+    names, feats = [f"q_{f}" for f in space.features], [f"c_{f}" for f in space.features]
+
+    @F.pandas_udf("long")
+    def leaf_of(*values: pd.Series) -> pd.Series:
+        return pd.Series(tree.cells_of(np.column_stack([v.to_numpy(np.float64) for v in values])))
 
-    def visit(near: bool):
-        """Rows of queries for their nearest cells with enough candidates, or for the others within reach."""
-        def rows(batches):
-            for batch in batches:
-                for start in range(0, len(batch) if len(number) else 0, VISIT_ROWS):
-                    pdf = batch.iloc[start:start + VISIT_ROWS]
-                    gaps = box_gaps(pdf[names].to_numpy(np.float64), low, high, weights, space.digits)
-                    first = np.zeros(gaps.shape, dtype=bool)
-                    own = gaps.argmin(axis=1)
-                    first[np.arange(len(pdf)), own] = True
-                    for r in np.flatnonzero(size[own] < want):
-                        order = np.argsort(gaps[r], kind="stable")
-                        first[r, order[:np.searchsorted(np.cumsum(size[order]), want) + 1]] = True
-                    reach = pdf["reach"].to_numpy(np.float64)[:, None] / (1 + stretch) ** 2
-                    row, cell = np.nonzero(first if near else ~first & (gaps <= reach))
-                    yield pdf.iloc[row].assign(cell=number[cell])
-        return rows
-
-    q = queries.select(F.col(query_id).cast("long").alias("query_id"),
+    q = queries.select(F.col(query_id).cast("long").alias("query_id"), *carry,
                        *[F.col(f).cast("double").alias(f"q_{f}") for f in space.features])
-    fields = ", ".join(["query_id long", *[f"`{name}` double" for name in names], "reach double", "cell long"])
-    sizes = dict(zip(number.tolist(), size.tolist()))
-    own = _meet(q.withColumn("reach", F.lit(float("inf"))).mapInPandas(visit(True), fields), cands, sizes, space, k,
-                index.payload, exclude_self)
-    own = materialize(_top_k(own, k, index.payload))
-    # Queries with fewer than k neighbours so far have met every candidate.
-    reach = own.filter(F.col("rank") == k).select("query_id", F.col("d2").alias("reach"))
-    others = _meet(q.join(reach, "query_id").mapInPandas(visit(False), fields), cands, sizes, space, k, index.payload,
-                   exclude_self)
-    found = _top_k(own.select("query_id", "neighbor_id", "d2", *index.payload).unionByName(others), k, index.payload)
+    lacks = sum((F.when(F.isnull(name) | F.isnan(name), 2 ** i).otherwise(0) for i, name in enumerate(names)), F.lit(0))
+    q = materialize(q.withColumns({"lacks": lacks.cast("long"), "leaf": leaf_of(*names)}))
+    plan = _plan_groups(q, boxes, space, k, want, stretch)
+    meet = plan.select("lacks", "home", F.explode("cells").alias("cell")).distinct()
+    sizes = F.broadcast(spark.createDataFrame(list(zip(boxes["cell"].tolist(), boxes["n"].tolist())), "cell long, rows long"))
+    homes = (plan.groupBy("lacks", "home").agg(F.sum("n").alias("n"))
+             .join(meet.join(sizes, "cell").groupBy("lacks", "home").agg(F.sum("rows").alias("rows")), ["lacks", "home"]).collect())
+    # A group is dealt out when it has far more queries or candidates than a task should hold.
+    parts = [(r["lacks"], r["home"], _bounded(r["n"] * k, 2 * MAX_TASK_NEIGHBORS), _bounded(r["rows"], 2 * MAX_TASK_CANDIDATES))
+             for r in homes]
+
+    # Copies of one point beyond its lowest ids are nobody's neighbours; without
+    # them a point that a third of the rows share costs no more than any other.
+    crowded = boxes["cell"][boxes["n"] > CROWDED * max(boxes["n"].median(), want)].tolist() if len(boxes) else []
+    if crowded:
+        full = F.col("cell").isin(crowded)
+        cands = cands.filter(~full).unionByName(_first_rows(cands.filter(full), ["cell", *feats], ["neighbor_id"], want).drop("rn"))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    def found(some: list[tuple]) -> DataFrame:
+        dealt = F.broadcast(spark.createDataFrame(some, "lacks long, home long, q_parts long, c_parts long"))
+        visits = broadcast_if_small(plan.select("lacks", "leaf", "home").join(dealt, ["lacks", "home"]), MAX_PLAN_ROWS)
+        left = (q.join(visits, ["lacks", "leaf"]).withColumn("q_part", F.pmod(F.xxhash64("query_id"), "q_parts"))
+                .withColumn("c_part", every("c_parts")).drop("q_parts", "c_parts", "leaf"))
+        right = (cands.join(broadcast_if_small(meet.join(dealt, ["lacks", "home"]), MAX_PLAN_ROWS), "cell")
+                 .withColumn("c_part", F.pmod(F.xxhash64("neighbor_id"), "c_parts"))
+                 .withColumn("q_part", every("q_parts")).drop("q_parts", "c_parts", "cell"))
+        tasks = max(sum(p[2] * p[3] for p in some), spark.sparkContext.defaultParallelism)
+        # New names for the side that shares the plan's columns, so that the two can be grouped together.
+        return _meet(left, right.toDF(*right.columns), tasks, space, k, index.payload, carry, exclude_self)
+
+    extra = (*index.payload, *carry)
+    whole, split = [p for p in parts if p[3] == 1], [p for p in parts if p[3] > 1]
+    out = None
+    if whole or not split:
+        out = found(whole).select("query_id", "neighbor_id", "rank", "d2", F.sqrt("d2").alias("distance"), *extra)
+    if split:
+        merged = _top_k(found(split).drop("rank"), k, extra)
+        out = merged if out is None else out.unionByName(merged)
     if not space.signed:
-        return found
-    return found.withColumn("d2", F.when(F.col("d2") < NOT_A_NUMBER, F.col("d2")).otherwise(F.lit(float("nan")))).withColumn(
+        return out
+    return out.withColumn("d2", F.when(F.col("d2") < NOT_A_NUMBER, F.col("d2")).otherwise(F.lit(float("nan")))).withColumn(
         "distance", F.sqrt("d2"))
 
 

@@ -57,9 +57,11 @@ def filled_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = minmax_scale(prepared.clean.withColumns({name: F.col(f) for name, f in zip(own, FEATURES)}),
                             prepared.bounds, prepared.vocab, keep=("id", *own))
     index = cell_index(listings, LISTING_SPACE, FILL_K, payload=tuple(own), rows=prepared.rows)
-    nb = search_cells(index, scale_like(prepared, partial, "id"), PARTIAL_SPACE, FILL_K)
+    nb = search_cells(index, scale_like(prepared, partial, "id", keep=("missing",)), PARTIAL_SPACE, FILL_K, carry=("missing",))
+    # Only the values of missing features are gathered.
+    asked = {f: F.when(F.array_contains("missing", f), F.col(f"own_{f}")) for f in FEATURES}
     usual = nb.groupBy(F.col("query_id").alias("id")).agg(
-        *[(F.median(f"own_{f}") if f in MEASURED_FEATURES else F.mode(f"own_{f}", deterministic=True)).alias(f"own_{f}")
+        *[(F.median(asked[f]) if f in MEASURED_FEATURES else F.mode(asked[f], deterministic=True)).alias(f"own_{f}")
           for f in FEATURES])
     return partial.join(usual, "id").select(
         "id", "price", *[F.coalesce(f, f"own_{f}").alias(f) for f in FEATURES], F.col("missing").alias("filled"))

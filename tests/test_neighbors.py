@@ -301,3 +301,14 @@ def test_many_queries_against_few_candidates(spark):
     queries, cands = _listing_like(rng, 50, start_id=100), _listing_like(rng, 5, hot=False)
     got = knn_join(_frame(spark, queries), _frame(spark, cands), LISTING_LIKE, 9, strategy="cells")
     assert got.count() == 250
+
+
+def test_neighbours_are_ranked_where_they_are_found(spark):
+    """No neighbour rows are shuffled and sorted to rank them, also for queries that lack features."""
+    rng = np.random.default_rng(29)
+    queries = _listing_like(rng, 40, start_id=9_000, hot=False)
+    queries[::2, 2] = np.nan
+    index = cell_index(_frame(spark, _listing_like(rng, 900)), LISTING_LIKE, 10)
+    found = search_cells(index, _frame(spark, queries), LISTING_LIKE, 10)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 400
