@@ -312,3 +312,17 @@ def test_neighbours_are_ranked_where_they_are_found(spark):
     found = search_cells(index, _frame(spark, queries), LISTING_LIKE, 10)
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 400
+
+
+def test_far_points_do_not_widen_the_search_of_others(spark, monkeypatch):
+    """The outermost cell reaches out to a far point; its other points still meet few candidates."""
+    monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 50)
+    met, meet = [], neighbors._meet
+    monkeypatch.setattr(neighbors, "_meet", lambda *args: met.append(args[1]) or meet(*args))
+    rows = [(i, 0.0, i / 2000) for i in range(2000)] + [(2000, 0.0, 1000.0)]
+    listings = spark.createDataFrame(rows, "id long, x double, y double")
+    space = FeatureSpace(("x", "y"), discrete=("x",))
+    index = cell_index(listings, space, 5)
+    found = search_cells(index, listings.filter("id > 1995"), space, 5).collect()
+    assert {r["neighbor_id"] for r in found if r["query_id"] == 2000} == {2000, 1999, 1998, 1997, 1996}
+    assert sum(sent.count() for sent in met) < 1000
