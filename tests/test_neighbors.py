@@ -314,6 +314,19 @@ def test_neighbours_are_ranked_where_they_are_found(spark):
     assert found.count() == 400
 
 
+def test_negative_weights_return_no_rows_per_cell(spark, monkeypatch):
+    """Any cell may hold neighbours then; a task still returns each query's k nearest of all its candidates only."""
+    monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 30)
+    met, meet = [], neighbors._meet
+    monkeypatch.setattr(neighbors, "_meet", lambda *args: met.append(meet(*args)) or met[-1])
+    rng = np.random.default_rng(31)
+    index = cell_index(_frame(spark, _listing_like(rng, 900)), LISTING_LIKE, 7)
+    queries = _frame(spark, _listing_like(rng, 40, start_id=9_000, hot=False))
+    assert len(index.boxes) > 10
+    assert search_cells(index, queries, LISTING_LIKE.with_weights((1.0, -1.0, 0.5, -0.5)), 7).count() == 280
+    assert sum(rows.count() for rows in met) == 280
+
+
 def test_far_points_do_not_widen_the_search_of_others(spark, monkeypatch):
     """The outermost cell reaches out to a far point; its other points still meet few candidates."""
     monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 50)
