@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ from nearfield.sources.versions import new_version, read_latest
 
 # Whether each variant weights features by correlation, and neighbours by rank.
 VARIANT_TRAITS = dict(zip(VARIANTS, ((False, False), (False, True), (True, False), (True, True))))
+# The price model tells apart this many ranges of a feature's values at most.
+MODEL_BINS = 128
+MODEL_FEATURES = [f if f != "odometer" else "odometer_range" for f in FEATURES]
+# Listings that a leaf of the price model holds at least.
+LEAF_LISTINGS = 5
 
 
 def independent_split_tests(prepared: PreparedListings, ks: list[int] = K_SWEEP, trials: int = TRIALS,
@@ -94,22 +100,41 @@ def tuned_price_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned_price_estimates(spark, data_dir, output_dir(spark, "tuned_price_estimates", fresh=False))
 
 
+def alike_listings(training: DataFrame) -> DataFrame:
+    """Listings equal in all features the model sees, as one row with their mean ``price`` and number (``listings``).
+
+    A forest finds the same best splits on these rows, as the spread of prices
+    within one of them is the same for every split.  Rows keep a fixed order,
+    since the forest draws from them by position.
+    """
+    alike = training.groupBy(*MODEL_FEATURES).agg(F.avg("price").alias("price"), F.count(F.lit(1)).cast("double").alias("listings"))
+    tasks = training.sparkSession.sparkContext.defaultParallelism
+    return alike.repartition(tasks, *MODEL_FEATURES).sortWithinPartitions(*MODEL_FEATURES)
+
+
 def train_price_model(training: DataFrame, path: str) -> None:
-    """Learn price from the seven scaled features and save the model at ``path``."""
-    forest = RandomForestRegressor(labelCol="price", numTrees=60, maxDepth=12, maxBins=128, minInstancesPerNode=5,
+    """Learn price from the seven scaled features and save the model at ``path``.
+
+    Odometers are cut into as many ranges as the forest tells apart.  The rows
+    it learns from are then bounded by the values of the features, not by the
+    number of listings.
+    """
+    ranges = QuantileDiscretizer(numBuckets=MODEL_BINS, inputCol="odometer", outputCol="odometer_range").fit(training)
+    # Without its metadata the column counts as a number; else the forest takes ranges for categories without order.
+    ranged = ranges.transform(training).withMetadata("odometer_range", {})
+    points = materialize(alike_listings(ranged))
+    listings = points.agg(F.sum("listings")).first()[0]
+    forest = RandomForestRegressor(labelCol="price", weightCol="listings", numTrees=60, maxDepth=12, maxBins=MODEL_BINS,
+                                   minWeightFractionPerNode=min(LEAF_LISTINGS / listings, 0.49),
                                    featureSubsetStrategy="0.7", subsamplingRate=0.7, seed=DEFAULT_SEED)
-    forest.fit(_with_vector(training)).save(path)
+    vector = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
+    PipelineModel([ranges, vector, forest.fit(vector.transform(points))]).save(path)
 
 
 def model_prices(listings: DataFrame, path: str) -> DataFrame:
     """``id, actual, predicted`` of scaled listings from the model saved at ``path`` alone."""
-    model = RandomForestRegressionModel.load(path)
-    return model.transform(_with_vector(listings)).select("id", F.col("price").alias("actual"),
-                                                          F.col("prediction").alias("predicted"))
-
-
-def _with_vector(scaled: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaled)
+    return PipelineModel.load(path).transform(listings).select("id", F.col("price").alias("actual"),
+                                                               F.col("prediction").alias("predicted"))
 
 
 def trained_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

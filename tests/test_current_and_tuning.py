@@ -53,3 +53,12 @@ def test_model_of_few_rows(spark, scratch):
     tuning.train_price_model(listings, path)
     predicted = [r["predicted"] for r in tuning.model_prices(listings, path).collect()]
     assert len(predicted) == 10 and all(p == pytest.approx(5004.5, abs=5) for p in predicted)
+
+
+def test_model_learns_from_alike_listings_once(spark):
+    names = "id long, price double, year double, condition double, cylinders double, fuel double, odometer_range double, " \
+            "title double, transmission double"
+    rows = [(i, 1000.0 * (i % 7), float(i % 3), 0.5, 0.5, 1.0, float(i % 2), 0.0, 1.0) for i in range(4200)]
+    alike = tuning.alike_listings(spark.createDataFrame(rows, names)).collect()
+    assert len(alike) == 6
+    assert all((r["price"], r["listings"]) == (3000.0, 700.0) for r in alike)
