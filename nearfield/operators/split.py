@@ -3,15 +3,20 @@
 A row is held out when ``h * N < n_test * 2^32``, where ``h`` is the first
 eight hex digits of ``md5('<seed>:<id>')`` read as an unsigned integer and
 ``N`` the number of rows.  The test set is then about ``n_test`` rows; the
-hash makes the split independent of partitioning and row order, and
-comparisons are done in exact decimal arithmetic so they hold for any ``N``.
+hash makes the split independent of partitioning and row order.  The largest
+``h`` held out is worked out once, exactly for any ``N``; rows only compare
+their hex digits with it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearfield.session import broadcast_if_small, materialize
 
 TWO_POW_32 = 4294967296
 # Largest held-out side broadcast when looking for training twins.
@@ -19,16 +24,15 @@ MAX_BROADCAST_HELD_OUT = 2_000_000
 
 
 def split_hash(id_col: Column, seed: int) -> Column:
-    """First eight hex digits of ``md5('<seed>:<id>')`` as an exact decimal."""
-    text = F.concat(F.lit(f"{seed}:"), id_col.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("decimal(20,0)")
+    """First eight hex digits of ``md5('<seed>:<id>')``."""
+    return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string"))), 1, 8)
 
 
 def held_out_expr(id_col: Column, seed: int, n_test: int, n_rows: int) -> Column:
     """True when the row with ``id_col`` is held out of ``n_rows`` rows."""
-    lhs = split_hash(id_col, seed).cast("decimal(38,0)") * F.lit(n_rows).cast("decimal(38,0)")
-    rhs = F.lit(n_test).cast("decimal(38,0)") * F.lit(TWO_POW_32).cast("decimal(38,0)")
-    return lhs < rhs
+    bound = -(-n_test * TWO_POW_32 // max(n_rows, 1))
+    # Hex digits of the same number of places sort by value, and "g" comes after them all.
+    return split_hash(id_col, seed) < F.lit(f"{bound:08x}" if bound < TWO_POW_32 else "g")
 
 
 def check_split_size(n_rows: int, n_test: int) -> None:
@@ -75,5 +79,13 @@ def without_training_twins(split: DataFrame, value_cols: list[str]) -> DataFrame
     return held.join(twins, value_cols, "left_anti")
 
 
+def rows_like(table: DataFrame, wanted: Column, value_cols: list[str]) -> DataFrame:
+    """The ``wanted`` rows of ``table`` and all rows equal to one of them in ``value_cols``."""
+    values = table.filter(wanted).select(*[F.col(c).alias(f"wanted_{c}") for c in value_cols]).distinct()
+    values = broadcast_if_small(materialize(values), MAX_BROADCAST_HELD_OUT)
+    alike = reduce(and_, [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in value_cols])
+    return table.join(values, alike, "left_semi")
+
+
 def training_rows(split: DataFrame) -> DataFrame:
     return split.filter(~F.col("held_out"))

@@ -9,8 +9,9 @@ is parsed once per job rather than once per branch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from nearfield.operators.cleaning import Vocabulary, clean_listings, load_vocabu
 from nearfield.operators.features import (CATEGORY_FEATURES, FEATURES, Bounds, bounds_frame,
                                           minmax_scale)
 from nearfield.operators.neighbors import CellIndex, FeatureSpace, cell_index
-from nearfield.operators.split import check_split_size, held_out_expr, without_training_twins
-from nearfield.session import materialize
+from nearfield.operators.split import check_split_size, held_out_expr, rows_like, without_training_twins
+from nearfield.session import materialize, run_together
 from nearfield.sources.tables import CATEGORY_CODES, LISTING_LINES, read_table
 
 # Feature space of scaled listings: vocabulary codes are exact grid keys,
@@ -92,9 +93,10 @@ class Split:
     table: DataFrame   # scaled rows with ``held_out``
     training: DataFrame
     test: DataFrame    # held-out rows with no training twin
+    n_training: int | None = None  # number of training rows where it is known
 
     def training_rows(self) -> int:
-        return self.training.count()
+        return self.training.count() if self.n_training is None else self.n_training
 
     def in_training(self, id_col: Column) -> Column:
         return ~held_out_expr(id_col, self.seed, self.n_test, self.rows)
@@ -102,11 +104,31 @@ class Split:
 
 def split_listings(prepared: PreparedListings, seed: int = DEFAULT_SEED,
                    n_test: int = REGRESSION_TEST_ROWS, value_cols: list[str] | None = None,
-                   table: DataFrame | None = None) -> Split:
-    """Hold out about ``n_test`` rows; test rows are those without a training twin."""
+                   table: DataFrame | None = None, among: DataFrame | None = None) -> Split:
+    """Hold out about ``n_test`` rows; test rows are those without a training twin.
+
+    ``among`` can name fewer rows to look for them in: all that are held out, and their twins.
+    """
     base = prepared.scaled if table is None else table
     check_split_size(prepared.rows, n_test)
-    flagged = base.withColumn("held_out", held_out_expr(F.col("id"), seed, n_test, prepared.rows))
+    held_out = held_out_expr(F.col("id"), seed, n_test, prepared.rows)
+    flagged = base.withColumn("held_out", held_out)
     training = flagged.filter(~F.col("held_out")).drop("held_out")
-    test = materialize(without_training_twins(flagged, value_cols or VALUE_COLUMNS).drop("held_out"))
+    searched = flagged if among is None else among.withColumn("held_out", held_out)
+    test = materialize(without_training_twins(searched, value_cols or VALUE_COLUMNS).drop("held_out"))
     return Split(seed, n_test, prepared.rows, flagged, training, test)
+
+
+def split_repeatedly(prepared: PreparedListings, seeds: list[int], n_test: int = REGRESSION_TEST_ROWS) -> list[Split]:
+    """What ``split_listings`` gives for each seed, without passes over all listings for each of them."""
+    check_split_size(prepared.rows, n_test)
+    held_out = [held_out_expr(F.col("id"), seed, n_test, prepared.rows) for seed in seeds]
+    among = materialize(rows_like(prepared.scaled, reduce(or_, held_out), VALUE_COLUMNS))
+    held = among.agg(*[F.count_if(h).alias(f"held_{i}") for i, h in enumerate(held_out)]).first()
+    # Rows without an id are on neither side of a split.
+    split_rows = prepared.scaled.filter(F.col("id").isNotNull()).count()
+
+    def split(seed: int, n: int) -> list[Split]:
+        return [replace(split_listings(prepared, seed, n_test, among=among), n_training=split_rows - n)]
+
+    return run_together([partial(split, seed, n) for seed, n in zip(seeds, held)])

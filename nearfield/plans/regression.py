@@ -20,7 +20,8 @@ from nearfield.operators import metrics, predict, stats
 from nearfield.operators.features import FEATURES
 from nearfield.operators.neighbors import APPROX_STRETCH, FeatureSpace, default_k, pair_distance, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_K, REGRESSION_TEST_ROWS,
-                                    PreparedListings, Split, prepare_listings, split_listings)
+                                    PreparedListings, Split, prepare_listings, split_listings,
+                                    split_repeatedly)
 from nearfield.session import materialize, output_dir, run_dir, run_together
 from nearfield.sources.csv_sink import read_results_csv, write_results_csv
 from nearfield.sources.versions import new_version
@@ -210,9 +211,10 @@ def holdout_trials(prepared: PreparedListings, trials: int = TRIALS, k: int = RE
                    n_test: int = REGRESSION_TEST_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """``trial, test_rows, mae, mape`` of the regression job over independent splits."""
     def scored(t: int) -> list:
-        run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
+        run = RegressionRun(prepared, splits[t])
         return [(t, *metrics.regression_scores(price_regression(run, k)).select("test_rows", "mae", "mape").first())]
 
+    splits = split_repeatedly(prepared, [seed + t for t in range(trials)], n_test)
     prepared.index  # laid out once, before the trials that share it
     rows = run_together([partial(scored, t) for t in range(trials)])
     return prepared.clean.sparkSession.createDataFrame(rows, "trial int, test_rows bigint, mae double, mape double")
@@ -303,7 +305,7 @@ def weighting_comparison(prepared: PreparedListings, csv_dir: str, trials: int =
     ``Test,Average Error,Average Percent Error``.
     """
     def scored(t: int, weighted: bool) -> list:
-        run = RegressionRun(prepared, split_listings(prepared, seed + t, n_test))
+        run = RegressionRun(prepared, splits[t])
         k = default_k(run.split.training_rows())
         space = LISTING_SPACE.with_weights(training_weights(run)) if weighted else LISTING_SPACE
         both = predict.regress_rank_grid(neighbors(run, k, space), [k])
@@ -312,6 +314,7 @@ def weighting_comparison(prepared: PreparedListings, csv_dir: str, trials: int =
             both.select("actual", F.col(column).alias("predicted"))).select("mae", "mape").first())
             for ranked, column in enumerate(("predicted_plain", "predicted"))]
 
+    splits = split_repeatedly(prepared, [seed + t for t in range(trials)], n_test)
     prepared.index  # laid out once, before the trials that share it
     rows = run_together([partial(scored, t, weighted) for t in range(trials) for weighted in (False, True)])
     out = prepared.clean.sparkSession.createDataFrame(rows, "variant string, trial int, mae double, mape double")

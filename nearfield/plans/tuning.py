@@ -14,7 +14,7 @@ from nearfield.operators import metrics, predict, stats
 from nearfield.operators.features import FEATURES
 from nearfield.operators.neighbors import default_k, search_cells
 from nearfield.plans.common import (DEFAULT_SEED, LISTING_SPACE, REGRESSION_TEST_ROWS, PreparedListings,
-                                    prepare_listings, split_listings)
+                                    prepare_listings, split_repeatedly)
 from nearfield.plans.regression import (K_SWEEP, TRIALS, VARIANTS, RegressionRun, neighbors, predict_prices,
                                         regression_run, training_weights)
 from nearfield.plans.requests import request_queries
@@ -42,12 +42,13 @@ def independent_split_tests(prepared: PreparedListings, ks: list[int] = K_SWEEP,
 
     def scored(r: int) -> list:
         variant, k, trial = plan[r]
-        run = RegressionRun(prepared, split_listings(prepared, seed + r, n_test))
+        run = RegressionRun(prepared, splits[r])
         k = k or default_k(run.split.training_rows())
         weighted, ranked = VARIANT_TRAITS[variant]
         space = LISTING_SPACE.with_weights(training_weights(run)) if weighted else LISTING_SPACE
         return [(r, variant, k, trial, *metrics.regression_scores(predict_prices(run, k, ranked, space)).first())]
 
+    splits = split_repeatedly(prepared, [seed + r for r in range(len(plan))], n_test)
     prepared.index  # laid out once, before the runs that share it
     rows = run_together([partial(scored, r) for r in range(len(plan))])
     return prepared.clean.sparkSession.createDataFrame(

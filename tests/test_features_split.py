@@ -1,10 +1,13 @@
 """Scaling bounds, bands and hold-out splits."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from nearfield.operators.cleaning import Vocabulary
 from nearfield.operators.features import Bounds, band_expr, bounds_frame, minmax_scale, observed_band_bounds
-from nearfield.operators.split import holdout_sample, without_training_twins
+from nearfield.operators.split import held_out_expr, holdout_sample, without_training_twins
+from nearfield.plans.common import prepare_from_clean, split_listings, split_repeatedly
 
 VOCAB = Vocabulary({"condition": {"new": 0, "salvage": 5}, "cylinders": {"4": 0, "8": 2},
                     "fuel": {"gas": 0, "diesel": 1}, "title_status": {"clean": 0, "salvage": 2},
@@ -64,3 +67,46 @@ def test_test_rows_drop_training_twins_only(spark):
     rows = [(1, 1.0, True), (2, 1.0, True), (3, 2.0, True), (4, 2.0, True), (5, 3.0, True), (6, 1.0, False)]
     split = spark.createDataFrame(rows, "id long, v double, held_out boolean")
     assert sorted(r["v"] for r in without_training_twins(split, ["v"]).collect()) == [2.0, 2.0, 3.0]
+
+
+def test_held_out_rows_follow_the_hash_exactly(spark):
+    import hashlib
+
+    def held(i: int, n_test: int, n_rows: int) -> bool:
+        return int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16) * n_rows < n_test * 2 ** 32
+
+    ids = spark.range(3000)
+    for n_test, n_rows in ((0, 3000), (1, 3000), (100, 3000), (2999, 3000), (3000, 3000), (100, 10 ** 12)):
+        got = {r["id"] for r in ids.filter(held_out_expr(F.col("id"), 7, n_test, n_rows)).collect()}
+        assert got == {i for i in range(3000) if held(i, n_test, n_rows)}
+
+
+def test_repeated_splits_equal_single_ones(spark):
+    # Every third listing has a twin, and one has no id.
+    listings = _listings(spark, [2000 + i % 20 for i in range(600)], [float(i - i % 3 // 2) for i in range(600)])
+    listings = listings.withColumn("id", F.when(F.col("id") != 5, F.col("id")))
+    prepared = prepare_from_clean(listings, VOCAB)
+    seeds = [1, 2, 3]
+    for seed, split in zip(seeds, split_repeatedly(prepared, seeds, 200)):
+        single = split_listings(prepared, seed, 200)
+        assert sorted(split.test.collect()) == sorted(single.test.collect()) and single.test.count() > 0
+        assert split.training_rows() == single.training_rows()
+
+
+def test_repeated_splits_read_the_listings_a_fixed_number_of_times(spark):
+    listings = _listings(spark, [2000 + i % 20 for i in range(300)], [float(i) for i in range(300)])
+    prepared = prepare_from_clean(listings, VOCAB)
+
+    def read(seeds: list[int]) -> int:
+        rows = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows.add(len(batch))
+                yield batch
+
+        scaled = prepared.scaled.mapInPandas(counted, prepared.scaled.schema)
+        split_repeatedly(replace(prepared, scaled=scaled), seeds, 50)
+        return rows.value
+
+    assert read([1]) == read([1, 2, 3, 4])
